@@ -23,6 +23,11 @@ MAX_TABLE_SIZE = 256
 MAX_STRATA = 1000
 
 
+def halton_point(index: str) -> tuple[Column, Column]:
+    """The index's ``x`` and ``y`` in the unit square."""
+    return radical_inverse(index, X_BASE), radical_inverse(index, Y_BASE)
+
+
 def radical_inverse(index: str, base: int) -> Column:
     """The index's coordinate between 0 and 1.
 
@@ -80,7 +85,8 @@ def _mirrored_digits(name: str, base: int, start: int, stop: int) -> str:
     for low in range(start, stop, step):
         width = min(step, stop - low)
         group = f"int({name} div {base**low}L % {base**width})"
-        terms.append(f"get({_mirror_table(base, width)}, {group}) * {base ** (stop - low - width)}D")
+        place_value = base ** (stop - low - width)
+        terms.append(f"get({_mirror_table(base, width)}, {group}) * {place_value}D")
     return " + ".join(terms)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arithmetic import PI_SCALE, ratio
 from tallymill.functions.validity import range_fault, report_fault
-from tallymill.operators.joins import stack
+from tallymill.operators.joins import union_by_name
 from tallymill.operators.ranges import tally_ranges, valid_ranges
 from tallymill.operators.reports import job_estimates
 from tallymill.operators.screening import rejected
@@ -36,7 +36,7 @@ def estimate_from_ranges(ranges: DataFrame, work_path: str) -> DataFrame:
         intake = ranges.agg(
             (F.count("*") - n_rejected).alias("n_ranges"), n_rejected.alias("n_rejected")
         )
-        totals = sum_by_key(stack(intake, tally), [], [*intake.columns, *SIDES])
+        totals = sum_by_key(union_by_name(intake, tally), [], [*intake.columns, *SIDES])
         report = totals.withColumn("estimate", ratio(scale=PI_SCALE))
         report.write.parquet(f"{draft}/report")
     return spark.read.schema(report.schema).parquet(f"{latest_version(spark, work_path)}/report")

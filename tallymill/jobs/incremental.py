@@ -19,11 +19,18 @@ from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 
 
-def weekly_batches(df: DataFrame, time: str) -> Iterator[tuple[date, DataFrame]]:
-    """Each calendar week's Monday and rows, oldest first. ``time`` must not be null."""
+def weekly_batches(
+    df: DataFrame, time: str, until: date = date.max
+) -> Iterator[tuple[date, DataFrame]]:
+    """The Monday and the rows of each calendar week of a non-null timestamp, oldest first.
+
+    A week that is not over when the day ``until`` begins is left out.
+    """
     day = F.to_date(time)
     for (monday,) in sorted(df.select(F.trunc(day, "week")).distinct().collect()):
-        yield monday, df.where((day >= monday) & (day < monday + timedelta(weeks=1)))
+        next_monday = monday + timedelta(weeks=1)
+        if next_monday <= until:
+            yield monday, df.where((day >= monday) & (day < next_monday))
 
 
 class WordTotals:
@@ -44,9 +51,12 @@ class WordTotals:
         )
         return self.table.apply(monday, tokens)
 
-    def load(self, lines: DataFrame) -> DataFrame:
-        """Add all the weeks of ``shipped_at`` that are missing, and return the table."""
-        for monday, batch in weekly_batches(lines, "shipped_at"):
+    def load(self, lines: DataFrame, until: date = date.max) -> DataFrame:
+        """Add the weeks of ``shipped_at`` that are missing, and return the table.
+
+        A week is added only once, so pass today as ``until`` if lines are still arriving.
+        """
+        for monday, batch in weekly_batches(lines, "shipped_at", until):
             self.add_week(monday, batch)
         return self.table.read()
 
@@ -71,11 +81,14 @@ class TaskTallies:
     def add_batch(self, batch_id: object, reports: DataFrame) -> bool:
         """Insert new keys and replace superseded rows, and tell whether the batch was new."""
         self.quarantine.apply(batch_id, rejected(reports, report_fault()))
-        return self.table.apply(batch_id, reports.drop("reported_at"))
+        return self.table.apply(batch_id, reports)
 
-    def load(self, reports: DataFrame) -> DataFrame:
-        """Add all the weeks of ``reported_at`` that are missing, and return the table."""
-        for monday, batch in weekly_batches(reports, "reported_at"):
+    def load(self, reports: DataFrame, until: date = date.max) -> DataFrame:
+        """Add the weeks of ``reported_at`` that are missing, and return the table.
+
+        A week is added only once, so pass today as ``until`` if reports are still arriving.
+        """
+        for monday, batch in weekly_batches(reports, "reported_at", until):
             self.add_batch(monday, batch)
         return self.table.read()
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.functions.arithmetic import exact_sum
 from tallymill.functions.validity import count_line_fault, partial_count_fault
@@ -64,7 +65,8 @@ def count_corpora(lines: DataFrame, corpora: DataFrame, output_path: str) -> Dat
         counts = word_count(lines.join(known, "corpus_id", "left_semi"), by=["corpus_id"])
         kept = corpus_stop_word_filter(counts, corpora)
         kv_text_sink(kept, f"{draft}/counts", folder_by=["corpus_id"])
-    return read_counts(spark, f"{output_path}/counts", "corpus_id bigint").drop("line_no")
+    schema = StructType.fromDDL("corpus_id bigint, word string, n bigint")
+    return read_counts(spark, f"{output_path}/counts").to(schema)
 
 
 def merge_partial_counts(partials: DataFrame, output_path: str) -> DataFrame:

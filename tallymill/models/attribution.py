@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import broadcast_if_small, join_on, stack
+from tallymill.operators.joins import broadcast_if_small, join_on, union_by_name
 from tallymill.operators.tallies import sum_by_key
 from tallymill.operators.words import word_count
 from tallymill.session import materialize
@@ -47,9 +47,11 @@ class CorpusModel:
         )
         in_corpus = join_on(counts, broadcast_if_small(corpus_totals), ["corpus_id"])
         lift = F.log1p(F.col("n") / F.col("n_corpus") / F.col("share"))
-        lifts = join_on(in_corpus, overall, ["word"]).select("word", "corpus_id", lift.alias("weight"))
+        lifts = join_on(in_corpus, overall, ["word"]).select(
+            "word", "corpus_id", lift.alias("weight")
+        )
         bases = overall.select("word", F.log(F.col("share") / 2).alias("weight"))
-        return cls(priors, stack(lifts, bases, _favourites(priors)))
+        return cls(priors, union_by_name(lifts, bases, _favourites(priors)))
 
     def save(self, path: str) -> None:
         with publishing(self.priors.sparkSession, path) as draft:
@@ -68,18 +70,19 @@ class CorpusModel:
         Unknown words are skipped. Scores are compared to six decimals; the smallest id wins a tie.
         """
         files = lines.select("file_id", F.lit(ANY_FILE).alias("word"), F.lit(1).alias("n"))
-        counts = stack(word_count(lines, by=["file_id"]), files.distinct())
+        counts = union_by_name(word_count(lines, by=["file_id"]), files.distinct())
         evidence = (
             join_on(counts, self.weights, ["word"])
             .groupBy("file_id", "corpus_id")
             .agg(F.sum(F.col("n") * F.col("weight")).alias("evidence"))
         )
         evidence = materialize(evidence)
-        bases = evidence.where(F.isnull("corpus_id")).select("file_id", F.col("evidence").alias("base"))
+        bases = evidence.where(F.isnull("corpus_id")).selectExpr("file_id", "evidence AS base")
         candidates = join_on(evidence.join(self.priors, "corpus_id"), bases, ["file_id"], "left")
 
         log_score = F.col("log_prior") + F.zeroifnull("base") + F.col("evidence")
-        entry = F.struct(-F.round(log_score, SCORE_DECIMALS), "corpus_id", log_score.alias("log_score"))
+        shortfall = -F.round(log_score, SCORE_DECIMALS)
+        entry = F.struct(shortfall, "corpus_id", log_score.alias("log_score"))
         winners = candidates.groupBy("file_id").agg(F.min(entry).alias("best"))
         return winners.select("file_id", "best.corpus_id", "best.log_score")
 

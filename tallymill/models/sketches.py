@@ -43,21 +43,20 @@ def frequent_words(tokens: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(4 * 3.5 / min_share)
     parts = (
-        tokens.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        tokens.select("word", (F.spark_partition_id() % MERGE_GROUPS).alias("_group"))
         .groupBy("_group")
         .agg(
             F.count("*").alias("n_words"),
             F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
         )
     )
-    whole = parts.agg(
+    # An ungrouped aggregate would fail on a partition that has no sketch to combine.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.sum("n_words").alias("n_words"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
-    found = whole.where(F.col("n_words") > 0).select(
-        F.inline(leaders).alias("word", "n_estimate"), "n_words"
-    )
+    found = whole.select(F.inline(leaders).alias("word", "n_estimate"), "n_words")
     return found.where(F.col("n_estimate") >= F.col("n_words") * (0.75 * min_share))
 
 

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arithmetic import exact_sum, ratio
 from tallymill.functions.geometry import all_finite, dist2
-from tallymill.operators.grid import CIRCLE_CENTER, Grid, join_containing, join_nearest_candidates
-from tallymill.operators.joins import join_on, stack
-from tallymill.operators.points import halton_columns
+from tallymill.functions.halton import halton_point
+from tallymill.operators.grid import (
+    CIRCLE_CENTER,
+    SHAPE,
+    Grid,
+    join_containing,
+    join_nearest_candidates,
+)
+from tallymill.operators.joins import join_on, union_by_name
 from tallymill.operators.ranges import expand_slices, slice_ranges, valid_ranges
 from tallymill.session import materialize, task_count
 
-SHAPE = [*CIRCLE_CENTER, "radius"]
-
 
 def usable_circles(circles: DataFrame, *columns: str) -> DataFrame:
     """The id, shape and given columns of the circles with a finite shape and no negative radius."""
@@ -32,7 +36,7 @@ def circle_tallies(points: DataFrame, circles: DataFrame) -> DataFrame:
     inside = join_containing(_finite(points, "series_id"), circles, Grid.fit(circles))
     n_points = points.where(F.isnotnull("x") & F.isnotnull("y")).agg(F.count("*")).scalar()
     return (
-        stack(inside, circles)
+        union_by_name(inside, circles)
         .groupBy("circle_id")
         .agg(F.count("x").alias("n_inside"), F.count_distinct("series_id").alias("n_series"))
         .withColumn("n_outside", n_points - F.col("n_inside"))
@@ -67,7 +71,7 @@ def recenter_circles(points: DataFrame, circles: DataFrame, steps: int = 5) -> D
     try:
         for _ in range(steps + 1):
             measured = materialize(
-                stack(join_containing(points, current, grid), current)
+                union_by_name(join_containing(points, current, grid), current)
                 .groupBy(columns)
                 .agg(
                     F.count("x").alias("n_after"),
@@ -94,9 +98,13 @@ def layer_areas(ranges: DataFrame, circles: DataFrame) -> DataFrame:
     shapes = join_on(circles, layers, ["layer_name"]).select("layer_id", *SHAPE)
 
     ranges = valid_ranges(ranges)
-    slices = slice_ranges(ranges).groupBy("slice_offset", "slice_size").agg(F.count("*").alias("copies"))
-    spread = slices.repartition(task_count(ranges.sparkSession), *slices.columns)
-    hits = join_containing(halton_columns(expand_slices(spread), "idx"), shapes, Grid.fit(circles))
+    slices = (
+        slice_ranges(ranges).groupBy("slice_offset", "slice_size").agg(F.count("*").alias("copies"))
+    )
+    indices = expand_slices(slices.repartition(task_count(ranges.sparkSession), *slices.columns))
+    # No coordinate is null. Saying so keeps the join from computing each again just to check that.
+    x, y = map(F.zeroifnull, halton_point("idx"))
+    hits = join_containing(indices.withColumns({"x": x, "y": y}), shapes, Grid.fit(circles))
     masks = hits.groupBy(*slices.columns, "layer_id", F.shiftright("idx", 6)).agg(
         F.expr("bit_or(shiftleft(1L, int(idx & 63)))").alias("mask")
     )

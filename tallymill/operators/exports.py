@@ -35,4 +35,5 @@ def audit_exports(exports: DataFrame) -> DataFrame:
         F.count_if(F.col("word") < F.col("word_before")).alias("n_out_of_order"),
         (F.count("word") - F.count_distinct("word")).alias("n_repeated"),
     )
-    return audit.withColumn("is_clean", F.greatest("n_invalid", "n_out_of_order", "n_repeated") == 0)
+    is_clean = F.greatest("n_invalid", "n_out_of_order", "n_repeated") == 0
+    return audit.withColumn("is_clean", is_clean)

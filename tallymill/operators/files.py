@@ -53,7 +53,7 @@ def file_total(file_counts: DataFrame) -> DataFrame:
 
 
 def word_file_index(lines: DataFrame) -> DataFrame:
-    """``word, file_id, n, first_offset, n_files``: where words occur. A repeated line counts once."""
+    """``word, file_id, n, first_offset, n_files``: where words occur in the distinct lines."""
     tokens = tokenize(distinct_lines(lines, "file_id", "byte_offset", "line_text"))
     postings = tokens.groupBy("word", "file_id").agg(
         F.count("*").alias("n"), F.min("byte_offset").alias("first_offset")

@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.geometry import in_circle
-from tallymill.operators import joins
+from tallymill.operators.joins import broadcast_if_small, fits_broadcast, join_on
 from tallymill.session import materialize, task_count
 
 CELL = ["cell_x", "cell_y"]
 CIRCLE_CENTER = ("center_x", "center_y")
+SHAPE = (*CIRCLE_CENTER, "radius")
 
 CELLS_ACROSS_CIRCLE = 16
 MAX_RESOLUTION = 2**20
-FIRST_LEVEL_ROWS = 2**18
+
+# The search for nearest centers starts with as fine a grid as gives about this many candidates.
+FIRST_LEVEL_ROWS = 2**16
 
 
 @dataclass(frozen=True)
@@ -37,35 +40,32 @@ class Grid:
     @classmethod
     def fit(cls, circles: DataFrame) -> "Grid":
         """A grid around the bulk of the circles, with cells well below their typical size."""
-        deciles = [F.percentile_approx(name, [0.1, 0.5, 0.9]) for name in (*CIRCLE_CENTER, "radius")]
+        deciles = [F.percentile_approx(name, [0.1, 0.5, 0.9]) for name in SHAPE]
         n_circles, xs, ys, radii = circles.agg(F.count("*"), *deciles).first()
         if n_circles == 0:
             return cls({"x": 0.0, "y": 0.0}, 1.0, 1, 0)
         spread = max(xs[2] - xs[0], ys[2] - ys[0]) / 2 + radii[1]
         scale = spread if 0 < spread < math.inf else 1.0
 
-        # No circle spans a larger share of an axis than this.
+        # No circle spans a larger share of an axis than this, wherever it lies.
         span = F.least(F.col("radius") / scale, F.lit(1.0))
         typical_span = circles.agg(F.sqrt(F.avg(span * span))).first()[0]
         resolution = CELLS_ACROSS_CIRCLE / max(typical_span, CELLS_ACROSS_CIRCLE / MAX_RESOLUTION)
         return cls({"x": xs[1], "y": ys[1]}, scale, int(resolution), n_circles)
 
-    def strip(self, value: Column, axis: str) -> Column:
-        """The cell number along one axis. Every step is monotonic, also in floating point."""
-        t = (value - self.origin[axis]) / self.scale
-        squeezed = F.signum(t) * (1 - 1 / (1 + F.abs(t)))
-        number = ((squeezed + 1) * (self.resolution / 2)).cast("int")
-        return F.least(number, F.lit(self.resolution - 1))
+    def cell(self, value: str, axis: str) -> Column:
+        """The cell number of an SQL value along one axis.
 
-    def edge(self, strips: Column, axis: str) -> Column:
-        """The coordinate that lies so many cells along an axis; infinite at the grid's ends."""
-        squeezed = strips * (2 / self.resolution) - 1
-        inner = self.origin[axis] + self.scale * F.try_divide(squeezed, 1 - F.abs(squeezed))
-        return F.when(F.abs(squeezed) < 1, inner).otherwise(squeezed * math.inf)
+        Each step is monotonic in floating point too, so the number never falls as the value rises.
+        """
+        t = f"(({value}) - {self.origin[axis]!r}D) / {self.scale!r}D"
+        squeezed = f"signum({t}) * (1 - 1 / (1 + abs({t})))"
+        number = f"int(({squeezed} + 1) * {self.resolution / 2}D)"
+        return F.expr(f"least({number}, {self.resolution - 1})")
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add each point's cell."""
-        return points.withColumns({f"cell_{axis}": self.strip(F.col(axis), axis) for axis in "xy"})
+        return points.withColumns({f"cell_{axis}": self.cell(axis, axis) for axis in "xy"})
 
 
 def join_containing(points: DataFrame, circles: DataFrame, grid: Grid) -> DataFrame:
@@ -75,54 +75,68 @@ def join_containing(points: DataFrame, circles: DataFrame, grid: Grid) -> DataFr
     of these radii, which bounds that list: it is broadcast if the bound is small, else shuffled.
     """
     max_rows = grid.n_circles * (CELLS_ACROSS_CIRCLE + 2) ** 2
-    is_small = max_rows * 8 * (len(circles.columns) + 3) <= joins.MAX_BROADCAST_BYTES
+    is_small = fits_broadcast(max_rows, len(circles.columns) + len(CELL))
 
     # A little more than the radius, to cover whatever rounding, underflow or overflow lets inside.
-    reach = F.sqrt(F.col("radius") * F.col("radius")) * (1 + 1e-9) + 1e-150
+    reach = "(sqrt(radius * radius) * (1 + 1e-9) + 1e-150)"
     index = circles
     for axis in "xy":
-        center = F.col(f"center_{axis}")
-        strips = F.sequence(grid.strip(center - reach, axis), grid.strip(center + reach, axis))
+        first, last = (grid.cell(f"center_{axis} {sign} {reach}", axis) for sign in "-+")
         if not is_small:
             index = index.repartition(task_count(circles.sparkSession))
-        index = index.withColumn(f"cell_{axis}", F.explode(strips))
+        index = index.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
 
-    nearby = grid.locate(points).join(F.broadcast(index) if is_small else index.hint("merge"), CELL)
+    nearby = grid.locate(points).join(index.hint("broadcast" if is_small else "merge"), CELL)
     return nearby.where(in_circle(center=CIRCLE_CENTER, radius="radius")).drop(*CELL)
 
 
 def join_nearest_candidates(points: DataFrame, circles: DataFrame, grid: Grid) -> DataFrame:
     """Pair each point with a few circles, among them all those whose center is nearest to it.
 
-    All circles start as candidates of one cell. Cells are then divided again and again, and each
-    part keeps only the candidates that can still be nearest to some point in it.
+    All circles start as candidates of one cell. Cells are then divided until they outnumber the
+    circles, and each part keeps only the candidates that can be nearest to one of its points.
     """
-    grid = replace(grid, resolution=1)
-    candidates = circles.withColumns(dict.fromkeys(CELL, F.lit(0)))
-    parts = min(64, max(4, math.isqrt(FIRST_LEVEL_ROWS // max(grid.n_circles, 1))))
-    while grid.resolution**2 < 4 * grid.n_circles:
-        grid = replace(grid, resolution=grid.resolution * parts)
-        candidates = materialize(_prune(_divide(candidates, parts), grid))
-        parts = 4
-    return grid.locate(points).join(joins.broadcast_if_small(candidates), CELL).drop(*CELL)
+    divisions = [min(64, max(4, math.isqrt(FIRST_LEVEL_ROWS // max(grid.n_circles, 1))))]
+    while math.prod(divisions) ** 2 < 4 * grid.n_circles:
+        divisions.append(4)
+    finest = replace(grid, resolution=math.prod(divisions))
+    located = finest.locate(points)
+    corners = {f"{side}_{axis}": F.col(axis) for side in ("low", "high") for axis in "xy"}
+    boxes = materialize(_enclosing_boxes(located.withColumns(corners), 1))
+
+    candidates, resolution = circles.withColumns(dict.fromkeys(CELL, F.lit(0))), 1
+    for parts in divisions:
+        resolution *= parts
+        level = _enclosing_boxes(boxes, finest.resolution // resolution)
+        candidates = materialize(_prune(_divide(candidates, parts), level, resolution**2))
+    return located.join(broadcast_if_small(candidates), CELL).drop(*CELL)
+
+
+def _enclosing_boxes(boxes: DataFrame, width: int) -> DataFrame:
+    """Merge cells ``width`` by ``width``, giving each the box around all the boxes in it."""
+    return boxes.groupBy(*(F.expr(f"int({name} div {width}) AS {name}") for name in CELL)).agg(
+        *(F.min(f"low_{axis}").alias(f"low_{axis}") for axis in "xy"),
+        *(F.max(f"high_{axis}").alias(f"high_{axis}") for axis in "xy"),
+    )
 
 
 def _divide(candidates: DataFrame, parts: int) -> DataFrame:
+    """Hand each cell's candidates down to its ``parts`` by ``parts`` smaller cells."""
+    candidates = candidates.repartition(task_count(candidates.sparkSession))
     for name in CELL:
         first = F.col(name) * parts
         candidates = candidates.withColumn(name, F.explode(F.sequence(first, first + (parts - 1))))
     return candidates
 
 
-def _prune(candidates: DataFrame, grid: Grid) -> DataFrame:
-    """Drop the centers whose least distance from a cell exceeds another center's greatest."""
-    least = greatest = F.lit(0.0)
-    for axis in "xy":
-        strip, center = F.col(f"cell_{axis}"), F.col(f"center_{axis}")
-        # The cell is widened a little, so that it surely holds all the points that fall in it.
-        to_low = grid.edge(strip - 1e-6, axis) - center
-        to_high = grid.edge(strip + (1 + 1e-6), axis) - center
-        near, far = F.greatest(to_low, -to_high, F.lit(0.0)), F.greatest(-to_low, to_high)
-        least, greatest = least + near * near, greatest + far * far
-    bounds = candidates.groupBy(CELL).agg(F.min(greatest).alias("_bound"))
-    return joins.join_on(candidates, bounds, CELL).where(least <= F.col("_bound")).drop("_bound")
+def _prune(candidates: DataFrame, boxes: DataFrame, n_cells: int) -> DataFrame:
+    """Drop the centers whose least distance from a cell's box exceeds another center's greatest."""
+    near = [f"greatest(low_{a} - center_{a}, center_{a} - high_{a}, 0)" for a in "xy"]
+    far = [f"greatest(center_{a} - low_{a}, high_{a} - center_{a})" for a in "xy"]
+    least, greatest = (F.expr(f"{dx} * {dx} + {dy} * {dy}") for dx, dy in (near, far))
+
+    strategy = "broadcast" if fits_broadcast(n_cells, len(boxes.columns)) else "merge"
+    boxed = join_on(candidates, boxes.hint(strategy), CELL)
+    bounds = boxed.groupBy(CELL).agg(F.min(greatest).alias("bound"))
+    bounded = join_on(boxed, bounds.hint(strategy), CELL)
+    return bounded.where(least <= F.col("bound")).select(candidates.columns)

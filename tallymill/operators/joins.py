@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def fits_broadcast(n_rows: int, n_columns: int, text_bytes: int = 0) -> bool:
+    """Whether a table of that shape is small enough to send to every executor."""
+    return 8 * n_rows * (n_columns + 1) + text_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Measure a table of flat columns, and mark it for broadcast only if it is small.
 
-    A larger table is returned unmarked, for a shuffle join. Measuring computes the table, so
+    A larger table is marked for a sort-merge join instead. Measuring computes the table, so
     materialize an expensive one first.
     """
-    row_bytes = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
-    for name, type_name in df.dtypes:
-        if type_name in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
+    texts = [name for name, type_name in df.dtypes if type_name in ("string", "binary")]
+    n_rows, *sizes = df.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    is_small = fits_broadcast(n_rows, len(df.columns), sum(size or 0 for size in sizes))
+    return df.hint("broadcast" if is_small else "merge")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equal keys, null being a value like any other, and keep the left side's keys.
 
     This is also the way to join rows to a summary of their group. A plain join would reuse the
@@ -35,7 +40,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def stack(*parts: DataFrame) -> DataFrame:
+def union_by_name(*parts: DataFrame) -> DataFrame:
     """Union tables by column name, with null where a table lacks a column.
 
     Grouping the result does the work of a full outer join of all the parts in a single shuffle.

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tallymill.session import task_count
 
 
-def sort_by_key(df: DataFrame, keys: Sequence[str], single_partition: bool = False) -> DataFrame:
+def sort_by_key(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Put all rows in ascending key order: nulls first, and strings by their UTF-8 bytes.
 
     Ties are broken by the input partition, so that the copies of a hot key are shared among
-    neighbouring partitions and no single task has to sort them all.
+    neighbouring partitions and no single task has to sort them all. Spark chooses the number of
+    partitions unless it is given.
     """
-    if single_partition:
-        return df.repartition(1).sortWithinPartitions(*keys)
-    tagged = df.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*keys, "_origin").drop("_origin")
+    tagged, order = df.withColumn("_origin", F.spark_partition_id()), [*keys, "_origin"]
+    if partitions is None:
+        return tagged.orderBy(order).drop("_origin")
+    return tagged.repartitionByRange(partitions, *order).sortWithinPartitions(order).drop("_origin")
 
 
 def top_k_per_group(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.geometry import CENTER, RADIUS, Point, all_finite, dist2, in_circle
-from tallymill.functions.halton import X_BASE, Y_BASE, radical_inverse
+from tallymill.functions.halton import halton_point
 
 
 def halton_columns(df: DataFrame, index: str) -> DataFrame:
@@ -14,9 +14,8 @@ def halton_columns(df: DataFrame, index: str) -> DataFrame:
 
     The points are spread evenly if the indices come in dense stretches.
     """
-    return df.withColumns(
-        {"x": radical_inverse(index, X_BASE), "y": radical_inverse(index, Y_BASE)}
-    )
+    x, y = halton_point(index)
+    return df.withColumns({"x": x, "y": y})
 
 
 def squared_distance(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.geometry import in_circle
+from tallymill.functions.halton import halton_point
 from tallymill.functions.validity import range_fault
-from tallymill.operators.points import halton_columns
 from tallymill.operators.screening import accepted
 from tallymill.operators.tallies import predicate_tally
 from tallymill.session import task_count
@@ -74,7 +74,7 @@ def tally_ranges(ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Points are made, tested and counted in one generated loop; only the tallies are shuffled.
     """
-    return predicate_tally(halton_columns(expand_ranges(ranges), "idx"), in_circle(), by)
+    return predicate_tally(expand_ranges(ranges), in_circle(*halton_point("idx")), by)
 
 
 def _cut(df: DataFrame, whole: str, part: str) -> DataFrame:

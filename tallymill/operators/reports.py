@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arithmetic import PI_SCALE, exact_sum, ratio
 from tallymill.functions.validity import report_fault
-from tallymill.operators.joins import join_on, stack
+from tallymill.operators.joins import join_on, union_by_name
 from tallymill.operators.scans import median
 from tallymill.operators.screening import accepted, rejected
 from tallymill.operators.tallies import SIDES, count_on_side
@@ -19,7 +19,7 @@ Z_DECIMALS = 6
 
 
 def current_reports(reports: DataFrame) -> DataFrame:
-    """The valid report that stands for each side of a task: highest attempt, then greatest count."""
+    """For each side of a task, the valid report with the highest attempt, then greatest count."""
     return _latest(accepted(reports, report_fault()), [*TASK, "is_inside"], ["attempt", "n"])
 
 
@@ -27,7 +27,7 @@ def job_estimates(reports: DataFrame) -> DataFrame:
     """``job_id, n_inside, n_outside, n_rejected, estimate`` from each job's current reports."""
     invalid = rejected(reports, report_fault()).select("job_id", "reason")
     return (
-        stack(current_reports(reports), invalid)
+        union_by_name(current_reports(reports), invalid)
         .groupBy("job_id")
         .agg(
             exact_sum(count_on_side(True)).alias("n_inside"),
@@ -55,7 +55,7 @@ def pair_sides(reports: DataFrame, by: list[str]) -> DataFrame:
 
 
 def latest_attempts(attempts: DataFrame) -> DataFrame:
-    """Each task's highest attempt among rows of ``job_id, task_id, attempt, n_inside, n_outside``."""
+    """Each task's highest attempt in ``job_id, task_id, attempt, n_inside, n_outside``."""
     return _latest(attempts, TASK, ["attempt", *SIDES])
 
 

@@ -1,4 +1,4 @@
-"""Judge runs: the sets of index ranges that together make one estimate.
+"""Assess runs: the sets of index ranges that together make one estimate.
 
 ``ranges`` is a table of ``range_id, run_id, start_offset, range_size``. Invalid ranges are ignored,
 and those without a run form one run. A run's ranges are taken by offset and then by id.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arithmetic import PI_SCALE, ratio
 from tallymill.functions.halton import X_BASE, Y_BASE, stratum
-from tallymill.operators.joins import join_on, stack
+from tallymill.operators.joins import join_on, union_by_name
 from tallymill.operators.ranges import expand_ranges, tally_ranges, valid_ranges
 from tallymill.operators.scans import group_sum, max_before, previous, running_sum, scan
 from tallymill.operators.tallies import SIDES, sum_by_key
@@ -73,7 +73,8 @@ def distinct_index_estimate(ranges: DataFrame) -> DataFrame:
     start = F.greatest("start_offset", "reach")
     trimmed = reached.select(*RUN, start.alias("start_offset"), (end - start).alias("range_size"))
 
-    parts = stack(tally_ranges(trimmed, RUN), requested.withColumnRenamed("range_size", "n_requested"))
+    sizes = requested.select(*RUN, F.col("range_size").alias("n_requested"))
+    parts = union_by_name(tally_ranges(trimmed, RUN), sizes)
     return sum_by_key(parts, RUN, ["n_requested", *SIDES]).select(
         *RUN,
         "n_requested",
@@ -131,13 +132,14 @@ def estimate_until_stable(
     results, open_tallies = [], []
     for first in count(1, doublings_per_pass):
         shares = _shares(open_ranges, range(first, first + doublings_per_pass), first_size)
-        tallies = stack(tally_ranges(shares, [*RUN, "run_size", "n_rounds"]), *open_tallies)
+        tallies = union_by_name(tally_ranges(shares, [*RUN, "run_size", "n_rounds"]), *open_tallies)
         progress = materialize(_progress(tallies, tolerance))
         results.append(progress.where(F.col("n_rounds") == F.col("stop_at")))
 
         unsettled = progress.where(F.isnull("stop_at")).select(tallies.columns)
         if unsettled.isEmpty():
-            return stack(*results).select(*RUN, "n_rounds", "n_points", "estimate", "converged")
+            stopped = union_by_name(*results)
+            return stopped.select(*RUN, "n_rounds", "n_points", "estimate", "converged")
         open_tallies = [unsettled]
         open_ranges = materialize(join_on(open_ranges, unsettled.select(RUN), RUN, "left_semi"))
 

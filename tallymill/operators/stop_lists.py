@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.arithmetic import ratio
 from tallymill.functions.text import setting_entries, words
 from tallymill.operators.files import file_total, word_spread
-from tallymill.operators.joins import broadcast_if_small, join_on, stack
+from tallymill.operators.joins import broadcast_if_small, join_on, union_by_name
 from tallymill.operators.vocabulary import frequency_levels
 from tallymill.operators.words import StopWords, by_frequency, stop_word_filter, tokenize
 
@@ -29,7 +29,7 @@ def stop_config_audit(lines: DataFrame, corpora: DataFrame) -> DataFrame:
     tokens = tokenize(lines.select("corpus_id", "file_id", "line_text"))
     removed = tokens.join(broadcast_if_small(configured), CORPUS_WORD, "left_semi")
     return (
-        stack(removed, configured)
+        union_by_name(removed, configured)
         .groupBy(CORPUS_WORD)
         .agg(F.count("file_id").alias("n"), F.count_distinct("file_id").alias("n_files"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import fold, words
-from tallymill.operators.joins import stack
+from tallymill.operators.joins import union_by_name
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.scans import group_sum, running_sum, scan
 from tallymill.operators.tallies import sum_by_key
@@ -66,21 +66,23 @@ def corpus_profile(lines: DataFrame, corpora: DataFrame) -> DataFrame:
         .groupBy("corpus_id", "word")
         .agg(F.count("*").alias("n"))
     )
-    is_word, n = F.isnotnull("word"), F.zeroifnull("n")
-    return (
-        stack(corpora.select("corpus_id", "corpus_name"), files, counts)
-        .groupBy("corpus_id", "corpus_name")
-        .agg(
-            F.count("file_id").alias("n_files"),
-            F.sum(F.zeroifnull("n_lines")).alias("n_lines"),
-            F.sum(F.when(is_word, 0).otherwise(n)).alias("n_blank"),
-            F.sum(F.when(is_word, n).otherwise(0)).alias("n_words"),
-            F.count("word").alias("n_distinct"),
-            F.count_if(is_word & (n == 1)).alias("n_once"),
-            F.max(F.length("word")).alias("longest"),
-        )
-        .transform(_attach_corpus_names)
+    is_word, n = F.isnotnull("word"), F.col("n")
+    sizes = {
+        "n_files": F.count("file_id"),
+        "n_lines": F.sum("n_lines"),
+        "n_blank": F.sum(F.when(~is_word, n)),
+        "n_words": F.sum(F.when(is_word, n)),
+        "n_distinct": F.count("word"),
+        "n_once": F.count_if(is_word & (n == 1)),
+    }
+    columns = {**sizes, "longest": F.max(F.length("word"))}
+    profiles = (
+        union_by_name(files, counts)
+        .groupBy("corpus_id")
+        .agg(*(column.alias(name) for name, column in columns.items()))
     )
+    names = corpora.select("corpus_id", "corpus_name")
+    return names.join(profiles, "corpus_id", "full").fillna(0, list(sizes))
 
 
 def count_diff(fresh: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def count_diff(fresh: DataFrame, baseline: DataFrame) -> DataFrame:
 
     Both sides may hold a word several times.
     """
-    both = stack(
+    both = union_by_name(
         fresh.select("word", F.col("n").alias("n_fresh")),
         baseline.select("word", F.col("n").alias("n_baseline")),
     )
@@ -111,8 +113,9 @@ def rising_words(daily_counts: DataFrame, day: str, k: int) -> DataFrame:
     """
     history = Window.partitionBy("word").orderBy(day)
     was_there = F.lag(day).over(history) == F.date_sub(day, 1)
+    n_before = F.when(was_there, F.lag("n").over(history)).otherwise(0)
     rises = (
-        daily_counts.withColumn("n_before", F.when(was_there, F.lag("n").over(history)).otherwise(0))
+        daily_counts.withColumn("n_before", n_before)
         .withColumn("rise", F.col("n") / (F.col("n_before") + 1))
         .select(day, "word", "n", "n_before", "rise")
     )
@@ -141,16 +144,3 @@ def vocabulary_growth(daily_counts: DataFrame, day: str) -> DataFrame:
             "vocabulary_so_far": F.sum("n_new").over(so_far),
         }
     )
-
-
-def _attach_corpus_names(profiles: DataFrame) -> DataFrame:
-    """Merge a corpus's two rows: the one with its name and the one with its numbers.
-
-    Aggregating the name along with the words would make Spark sort them all instead of hashing.
-    """
-    sums = ["n_files", "n_lines", "n_blank", "n_words", "n_distinct", "n_once"]
-    return profiles.groupBy("corpus_id").agg(
-        F.max("corpus_name").alias("corpus_name"),
-        *(F.sum(name).alias(name) for name in sums),
-        F.max("longest").alias("longest"),
-    )

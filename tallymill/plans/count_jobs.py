@@ -7,15 +7,15 @@ from tallymill.jobs import word_counts
 from tallymill.jobs.incremental import WordTotals
 from tallymill.plans import sql
 from tallymill.session import scratch_path
-from tallymill.sources.tables import read_table, read_text_table, table_path
-from tallymill.sources.text import unpack_files
+from tallymill.sources.tables import read_spread, read_table, table_path
+from tallymill.sources.text import unpack_files, write_text
 
 # The stop-word setting that drops the opening words of placeholder text.
 PLACEHOLDER_STOP_WORDS = "Lorem,ipsum,dolor"
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count a folder of raw files into sorted text, and return each written line with its number."""
+    """Count a folder of raw files into sorted text, and return each written line and its number."""
     work = scratch_path(spark, "word-count")
     unpack_files(read_table(spark, data_dir, "text_files"), f"{work}/input")
     return word_counts.count_folder(spark, f"{work}/input", f"{work}/output").counts
@@ -24,7 +24,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count a folder of text without the configured stop words, and mark the most frequent word."""
     work = scratch_path(spark, "stop-word-count")
-    read_text_table(spark, data_dir).select("line_text").dropna().write.text(f"{work}/input")
+    write_text(read_spread(spark, data_dir, "text_lines"), f"{work}/input")
     result = word_counts.count_folder(
         spark, f"{work}/input", f"{work}/output", PLACEHOLDER_STOP_WORDS
     )
@@ -40,7 +40,8 @@ FROM {sql.TOKENS} WHERE word NOT IN ('Lorem', 'ipsum', 'dolor') GROUP BY word
 
 def corpus_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every corpus with its own stop-word setting, into an output folder of its own."""
-    lines, corpora = read_text_table(spark, data_dir), read_table(spark, data_dir, "corpora")
+    lines = read_spread(spark, data_dir, "text_lines")
+    corpora = read_table(spark, data_dir, "corpora")
     return word_counts.count_corpora(lines, corpora, scratch_path(spark, "corpus-word-count"))
 
 
@@ -58,7 +59,8 @@ def merge_partial_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_PARTIAL_COUNTS_JOB_SQL = f"""
-SELECT word, sum(n)::BIGINT AS n, count(*) AS n_partials FROM {sql.VALID_PARTIAL_COUNTS} GROUP BY word
+SELECT word, sum(n)::BIGINT AS n, count(*) AS n_partials
+FROM {sql.VALID_PARTIAL_COUNTS} GROUP BY word
 """
 
 

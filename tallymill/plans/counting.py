@@ -9,7 +9,7 @@ from tallymill.functions.validity import partial_count_fault
 from tallymill.operators import files, sampling, vocabulary, words
 from tallymill.operators.screening import accepted
 from tallymill.plans import sql
-from tallymill.sources.tables import read_table, read_text_table
+from tallymill.sources.tables import read_spread, read_table
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ FROM (SELECT line_id, {sql.WORDS} AS words FROM text_lines)
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in a table of whole documents."""
-    return words.word_count(read_text_table(spark, data_dir, "documents"), "text")
+    return words.word_count(read_spread(spark, data_dir, "documents"), "text")
 
 
 WORD_COUNT_SQL = f"""
@@ -38,7 +38,7 @@ FROM (SELECT unnest({sql.words_of("text")}) AS word FROM documents) GROUP BY wor
 def most_frequent_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent word that is on no stop list. The smaller word wins a tie."""
     stop_words = read_table(spark, data_dir, "stop_words")
-    counts = words.word_count(read_text_table(spark, data_dir), stop_words=stop_words)
+    counts = words.word_count(read_spread(spark, data_dir, "text_lines"), stop_words=stop_words)
     return words.most_frequent_word(counts)
 
 
@@ -51,13 +51,14 @@ GROUP BY word ORDER BY n DESC, word LIMIT 1
 def top_words_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent words of each corpus that are on no stop list."""
     stop_words = read_table(spark, data_dir, "stop_words")
-    lines = read_text_table(spark, data_dir)
+    lines = read_spread(spark, data_dir, "text_lines")
     counts = words.word_count(lines, by=["corpus_id"], stop_words=stop_words)
     return words.top_words(counts, ["corpus_id"], 20)
 
 
 TOP_WORDS_BY_CORPUS_SQL = f"""
-SELECT corpus_id, row_number() OVER (PARTITION BY corpus_id ORDER BY count(*) DESC, word)::INT AS place,
+SELECT corpus_id,
+       row_number() OVER (PARTITION BY corpus_id ORDER BY count(*) DESC, word)::INT AS place,
        word, count(*) AS n
 FROM {sql.TOKENS} WHERE NOT {sql.IS_STOP_WORD} GROUP BY corpus_id, word QUALIFY place <= 20
 """
@@ -65,7 +66,7 @@ FROM {sql.TOKENS} WHERE NOT {sql.IS_STOP_WORD} GROUP BY corpus_id, word QUALIFY
 
 def most_frequent_word_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's most frequent word, and how many of its words are that frequent."""
-    counts = words.word_count(read_text_table(spark, data_dir), by=["file_id"])
+    counts = words.word_count(read_spread(spark, data_dir, "text_lines"), by=["file_id"])
     return words.most_frequent_word_by(counts, ["file_id"])
 
 
@@ -79,10 +80,10 @@ GROUP BY file_id, n
 
 def folded_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts regardless of case and outer punctuation, with each word's commonest spelling."""
-    return vocabulary.folded_counts(words.word_count(read_text_table(spark, data_dir)))
+    return vocabulary.folded_counts(words.word_count(read_spread(spark, data_dir, "text_lines")))
 
 
-# DuckDB lowers letter by letter, so Unicode's rules for a final sigma and a dotted I are spelled out.
+# DuckDB lowers letter by letter, so the rules for a final sigma and a dotted I are spelled out.
 FOLDED_WORD_COUNT_SQL = rf"""
 WITH spellings AS (
     SELECT word AS spelling, regexp_replace(word, '^\pP+|\pP+$', '', 'g') AS bare, count(*) AS uses
@@ -119,12 +120,13 @@ def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORD_PAIR_COUNTS_SQL = f"""
 WITH tokens AS (
-    SELECT file_id, byte_offset, line_id, generate_subscripts(words, 1) AS word_no, unnest(words) AS word
+    SELECT *, generate_subscripts(words, 1) AS word_no, unnest(words) AS word
     FROM (SELECT DISTINCT file_id, byte_offset, line_id, {sql.WORDS} AS words FROM text_lines)),
 pairs AS (
     SELECT word AS first_word,
-           lead(word) OVER (PARTITION BY file_id ORDER BY byte_offset, line_id, word_no) AS second_word
-    FROM tokens)
+           lead(word) OVER running_text AS second_word
+    FROM tokens
+    WINDOW running_text AS (PARTITION BY file_id ORDER BY byte_offset, line_id, word_no))
 SELECT first_word, second_word, count(*) AS n FROM pairs WHERE second_word IS NOT NULL GROUP BY ALL
 """
 
@@ -132,7 +134,7 @@ SELECT first_word, second_word, count(*) AS n FROM pairs WHERE second_word IS NO
 def word_count_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words are new, gone or changed in a fresh count, against the shards' partial counts."""
     baseline = accepted(read_table(spark, data_dir, "partial_counts"), partial_count_fault())
-    tokens = words.tokenize(read_text_table(spark, data_dir).select("line_text"))
+    tokens = words.tokenize(read_spread(spark, data_dir, "text_lines").select("line_text"))
     return vocabulary.count_diff(tokens.withColumn("n", F.lit(1)), baseline)
 
 

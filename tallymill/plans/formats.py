@@ -8,7 +8,7 @@ from tallymill.operators.words import word_count
 from tallymill.plans.counting import WORD_COUNT_SQL
 from tallymill.session import scratch_path
 from tallymill.sources import ordered, sequencefile, text
-from tallymill.sources.tables import read_table, read_text_table
+from tallymill.sources.tables import read_spread, read_table
 
 
 def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def kv_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' word counts as sorted "key, tab, value" text, line by line as written."""
     folder = scratch_path(spark, "kv-text")
-    ordered.kv_text_sink(word_count(read_text_table(spark, data_dir, "documents"), "text"), folder)
+    ordered.kv_text_sink(word_count(read_spread(spark, data_dir, "documents"), "text"), folder)
     return ordered.kv_text_scan(spark, folder)
 
 
@@ -48,19 +48,21 @@ FROM text_lines
 def sequencefile_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partial counts as SequenceFiles of text keys and 32-bit values; nulls are set aside."""
     folder = scratch_path(spark, "count-records")
-    partials, fault = read_table(spark, data_dir, "partial_counts"), pair_fault("word", "n")
+    partials, fault = read_spread(spark, data_dir, "partial_counts"), pair_fault("word", "n")
     rejected(partials, fault).write.parquet(f"{folder}/rejected")
     sequencefile.sequencefile_sink(accepted(partials, fault), f"{folder}/records", "word", "n")
     return sequencefile.sequencefile_scan(spark, f"{folder}/records", "word string, n int")
 
 
-SEQUENCEFILE_SINK_SQL = "SELECT word, n FROM partial_counts WHERE word IS NOT NULL AND n IS NOT NULL"
+SEQUENCEFILE_SINK_SQL = """
+SELECT word, n FROM partial_counts WHERE word IS NOT NULL AND n IS NOT NULL
+"""
 
 
 def sequencefile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks' reports as read from SequenceFiles of Boolean keys and 64-bit values."""
     folder = scratch_path(spark, "tally-records")
-    reports = accepted(read_table(spark, data_dir, "task_tallies"), pair_fault("is_inside", "n"))
+    reports = accepted(read_spread(spark, data_dir, "task_tallies"), pair_fault("is_inside", "n"))
     sequencefile.sequencefile_sink(reports, folder, "is_inside", "n")
     return sequencefile.sequencefile_scan(spark, folder, "is_inside boolean, n bigint")
 

@@ -1,4 +1,4 @@
-"""Queries that turn ids and index ranges into Halton points, and those into samples and estimates."""
+"""Queries that turn ids and index ranges into Halton points, samples and estimates."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +29,8 @@ def halton_sample_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HALTON_SAMPLE_BY_CORPUS_SQL = f"""
-SELECT line_id, corpus_id, row_number() OVER (PARTITION BY corpus_id ORDER BY mirrored)::INT AS place,
+SELECT line_id, corpus_id,
+       row_number() OVER (PARTITION BY corpus_id ORDER BY mirrored)::INT AS place,
        mirrored::DOUBLE / {2**63}::DOUBLE AS x
 FROM (SELECT DISTINCT line_id, corpus_id, {sql.mirrored_digits("line_id", 2, 0, 63)} AS mirrored
       FROM text_lines WHERE line_id >= 0)
@@ -62,7 +63,7 @@ FROM {sql.RANGE_POINTS}
 
 
 def range_tally_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every range's tally, stored by a run that stops early and a second that does only the rest."""
+    """Every range's tally, stored by a run that stops early and another that does only the rest."""
     path = scratch_path(spark, "range-tallies")
     RangeTallies(spark, path).resume(_ranges(spark, data_dir), max_batches=1)
     restarted = RangeTallies(spark, path)
@@ -80,7 +81,8 @@ def estimate_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ESTIMATE_CONVERGENCE_SQL = f"""
 SELECT range_id, run_id, sum(n_inside + n_outside) OVER so_far::BIGINT AS points_so_far,
-       sum(n_inside) OVER so_far::BIGINT AS inside_so_far, 4 * inside_so_far / points_so_far AS estimate
+       sum(n_inside) OVER so_far::BIGINT AS inside_so_far,
+       4 * inside_so_far / points_so_far AS estimate
 FROM (SELECT range_id, run_id, start_offset, {sql.TALLY} FROM {sql.RANGE_POINTS} GROUP BY ALL)
 WINDOW so_far AS (PARTITION BY run_id ORDER BY start_offset, range_id)
 """
@@ -105,13 +107,14 @@ GROUP BY run_id, island
 
 
 def distinct_index_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's estimate with every index counted once, which undoes resubmissions and overlaps."""
+    """Each run's estimate with every index counted once, undoing resubmissions and overlaps."""
     return runs.distinct_index_estimate(_ranges(spark, data_dir))
 
 
 DISTINCT_INDEX_ESTIMATE_SQL = f"""
 SELECT run_id, count(*) AS n_requested, count(DISTINCT idx) AS n_distinct,
-       count(DISTINCT idx) FILTER ({sql.IS_INSIDE}) AS n_inside, 4 * n_inside / n_distinct AS estimate
+       count(DISTINCT idx) FILTER ({sql.IS_INSIDE}) AS n_inside,
+       4 * n_inside / n_distinct AS estimate
 FROM {sql.RANGE_POINTS} GROUP BY run_id
 """
 
@@ -123,12 +126,13 @@ def run_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RUN_DISCREPANCY_SQL = f"""
 WITH cells AS (
-    SELECT run_id, floor(16 * x) AS cell_x, floor(16 * y) AS cell_y, count(*) AS n
+    SELECT run_id, count(*) AS n,
+           (16::HUGEINT * {sql.mirrored_digits("idx", 2, 0, 63)} // {2**63})::INT AS cell_x,
+           (16::HUGEINT * {sql.mirrored_digits("idx", 3, 0, 40)} // {3**40})::INT AS cell_y
     FROM {sql.RANGE_POINTS} GROUP BY ALL),
 boxes AS (
     SELECT run_id, sum(n)::BIGINT AS n_points, box // 16 + 1 AS a, box % 16 + 1 AS b,
-           sum(CASE WHEN least(cell_x, 15) <= box // 16 AND least(cell_y, 15) <= box % 16
-                    THEN n ELSE 0 END) AS n_within
+           sum(if(cell_x <= box // 16 AND cell_y <= box % 16, n, 0)) AS n_within
     FROM (SELECT *, unnest(range(256)) AS box FROM cells) GROUP BY run_id, box)
 SELECT run_id, n_points, max(abs(n_within / n_points - a * b / 256)) AS discrepancy
 FROM boxes GROUP BY ALL
@@ -142,7 +146,8 @@ def estimate_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ESTIMATE_UNTIL_STABLE_SQL = f"""
 WITH running AS (
-    SELECT run_id, row_number() OVER so_far AS n_points, count(*) OVER (PARTITION BY run_id) AS total,
+    SELECT run_id, row_number() OVER so_far AS n_points,
+           count(*) OVER (PARTITION BY run_id) AS total,
            4 * sum({sql.IS_INSIDE}::INT) OVER so_far / n_points AS estimate
     FROM {sql.RANGE_POINTS}
     WINDOW so_far AS (PARTITION BY run_id ORDER BY start_offset, range_id, idx)),

@@ -58,7 +58,9 @@ def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return tallies.sum_by_key(unpivot_tally(spark, data_dir), ["is_inside"])
 
 
-SUM_BY_KEY_SQL = f"SELECT is_inside, sum(n)::BIGINT AS n FROM ({UNPIVOT_TALLY_SQL}) GROUP BY is_inside"
+SUM_BY_KEY_SQL = f"""
+SELECT is_inside, sum(n)::BIGINT AS n FROM ({UNPIVOT_TALLY_SQL}) GROUP BY is_inside
+"""
 
 
 def ratio_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def series_uniformity(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_UNIFORMITY_SQL = """
 WITH cells AS (
     SELECT series_id, count(*) AS n,
-           CASE WHEN x >= 0 AND x < 1 AND y >= 0 AND y < 1 THEN 4 * floor(4 * x) + floor(4 * y) END AS cell
+           CASE WHEN x >= 0 AND x < 1 AND y >= 0 AND y < 1
+                THEN 4 * floor(4 * x) + floor(4 * y) END AS cell
     FROM (SELECT DISTINCT * FROM sample_points) GROUP BY ALL),
 expected AS (
     SELECT *, sum(n) FILTER (cell IS NOT NULL) OVER (PARTITION BY series_id) / 16 AS e FROM cells)
@@ -127,7 +130,8 @@ WHERE nearest IS NOT NULL
 
 def recenter_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drawn circle after five steps toward the concentration of points near it."""
-    return circles.recenter_circles(_points(spark, data_dir), read_table(spark, data_dir, "circles"))
+    drawn = read_table(spark, data_dir, "circles")
+    return circles.recenter_circles(_points(spark, data_dir), drawn)
 
 
 RECENTER_STEPS = ",".join(

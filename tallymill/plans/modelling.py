@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from tallymill.models import power_laws, sketches
 from tallymill.models.attribution import CorpusModel
-from tallymill.operators.joins import stack
+from tallymill.models.topics import TopicModel
+from tallymill.operators.joins import union_by_name
 from tallymill.operators.words import tokenize, word_count
 from tallymill.plans import sql
 from tallymill.session import scratch_path
-from tallymill.sources.tables import read_table, read_text_table
+from tallymill.sources.tables import read_spread, read_table
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct words per corpus and overall, from one stored sketch per corpus."""
-    tokens = tokenize(read_text_table(spark, data_dir))
+    tokens = tokenize(read_spread(spark, data_dir, "text_lines"))
     stored = _stored(sketches.vocabulary_sketches(tokens, ["corpus_id"]), "vocabulary-sketches")
-    return stack(
+    return union_by_name(
         sketches.vocabulary_sizes(stored, ["corpus_id"]).withColumn("is_total", F.lit(False)),
         sketches.vocabulary_sizes(stored, []).withColumn("is_total", F.lit(True)),
     ).select("is_total", "corpus_id", "n_words", "distinct_estimate")
@@ -24,19 +25,20 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the text, found without counting every word."""
-    return sketches.frequent_words(tokenize(read_text_table(spark, data_dir).select("line_text")))
+    return sketches.frequent_words(tokenize(read_spread(spark, data_dir, "text_lines")))
 
 
 def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stop word occurs, answered from a stored sketch of fixed size."""
     count_min = sketches.CountMin()
-    stored = _stored(count_min.build(tokenize(read_text_table(spark, data_dir))), "count-min")
+    tokens = tokenize(read_spread(spark, data_dir, "text_lines"))
+    stored = _stored(count_min.build(tokens), "count-min")
     return count_min.look_up(stored, read_table(spark, data_dir, "stop_words"))
 
 
 def zipf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's power law of frequency against rank, which tells how skewed its counts are."""
-    counts = word_count(read_text_table(spark, data_dir), by=["corpus_id"])
+    counts = word_count(read_spread(spark, data_dir, "text_lines"), by=["corpus_id"])
     return power_laws.zipf_fit(counts, ["corpus_id"])
 
 
@@ -64,14 +66,15 @@ WITH errors AS (
     FROM (SELECT range_id, range_size, {sql.TALLY} FROM {sql.RANGE_POINTS} GROUP BY ALL))
 SELECT count(*) AS n_ranges,
        CASE WHEN min(log_size) < max(log_size) THEN regr_slope(log_error, log_size) END AS slope,
-       CASE WHEN min(log_size) < max(log_size) THEN regr_intercept(log_error, log_size) END AS intercept
+       CASE WHEN min(log_size) < max(log_size)
+            THEN regr_intercept(log_error, log_size) END AS intercept
 FROM errors
 """
 
 
 def corpus_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest corpus for each file that came without one, from a stored naive Bayes model."""
-    lines, path = read_text_table(spark, data_dir), scratch_path(spark, "corpus-model")
+    lines, path = read_spread(spark, data_dir, "text_lines"), scratch_path(spark, "corpus-model")
     CorpusModel.train(lines).save(path)
     return CorpusModel.load(spark, path).attribute(lines.where(F.isnull("corpus_id")))
 
@@ -92,13 +95,30 @@ scores AS (
     SELECT file_id, corpus_id,
            ln(prior) + coalesce(fsum(ln((coalesce(own_share, 0) + share) / 2)), 0) AS log_score
     FROM (SELECT *, unnest((SELECT list(corpus_id) FROM priors)) AS corpus_id FROM unlabelled)
-    JOIN priors USING (corpus_id) LEFT JOIN overall USING (word) LEFT JOIN own USING (corpus_id, word)
+    JOIN priors USING (corpus_id)
+    LEFT JOIN overall USING (word)
+    LEFT JOIN own USING (corpus_id, word)
     GROUP BY file_id, corpus_id, prior)
 SELECT * FROM scores
 QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY round(log_score, 6) DESC, corpus_id) = 1
 """
 
 
+def word_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recurring themes, learnt from each file's word counts without stop words.
+
+    Rows of kind ``word`` give each theme's ten leading words, by ``place``, with their probability
+    in it. Rows of kind ``file`` give each file's mix of themes, with weights that sum to 1.
+    """
+    lines = read_spread(spark, data_dir, "text_lines")
+    counts = word_count(lines, by=["file_id"], stop_words=read_table(spark, data_dir, "stop_words"))
+    topics = TopicModel().fit(counts)
+    return union_by_name(
+        topics.leading_words.withColumn("kind", F.lit("word")),
+        topics.file_mixes.withColumn("kind", F.lit("file")),
+    ).select("kind", "topic", "place", "word", "file_id", "weight")
+
+
 def _stored(summary: DataFrame, purpose: str) -> DataFrame:
     """Write a summary as a table and read it back, so that answers depend on nothing else."""
     path = scratch_path(summary.sparkSession, purpose)

@@ -17,13 +17,15 @@ def mirrored_digits(index: str, base: int, start: int, stop: int) -> str:
 def halton_point(index: str) -> str:
     """The columns ``x, y`` for a non-negative index."""
     x = f"{mirrored_digits(index, 2, 0, 63)}::DOUBLE / {2**63}::DOUBLE"
-    y = f"({mirrored_digits(index, 3, 0, 33)} + {mirrored_digits(index, 3, 33, 40)} / {3**7}) / {3**33}"
+    head, tail = mirrored_digits(index, 3, 0, 33), mirrored_digits(index, 3, 33, 40)
+    y = f"({head} + {tail} / {3**7}) / {3**33}"
     return f"{x} AS x, {y} AS y"
 
 
 WORDS = words_of("line_text")
 TOKENS = f"(SELECT *, unnest({WORDS}) AS word FROM text_lines)"
-TOKENS_OF_DISTINCT_LINES = f"(SELECT *, unnest({WORDS}) AS word FROM (SELECT DISTINCT * FROM text_lines))"
+TOKENS_OF_DISTINCT_LINES = f"""(
+    SELECT *, unnest({WORDS}) AS word FROM (SELECT DISTINCT * FROM text_lines))"""
 IS_STOP_WORD = "word IN (SELECT word FROM stop_words WHERE word IS NOT NULL)"
 CONFIGURED_STOP_WORDS = r"""(
     SELECT DISTINCT corpus_id, unnest(regexp_extract_all(stop_config, '[^, \t\n\r\f]+')) AS word

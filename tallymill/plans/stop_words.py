@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import stop_lists, words
 from tallymill.plans import sql
-from tallymill.sources.tables import read_table, read_text_table
+from tallymill.sources.tables import read_spread, read_table
 
 
 def stop_word_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word occurrences of each line that are on no stop list."""
-    tokens = words.tokenize(read_table(spark, data_dir, "text_lines").select("line_id", "line_text"))
+    lines = read_table(spark, data_dir, "text_lines")
+    tokens = words.tokenize(lines.select("line_id", "line_text"))
     return words.stop_word_filter(tokens, read_table(spark, data_dir, "stop_words"))
 
 
@@ -19,9 +20,10 @@ STOP_WORD_FILTER_SQL = f"SELECT line_id, word FROM {sql.TOKENS} WHERE NOT {sql.I
 
 def stop_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each corpus's text that the stop lists remove, by day of shipping."""
-    lines = read_text_table(spark, data_dir).withColumn("shipped_on", F.to_date("shipped_at"))
+    lines = read_spread(spark, data_dir, "text_lines")
+    dated = lines.withColumn("shipped_on", F.to_date("shipped_at"))
     stop_words = read_table(spark, data_dir, "stop_words")
-    return stop_lists.stop_word_share(lines, stop_words, ["corpus_id", "shipped_on"])
+    return stop_lists.stop_word_share(dated, stop_words, ["corpus_id", "shipped_on"])
 
 
 STOP_WORD_SHARE_SQL = f"""
@@ -37,7 +39,7 @@ FROM marks GROUP BY corpus_id, shipped_on
 def stop_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each configured stop word removes from its corpus, which exposes idle entries."""
     corpora = read_table(spark, data_dir, "corpora")
-    return stop_lists.stop_config_audit(read_text_table(spark, data_dir), corpora)
+    return stop_lists.stop_config_audit(read_spread(spark, data_dir, "text_lines"), corpora)
 
 
 STOP_CONFIG_AUDIT_SQL = f"""
@@ -48,7 +50,7 @@ FROM {sql.CONFIGURED_STOP_WORDS} LEFT JOIN {sql.TOKENS} USING (corpus_id, word)
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that are on no stop list although a quarter of the files or more have them."""
-    counts = words.word_count(read_text_table(spark, data_dir), by=["file_id"])
+    counts = words.word_count(read_spread(spark, data_dir, "text_lines"), by=["file_id"])
     return stop_lists.stop_word_candidates(counts, read_table(spark, data_dir, "stop_words"))
 
 
@@ -63,14 +65,15 @@ GROUP BY word HAVING 4 * n_files >= (SELECT count(*) FROM files)
 
 def derive_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stop list for each corpus: its top words, removed until none exceeds 1% of what is left."""
-    counts = words.word_count(read_text_table(spark, data_dir), by=["corpus_id"])
+    counts = words.word_count(read_spread(spark, data_dir, "text_lines"), by=["corpus_id"])
     return stop_lists.derive_stop_words(counts, ["corpus_id"])
 
 
 DERIVE_STOP_WORDS_SQL = f"""
 WITH ranked AS (
     SELECT corpus_id, row_number() OVER ranking::INT AS round_no, word, n,
-           sum(n) OVER (ranking ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)::BIGINT AS n_remaining
+           sum(n) OVER (ranking ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)::BIGINT
+               AS n_remaining
     FROM (SELECT corpus_id, word, count(*) AS n FROM {sql.TOKENS} GROUP BY ALL)
     WINDOW ranking AS (PARTITION BY corpus_id ORDER BY n DESC, word))
 SELECT * FROM ranked

@@ -46,7 +46,8 @@ def stream_hourly_top_word(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_HOURLY_TOP_WORD_SQL = f"""
 SELECT written_on, written_hour, first(word ORDER BY uses DESC, word) AS word, max(uses) AS n,
        sum(uses)::BIGINT AS n_words
-FROM (SELECT written_at::DATE AS written_on, hour(written_at)::INT AS written_hour, word, count(*) AS uses
+FROM (SELECT written_at::DATE AS written_on, hour(written_at)::INT AS written_hour, word,
+             count(*) AS uses
       FROM {sql.TOKENS}
       WHERE written_at >= shipped_at - INTERVAL 24 HOUR AND NOT {sql.IS_STOP_WORD} GROUP BY ALL)
 GROUP BY written_on, written_hour
@@ -57,7 +58,8 @@ def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line, file and day in which each word was first seen."""
     job = FirstSightings(spark, *_folders(spark))
     sightings = replay(job, read_table(spark, data_dir, "text_lines"), "shipped_at")
-    return sightings.select("word", "line_id", "file_id", F.to_date("shipped_at").alias("shipped_on"))
+    shipped_on = F.to_date("shipped_at").alias("shipped_on")
+    return sightings.select("word", "line_id", "file_id", shipped_on)
 
 
 STREAM_NEW_WORDS_SQL = f"""
@@ -84,7 +86,8 @@ FROM {sql.points_of(DISTINCT_RANGES)} GROUP BY run_id
 def stream_tally_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's estimate, kept current from the attempts whose two sides have both arrived."""
     job = JobEstimates(spark, *_folders(spark))
-    return replay(job, read_table(spark, data_dir, "task_tallies"), "reported_at").drop("as_of_batch")
+    estimates = replay(job, read_table(spark, data_dir, "task_tallies"), "reported_at")
+    return estimates.drop("as_of_batch")
 
 
 STREAM_TALLY_ESTIMATE_SQL = f"""

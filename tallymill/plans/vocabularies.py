@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallymill.operators import files, vocabulary
 from tallymill.operators.words import word_count
 from tallymill.plans import sql
-from tallymill.sources.tables import read_table, read_text_table
+from tallymill.sources.tables import read_spread, read_table
 
 
 def word_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's rank by frequency, and how much of the text the words up to it cover."""
-    return vocabulary.rank_coverage(word_count(read_text_table(spark, data_dir)))
+    return vocabulary.rank_coverage(word_count(read_spread(spark, data_dir, "text_lines")))
 
 
 WORD_RANK_COVERAGE_SQL = f"""
@@ -23,7 +23,7 @@ WINDOW ranking AS (ORDER BY n DESC, word)
 
 def frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words occur once, twice and so on: the shape of the vocabulary's long tail."""
-    return vocabulary.frequency_spectrum(word_count(read_text_table(spark, data_dir)))
+    return vocabulary.frequency_spectrum(word_count(read_spread(spark, data_dir, "text_lines")))
 
 
 FREQUENCY_SPECTRUM_SQL = f"""
@@ -35,7 +35,7 @@ FROM (SELECT count(*) AS n FROM {sql.TOKENS} GROUP BY word) GROUP BY n
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, lines, words and vocabulary of each corpus, empty ones included."""
     corpora = read_table(spark, data_dir, "corpora")
-    return vocabulary.corpus_profile(read_text_table(spark, data_dir), corpora)
+    return vocabulary.corpus_profile(read_spread(spark, data_dir, "text_lines"), corpora)
 
 
 CORPUS_PROFILE_SQL = f"""
@@ -44,8 +44,8 @@ WITH sizes AS (
            count(*) FILTER (coalesce(len({sql.WORDS}), 0) = 0) AS blanks
     FROM text_lines GROUP BY corpus_id),
 vocabularies AS (
-    SELECT corpus_id, sum(n)::BIGINT AS words, count(*) AS types, count(*) FILTER (n = 1) AS singles,
-           max(length(word))::INT AS longest
+    SELECT corpus_id, sum(n)::BIGINT AS words, count(*) AS types,
+           count(*) FILTER (n = 1) AS singles, max(length(word))::INT AS longest
     FROM (SELECT corpus_id, word, count(*) AS n FROM {sql.TOKENS} GROUP BY ALL) GROUP BY corpus_id)
 SELECT ids.corpus_id, corpus_name, coalesce(files, 0) AS n_files, coalesce(lines, 0) AS n_lines,
        coalesce(blanks, 0) AS n_blank, coalesce(words, 0) AS n_words,
@@ -59,7 +59,8 @@ LEFT JOIN vocabularies ON ids.corpus_id IS NOT DISTINCT FROM vocabularies.corpus
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that best set each file apart: frequent in it and rare in other files."""
-    return files.file_keywords(word_count(read_text_table(spark, data_dir), by=["file_id"]), 5)
+    counts = word_count(read_spread(spark, data_dir, "text_lines"), by=["file_id"])
+    return files.file_keywords(counts, 5)
 
 
 FILE_KEYWORDS_SQL = f"""
@@ -89,9 +90,11 @@ WITH counts AS {DAILY_COUNTS},
 rises AS (
     SELECT today.*, coalesce(earlier.n, 0) AS n_before, today.n / (n_before + 1) AS rise
     FROM counts today
-    LEFT JOIN counts earlier ON earlier.word = today.word AND earlier.written_on = today.written_on - 1
+    LEFT JOIN counts earlier
+        ON earlier.word = today.word AND earlier.written_on = today.written_on - 1
     WHERE today.written_on - 1 IN (SELECT written_on FROM counts))
-SELECT written_on, row_number() OVER (PARTITION BY written_on ORDER BY rise DESC, word)::INT AS place,
+SELECT written_on,
+       row_number() OVER (PARTITION BY written_on ORDER BY rise DESC, word)::INT AS place,
        word, n, n_before, rise
 FROM rises WHERE rise > 1 QUALIFY place <= 10
 """
@@ -115,5 +118,5 @@ FROM days WINDOW so_far AS (ORDER BY written_on)
 
 
 def _daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = read_text_table(spark, data_dir).where(F.isnotnull("written_at"))
+    dated = read_spread(spark, data_dir, "text_lines").where(F.isnotnull("written_at"))
     return word_count(dated.withColumn("written_on", F.to_date("written_at")), by=["written_on"])

@@ -1,22 +1,33 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""What jobs take from the session: settings, parallelism and the shared folder."""
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def get_session(app_name: str = "tallymill") -> SparkSession:
-    """A session for the command line. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, object]) -> Iterator[None]:
+    """Within a block, use these values for the settings that the user has not chosen."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost does not show in its size in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle_partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 VERSION_PREFIX = "version-"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = _locate(spark, path)
-    return filesystem.exists(location)
+    if not filesystem.mkdirs(location):
+        raise OSError(f"could not create {path}")
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
@@ -98,6 +99,6 @@ def _version_path(folder: str, number: int) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its absolute form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(location)

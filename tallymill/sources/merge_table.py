@@ -78,7 +78,8 @@ class MergeTable:
 
         with folders.new_version(self.spark, self.path) as draft:
             self._write(changes, f"{draft}/base")
-            folders.write_note(self.spark, f"{draft}/_batches", "\n".join(sorted({*applied, batch})))
+            in_base = "\n".join(sorted({*applied, batch}))
+            folders.write_note(self.spark, f"{draft}/_batches", in_base)
         return True
 
     def _pending(self, version: str) -> list[str]:

@@ -2,22 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.ordering import sort_by_key
-from tallymill.session import materialize
+from tallymill.session import materialize, task_count
 from tallymill.sources.folders import publishing
+from tallymill.sources.text import BYTE_ORDER_MARK
 
-BYTE_ORDER_MARK = "\ufeff"
 SPLIT = ["_file", "_split_start"]
 
+# Spark numbers its files with five digits, so more than this many would not sort by name.
+MAX_FILES = 100_000
+
 
 def write_ordered(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write Parquet files in total key order. Fails if the path exists."""
     with publishing(df.sparkSession, path) as draft:
-        sort_by_key(df, keys).write.parquet(draft)
+        sort_by_key(df, keys, _file_limit(df)).write.parquet(draft)
 
 
 def number_rows(scan: DataFrame, place: str = "place") -> DataFrame:
@@ -50,15 +53,14 @@ def kv_text_sink(
         F.raise_error("keys and values must not be null or hold a tab or line end")
     )
     with publishing(df.sparkSession, path) as draft:
-        ordered = sort_by_key(df, [*folder_by, key], single_partition=single_file)
+        ordered = sort_by_key(df, [*folder_by, key], 1 if single_file else _file_limit(df))
         lines = ordered.select(*folder_by, checked_line.alias("value"))
         lines.write.partitionBy(*folder_by).text(draft, compression="none")
 
 
-def kv_text_scan(spark: SparkSession, path: str, folder_schema: str | None = None) -> DataFrame:
+def kv_text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``kv_text_sink`` wrote as ``key, value, line_no`` and any folder columns."""
-    schema = "value string" + (f", {folder_schema}" if folder_schema else "")
-    scan = spark.read.schema(schema).text(path, lineSep="\n")
+    scan = spark.read.text(path, lineSep="\n")
     rows = _with_splits(scan)
 
     # Spark drops U+FEFF at the start of a file, but here it would be part of the first key. It
@@ -79,13 +81,16 @@ def kv_text_scan(spark: SparkSession, path: str, folder_schema: str | None = Non
     )
 
 
-def read_counts(spark: SparkSession, path: str, folder_schema: str | None = None) -> DataFrame:
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read written word counts as ``word, n, line_no`` and any folder columns."""
-    pairs = kv_text_scan(spark, path, folder_schema)
-    typed = pairs.withColumn("value", F.col("value").cast("bigint"))
+    typed = kv_text_scan(spark, path).withColumn("value", F.col("value").cast("bigint"))
     return typed.withColumnsRenamed({"key": "word", "value": "n"})
 
 
+def _file_limit(df: DataFrame) -> int | None:
+    return MAX_FILES if task_count(df.sparkSession) > MAX_FILES else None
+
+
 def _with_splits(scan: DataFrame) -> DataFrame:
     """Tag rows with their file split and with ids that are consecutive within it.
 
@@ -100,7 +105,7 @@ def _with_splits(scan: DataFrame) -> DataFrame:
     )
 
 
-def _split_extent():
+def _split_extent() -> tuple[Column, Column]:
     return F.min("_row").alias("_first_row"), F.count("*").alias("_rows")
 
 

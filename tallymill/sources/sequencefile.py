@@ -3,6 +3,10 @@
 Spark reads and writes this format only through RDDs, so these functions need a classic session.
 """
 
+import struct
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -16,6 +20,8 @@ WRITABLES = {
     "bigint": "org.apache.hadoop.io.LongWritable",
     "string": "org.apache.hadoop.io.Text",
 }
+FIXED_LAYOUTS = {"boolean": ">?", "int": ">i", "bigint": ">q"}
+
 RAW_BYTES = "org.apache.hadoop.io.BytesWritable"
 RAW_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat"
 
@@ -42,16 +48,16 @@ def sequencefile_sink(df: DataFrame, path: str, key: str, value: str) -> None:
     for name in (key, value):
         if types[name] not in WRITABLES:
             raise TypeError(f"{name} is {types[name]}; it must be one of {', '.join(WRITABLES)}")
-    records = df.select(
-        _serialized(key, types[key]).alias("key"), _serialized(value, types[value]).alias("value")
-    )
+    key_bytes, value_bytes = _encoder(types[key]), _encoder(types[value])
+    pairs = df.select(_not_null(key).alias("key"), _not_null(value).alias("value"))
     settings = {
         "mapreduce.output.seqbinaryoutputformat.key.class": WRITABLES[types[key]],
         "mapreduce.output.seqbinaryoutputformat.value.class": WRITABLES[types[value]],
         "mapreduce.output.fileoutputformat.compress": "false",
     }
     with publishing(df.sparkSession, path) as draft:
-        records.rdd.map(tuple).saveAsNewAPIHadoopFile(
+        records = pairs.rdd.map(lambda pair: (key_bytes(pair[0]), value_bytes(pair[1])))
+        records.saveAsNewAPIHadoopFile(
             draft, RAW_OUTPUT_FORMAT, RAW_BYTES, RAW_BYTES, conf=settings
         )
 
@@ -62,18 +68,19 @@ def _converted(name: str, field: StructField) -> Column:
     return F.coalesce(converted, F.raise_error(complaint)).alias(field.name)
 
 
-def _serialized(name: str, type_name: str) -> Column:
-    value = F.col(name)
-    if type_name == "string":
-        encoded = F.concat(_length_prefix(F.octet_length(value)), value.cast("binary"))
-    else:
-        width = {"boolean": 1, "int": 4, "bigint": 8}[type_name]
-        encoded = F.substring(F.unhex(F.lpad(F.hex(value.cast("bigint")), 16, "0")), -width, width)
-    return F.coalesce(encoded, F.raise_error(f"a SequenceFile cannot hold a null {name}"))
+def _not_null(name: str) -> Column:
+    return F.coalesce(name, F.raise_error(f"a SequenceFile cannot hold a null {name}"))
+
+
+def _encoder(type_name: str) -> Callable[..., bytes]:
+    """A function from a value to its Writable's bytes, which needs nothing from this package."""
 
+    def text_bytes(text: str) -> bytes:
+        data = text.encode()
+        if len(data) <= 127:
+            return bytes([len(data)]) + data
+        # A greater length is written big-endian, after a byte that tells how wide it is.
+        width = (len(data).bit_length() + 7) // 8
+        return bytes([0x90 - width]) + len(data).to_bytes(width, "big") + data
 
-def _length_prefix(length: Column) -> Column:
-    """One byte up to 127. Above that, 0x90 less the number of bytes, and then those bytes."""
-    big_endian = F.unhex(F.hex(length))
-    marker = F.unhex(F.hex(0x90 - F.length(big_endian)))
-    return F.when(length <= 127, big_endian).otherwise(F.concat(marker, big_endian))
+    return text_bytes if type_name == "string" else partial(struct.pack, FIXED_LAYOUTS[type_name])

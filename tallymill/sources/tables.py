@@ -1,6 +1,7 @@
 """The Parquet tables that the jobs read, and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -33,9 +34,9 @@ SCHEMAS = {
     ),
 }
 
-# Text is worth spreading when a core's share of it lies between these sizes on disk.
+# A table is worth spreading when a core's share of it lies between these sizes on disk.
 MIN_SPREAD_BYTES = 2**18
-MAX_SPREAD_BYTES = 2**25
+MAX_SPREAD_BYTES = 2**27
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,16 +48,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str = "text_lines") -> DataFrame:
-    """Read a table that is about to be tokenized.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process, such as text that is about to be tokenized.
 
-    A Parquet row group is read by one task, so a modest table would leave most cores idle. Such
-    a table is dealt out to all of them. A large one has row groups enough and is not shuffled.
+    A Parquet row group is read by one task, so a modest table may leave most cores idle. Such a
+    table is dealt out to all of them. One that has row groups enough is not shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return table.repartition(cores) if MIN_SPREAD_BYTES < size / cores < MAX_SPREAD_BYTES else table
+    share = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) / cores
+    if not MIN_SPREAD_BYTES < share < MAX_SPREAD_BYTES:
+        return table
+    # Spark makes no split below 4 MB. Above that, ask how many splits get rows; no column is read.
+    busy = 0 if share < 2**21 else table.select(F.spark_partition_id()).distinct().count()
+    return table if busy > cores / 2 else table.repartition(cores)
 
 
 def require_columns(df: DataFrame, schema: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.sources import folders
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # Spark alone would read a hidden file whose name holds "=", and would skip damaged or vanished
 # files in a session that is configured to.
 TEXT_OPTIONS = {
@@ -18,7 +20,7 @@ TEXT_OPTIONS = {
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder as ``file_name, line_text``, one row per line.
+    """Read a file, or a folder and its subfolders, as one ``file_name, line_text`` per line.
 
     Names that start with ``_`` or ``.`` are skipped, and compressed files are recognized by their
     extension. Lines end at LF, CR or CRLF. A leading byte order mark is dropped, and malformed
@@ -36,6 +38,17 @@ def decoded_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def write_text(df: DataFrame, path: str, text: str = "line_text") -> None:
+    """Write a column's non-null texts as plain files in which ``text_scan`` finds the same words.
+
+    A text that starts with U+FEFF is indented, or it would lose that character at a file's start.
+    """
+    value = F.col(text)
+    guarded = F.concat(F.when(value.startswith(BYTE_ORDER_MARK), " ").otherwise(""), value)
+    with folders.publishing(df.sparkSession, path) as draft:
+        df.where(value.isNotNull()).select(guarded.alias("value")).write.text(draft)
+
+
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each ``file_name, content`` row as a file in a shared folder, from the executors.
 
@@ -43,7 +56,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     retried task just writes the same bytes again.
     """
     spark = files.sparkSession
-    folders.write_note(spark, f"{folder}/_unpacking-{uuid.uuid4().hex}", "")
+    folders.make_folder(spark, folder)
     uri = folders.to_uri(spark, folder).replace("s3a://", "s3://", 1)
 
     def write_files(rows):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.arithmetic import PI_SCALE, ratio
 from tallymill.functions.geometry import in_circle
 from tallymill.functions.validity import range_fault
-from tallymill.operators.joins import broadcast_if_small, stack
+from tallymill.operators.joins import broadcast_if_small, union_by_name
 from tallymill.operators.ranges import tally_ranges, valid_ranges
 from tallymill.operators.reports import TASK, latest_attempts, pair_sides
 from tallymill.operators.screening import rejected
@@ -32,7 +32,8 @@ class RunEstimates(StreamJob):
     @property
     def result(self) -> MergeTable:
         merge = partial(_pool, key="run_id", counter="n_ranges")
-        return self.table("estimates", f"run_id bigint, n_ranges bigint, {TALLY}, estimate double", merge)
+        schema = f"run_id bigint, n_ranges bigint, {TALLY}, estimate double"
+        return self.table("estimates", schema, merge)
 
     @property
     def quarantine(self) -> MergeTable:
@@ -40,7 +41,8 @@ class RunEstimates(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Invalid ranges are told apart by their id, so that each of them reaches the quarantine.
-        keyed = stream.withColumn("invalid_id", F.when(range_fault().isNotNull(), F.col("range_id")))
+        invalid_id = F.when(range_fault().isNotNull(), F.col("range_id"))
+        keyed = stream.withColumn("invalid_id", invalid_id)
         fresh = keyed.dropDuplicates(["run_id", "start_offset", "range_size", "invalid_id"])
         return fresh.drop("invalid_id")
 
@@ -50,7 +52,7 @@ class RunEstimates(StreamJob):
             self.quarantine.apply(batch_id, rejected(batch, range_fault()))
             ranges = valid_ranges(batch)
             counted = ranges.select("run_id", F.lit(1).alias("n_ranges"))
-            self.result.apply(batch_id, stack(counted, tally_ranges(ranges, ["run_id"])))
+            self.result.apply(batch_id, union_by_name(counted, tally_ranges(ranges, ["run_id"])))
         finally:
             batch.unpersist()
 

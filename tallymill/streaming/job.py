@@ -6,12 +6,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tallymill.session import default_settings, task_count
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 
 # By default Spark ignores a file that is a week older than the newest one that it has seen.
 MAX_FILE_AGE = "36500d"
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
+# Left alone, Spark starts one task for every new file just to look up its size.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamJob(ABC):
     """Watches ``input_path``, and keeps its checkpoint and its tables under ``output_path``.
@@ -20,7 +31,7 @@ class StreamJob(ABC):
     skips the batches that it already has. So nothing is lost or doubled wherever the stop came.
 
     No job sets a watermark, because rows count however late they are. Their state therefore grows
-    with the number of distinct keys, and on a cluster belongs in the RocksDB state store.
+    with the number of distinct keys, and is kept in RocksDB unless the session names a store.
     """
 
     input_table: str
@@ -40,19 +51,20 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or else just once."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(self.read_input())
             .writeStream.outputMode("update")
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.output_path}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(self.spark, STATE_ON_DISK):
+            return writer.start()
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result so far."""
-        self.start().awaitTermination()
-        return self.result.read()
+    def catch_up(self) -> None:
+        """Process everything that has arrived, and stop."""
+        with default_settings(self.spark, {LISTING_TASKS: task_count(self.spark)}):
+            self.start().awaitTermination()
 
     def read_input(self) -> DataFrame:
         return self.reader().schema(SCHEMAS[self.input_table]).parquet(self.input_path)

@@ -18,8 +18,8 @@ def split_in_waves(rows: DataFrame, time: str, waves: int) -> list[DataFrame]:
 
 
 def replay(job: StreamJob, rows: DataFrame, time: str, waves: int = 3) -> DataFrame:
-    """Land the rows wave by wave, restart the job from its checkpoint for each, and return its result."""
+    """Land the rows wave by wave, restarting the job for each, and return its result."""
     for wave in split_in_waves(rows, time, waves):
         job.land(wave)
-        job.start().awaitTermination()
+        job.catch_up()
     return job.result.read()

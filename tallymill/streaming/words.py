@@ -99,7 +99,8 @@ class HourlyTopWords(WordStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         deadline = F.col("written_at") + F.expr(f"INTERVAL {self.max_delay}")
-        fault = F.when(deadline.isNull(), "undated").when(F.col("shipped_at") > deadline, "too late")
+        is_late = F.col("shipped_at") > deadline
+        fault = F.when(deadline.isNull(), "undated").when(is_late, "too late")
         self.set_aside.apply(batch_id, rejected(batch, fault))
 
         timely = accepted(batch, fault).withColumns(
