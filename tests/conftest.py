@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward
 from tests.support import settings
 
 
@@ -13,6 +14,7 @@ def spark():
         .appName("tallymill-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -28,6 +30,29 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["generated", "awkward", "empty"])
+def data_dir(request, data_root, awkward_dir, empty_dir):
+    """Each kind of input in turn."""
+    folders = {"generated": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Makes a DataFrame from tuples and a schema."""
+    return lambda rows, schema: spark.createDataFrame(awkward.arrow_table(rows, schema), schema)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep even tiny shuffles in several partitions, so that groups straddle their boundaries."""

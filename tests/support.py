@@ -1,6 +1,7 @@
 """Helpers that compare Spark results with expected rows and with DuckDB."""
 
 import math
+import re
 import sys
 from contextlib import contextmanager
 
@@ -36,7 +37,8 @@ def run_sql(statement, data_dir):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.execute(statement)
         types = [(name, str(kind)) for name, kind, *_ in result.description]
-        return [(name, DUCKDB_TYPES.get(kind, kind.lower())) for name, kind in types], result.fetchall()
+        spark_types = [(name, DUCKDB_TYPES.get(kind, kind.lower())) for name, kind in types]
+        return spark_types, result.fetchall()
 
 
 def assert_matches_sql(df, statement, data_dir):
@@ -48,7 +50,9 @@ def assert_matches_sql(df, statement, data_dir):
 def final_plan(df):
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The query and each subquery also show the plan that they started with, as an indented block.
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
 
 @contextmanager

@@ -3,12 +3,22 @@
 import pytest
 
 from tallymill.plans import catalog
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, settings, sql_of
 
-WITH_SQL = [pytest.param(query, id=name) for name, query in catalog().items() if sql_of(query)]
+pytestmark = pytest.mark.parametrize(
+    "query", [pytest.param(query, id=name) for name, query in catalog().items() if sql_of(query)]
+)
 
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_matches_sql_on_generated_tables(spark, data_root, query):
+def test_generated_tables(spark, data_root, query):
     data_dir = f"{data_root}/sf0.001"
     assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
+def test_awkward_tables_in_another_time_zone(spark, awkward_dir, many_partitions, query):
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+
+
+def test_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), sql_of(query), empty_dir)
