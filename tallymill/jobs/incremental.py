@@ -1,8 +1,7 @@
 """Jobs that bring a stored table up to date batch by batch, and can be stopped at any moment."""
 
-from collections.abc import Iterator
+from collections.abc import Container
 from datetime import date, timedelta
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +13,33 @@ from tallymill.operators.ranges import tally_ranges, valid_ranges
 from tallymill.operators.reports import current_reports
 from tallymill.operators.screening import rejected
 from tallymill.operators.words import distinct_lines, tokenize
-from tallymill.session import materialize
+from tallymill.session import materialize, scratch_path
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 
+# Copying a table into weekly folders costs about as much as scanning it this many times.
+MAX_SCANS = 4
+
 
 def weekly_batches(
-    df: DataFrame, time: str, until: date = date.max
-) -> Iterator[tuple[date, DataFrame]]:
+    df: DataFrame, time: str, until: date = date.max, done: Container[str] = ()
+) -> list[tuple[date, DataFrame]]:
     """The Monday and the rows of each calendar week of a non-null timestamp, oldest first.
 
-    A week that is not over when the day ``until`` begins is left out.
+    A week is left out if its Monday is in ``done``, or if it is not over when the day ``until``
+    begins. A long backlog is first copied into weekly folders, so that each batch reads only one.
     """
-    day = F.to_date(time)
-    for (monday,) in sorted(df.select(F.trunc(day, "week")).distinct().collect()):
-        next_monday = monday + timedelta(weeks=1)
-        if next_monday <= until:
-            yield monday, df.where((day >= monday) & (day < next_monday))
+    weekly = df.withColumn("_week", F.trunc(F.to_date(time), "week"))
+    mondays = [
+        monday
+        for (monday,) in sorted(weekly.select("_week").distinct().collect())
+        if str(monday) not in done and until - monday >= timedelta(weeks=1)
+    ]
+    if len(mondays) > MAX_SCANS:
+        path = scratch_path(df.sparkSession, "weeks")
+        weekly.where(F.col("_week").isin(mondays)).write.partitionBy("_week").parquet(path)
+        weekly = df.sparkSession.read.schema(weekly.schema).parquet(path)
+    return [(monday, weekly.where(F.col("_week") == monday).drop("_week")) for monday in mondays]
 
 
 class WordTotals:
@@ -56,7 +65,8 @@ class WordTotals:
 
         A week is added only once, so pass today as ``until`` if lines are still arriving.
         """
-        for monday, batch in weekly_batches(lines, "shipped_at", until):
+        done = self.table.applied_batches()
+        for monday, batch in weekly_batches(lines, "shipped_at", until, done):
             self.add_week(monday, batch)
         return self.table.read()
 
@@ -88,7 +98,8 @@ class TaskTallies:
 
         A week is added only once, so pass today as ``until`` if reports are still arriving.
         """
-        for monday, batch in weekly_batches(reports, "reported_at", until):
+        done = self.table.applied_batches()
+        for monday, batch in weekly_batches(reports, "reported_at", until, done):
             self.add_batch(monday, batch)
         return self.table.read()
 
@@ -106,7 +117,7 @@ class RangeTallies:
         ``max_batches`` ends the run early, to fit a maintenance window, say.
         """
         missing = materialize(valid_ranges(ranges).join(self.table.read(), "range_id", "left_anti"))
-        batches = list(islice(weekly_batches(missing, "submitted_at"), max_batches))
+        batches = weekly_batches(missing, "submitted_at")[:max_batches]
         for batch_id, (_, batch) in enumerate(batches, start=len(self.table.applied_batches())):
             self.table.apply(batch_id, tally_ranges(batch, ["range_id"]))
         return len(batches)

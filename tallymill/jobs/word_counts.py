@@ -65,8 +65,10 @@ def count_corpora(lines: DataFrame, corpora: DataFrame, output_path: str) -> Dat
         counts = word_count(lines.join(known, "corpus_id", "left_semi"), by=["corpus_id"])
         kept = corpus_stop_word_filter(counts, corpora)
         kv_text_sink(kept, f"{draft}/counts", folder_by=["corpus_id"])
-    schema = StructType.fromDDL("corpus_id bigint, word string, n bigint")
-    return read_counts(spark, f"{output_path}/counts").to(schema)
+    # Spark guesses the type of a folder column, and finds no such column in an empty output.
+    as_text = StructType.fromDDL("corpus_id string, word string, n bigint")
+    written = read_counts(spark, f"{output_path}/counts").to(as_text)
+    return written.withColumn("corpus_id", F.col("corpus_id").cast("bigint"))
 
 
 def merge_partial_counts(partials: DataFrame, output_path: str) -> DataFrame:

@@ -67,7 +67,8 @@ def recenter_circles(points: DataFrame, circles: DataFrame, steps: int = 5) -> D
     current = usable_circles(circles).withColumn("n_before", F.lit(None).cast("bigint"))
     columns = current.columns
     grid = Grid.fit(current)
-    points = _finite(points, "point_id").distinct().drop("point_id").persist()
+    distinct = _finite(points, "point_id").distinct().drop("point_id")
+    points = distinct.coalesce(task_count(points.sparkSession)).persist()
     try:
         for _ in range(steps + 1):
             measured = materialize(

@@ -11,7 +11,7 @@ from tallymill.functions.validity import report_fault
 from tallymill.operators.joins import join_on, union_by_name
 from tallymill.operators.scans import median
 from tallymill.operators.screening import accepted, rejected
-from tallymill.operators.tallies import SIDES, count_on_side
+from tallymill.operators.tallies import SIDES, count_on_side, ratio_estimate
 from tallymill.session import materialize
 
 TASK = ["job_id", "task_id"]
@@ -88,17 +88,38 @@ def outlier_tasks(reports: DataFrame, max_z: float = 4.0) -> DataFrame:
     A task's inside count is compared with a binomial at its job's median share, which a few bad
     tasks cannot move. A job whose median is 0 or 1 has no spread to compare with.
     """
-    points = F.col("n_inside").cast("double") + F.col("n_outside")
-    tasks = pair_sides(current_reports(reports), TASK).where(points > 0)
-    tasks = materialize(tasks.withColumn("share", ratio()))
-
-    p = F.col("median")
+    tasks = materialize(_tasks_with_points(reports).withColumn("share", ratio()))
+    points, p = F.col("points"), F.col("median")
     medians = median(tasks, ["job_id"], "share").where((p > 0) & (p < 1))
     z_score = F.try_divide(F.col("n_inside") - points * p, F.sqrt(points * p * (1 - p)))
     scored = join_on(tasks, medians, ["job_id"]).select(*TASK, *SIDES, z_score.alias("z_score"))
     return scored.where(F.round(F.abs("z_score"), Z_DECIMALS) > max_z)
 
 
+def estimate_errors(reports: DataFrame) -> DataFrame:
+    """``job_id, n_tasks, estimate, standard_error`` from the tasks that have both sides and points.
+
+    The binomial formula would overstate the error of evenly spread points. This is the error of a
+    ratio estimator instead, taken from how much the job's tasks differ; null for a single task.
+    """
+    tasks = materialize(_tasks_with_points(reports))
+    pooled = ratio_estimate(tasks, PI_SCALE, ["job_id"]).select("job_id", "estimate")
+    residual = PI_SCALE * F.col("n_inside") - F.col("estimate") * F.col("points")
+    error = F.stddev_samp(residual) / F.sqrt(F.count("*")) / F.avg("points")
+    return (
+        join_on(tasks, pooled, ["job_id"])
+        .groupBy("job_id", "estimate")
+        .agg(F.count("*").alias("n_tasks"), error.alias("standard_error"))
+        .select("job_id", "n_tasks", "estimate", "standard_error")
+    )
+
+
+def _tasks_with_points(reports: DataFrame) -> DataFrame:
+    """``job_id, task_id, n_inside, n_outside, points`` where both sides are current."""
+    points = F.col("n_inside").cast("double") + F.col("n_outside")
+    return pair_sides(current_reports(reports), TASK).where(points > 0).withColumn("points", points)
+
+
 def _latest(df: DataFrame, keys: list[str], precedence: list[str]) -> DataFrame:
     greatest = df.groupBy(keys).agg(F.max(F.struct(*precedence)).alias("latest"))
     return greatest.select(*keys, "latest.*")

@@ -62,16 +62,26 @@ def coverage_audit(ranges: DataFrame) -> DataFrame:
     )
 
 
+def repair_plan(ranges: DataFrame) -> DataFrame:
+    """``run_id, start_offset, range_size``: the fewest new ranges that close every run's gaps."""
+    reached = _with_reach(_run_ranges(ranges))
+    return reached.where(F.col("reach") < F.col("start_offset")).select(
+        *RUN,
+        F.col("reach").alias("start_offset"),
+        (F.col("start_offset") - F.col("reach")).alias("range_size"),
+    )
+
+
 def distinct_index_estimate(ranges: DataFrame) -> DataFrame:
     """``run_id, n_requested, n_distinct, n_inside, estimate``, with every index counted once.
 
     Each range is trimmed to what lies beyond all earlier ones, so indices need no deduplication.
     """
-    end = F.col("start_offset") + F.col("range_size")
     requested = _run_ranges(ranges)
-    reached = scan(requested, RUN, RANGE_ORDER, reach=max_before(end))
-    start = F.greatest("start_offset", "reach")
-    trimmed = reached.select(*RUN, start.alias("start_offset"), (end - start).alias("range_size"))
+    start, end = F.greatest("start_offset", "reach"), F.col("start_offset") + F.col("range_size")
+    trimmed = _with_reach(requested).select(
+        *RUN, start.alias("start_offset"), (end - start).alias("range_size")
+    )
 
     sizes = requested.select(*RUN, F.col("range_size").alias("n_requested"))
     parts = union_by_name(tally_ranges(trimmed, RUN), sizes)
@@ -148,8 +158,14 @@ def _run_ranges(ranges: DataFrame) -> DataFrame:
     return valid_ranges(ranges).select("range_id", *RUN, "start_offset", "range_size")
 
 
+def _with_reach(ranges: DataFrame) -> DataFrame:
+    """Add ``reach``: the greatest index in the run's earlier ranges; null for its first range."""
+    last_index = F.col("start_offset") + F.col("range_size")
+    return scan(ranges, RUN, RANGE_ORDER, reach=max_before(last_index))
+
+
 def _shares(ranges: DataFrame, doublings: range, first_size: int) -> DataFrame:
-    """The part of each range that each doubling adds; its size is 0 or less if there is none."""
+    """Cut the ranges into the parts that each of these doublings adds, labelled ``n_rounds``."""
 
     def points_after(doubling: int) -> Column:
         points = first_size * 2 ** (doubling - 1) if doubling else 0

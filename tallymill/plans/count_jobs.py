@@ -1,10 +1,11 @@
-"""Queries that run a word-counting job into a fresh shared folder and return its stored output."""
+"""Queries on stored word counts. Each job among them runs into a fresh shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import word_counts
 from tallymill.jobs.incremental import WordTotals
+from tallymill.operators.exports import audit_exports
 from tallymill.plans import sql
 from tallymill.session import scratch_path
 from tallymill.sources.tables import read_spread, read_table, table_path
@@ -76,6 +77,23 @@ FROM {sql.VALID_EXPORT_LINES} GROUP BY word
 """
 
 
+def count_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each earlier output is well formed, sorted and free of repeated words."""
+    return audit_exports(read_table(spark, data_dir, "count_exports"))
+
+
+COUNT_EXPORT_AUDIT_SQL = f"""
+WITH valid AS (
+    SELECT *, lag(word) OVER (PARTITION BY export_id ORDER BY line_no) AS word_before
+    FROM {sql.VALID_EXPORT_LINES})
+SELECT export_id, count(*) AS n_lines, count(*) - count(word) AS n_invalid,
+       count(*) FILTER (word < word_before) AS n_out_of_order,
+       count(word) - count(DISTINCT word) AS n_repeated,
+       n_invalid + n_out_of_order + n_repeated = 0 AS is_clean
+FROM count_exports LEFT JOIN valid USING (export_id, line_no) GROUP BY export_id
+"""
+
+
 def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of word totals week by week, never counting an earlier week's text again."""
     totals = WordTotals(spark, scratch_path(spark, "word-totals"))

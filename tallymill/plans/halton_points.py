@@ -106,6 +106,17 @@ GROUP BY run_id, island
 """
 
 
+def range_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges to submit so that no run has a gap, as offsets and sizes."""
+    return runs.repair_plan(_ranges(spark, data_dir))
+
+
+RANGE_REPAIR_PLAN_SQL = f"""
+SELECT run_id, first_idx - 1 AS start_offset, last_idx - first_idx + 1 AS range_size
+FROM ({RANGE_COVERAGE_AUDIT_SQL}) WHERE kind = 'gap'
+"""
+
+
 def distinct_index_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's estimate with every index counted once, undoing resubmissions and overlaps."""
     return runs.distinct_index_estimate(_ranges(spark, data_dir))

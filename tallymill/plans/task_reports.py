@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.estimates import estimate_from_reports
 from tallymill.jobs.incremental import TaskTallies
-from tallymill.operators.reports import audit_reports, outlier_tasks
+from tallymill.operators.reports import audit_reports, estimate_errors, outlier_tasks
 from tallymill.plans import sql
 from tallymill.session import scratch_path
 from tallymill.sources.tables import read_table, table_path
@@ -60,12 +60,28 @@ def tally_outlier_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlier_tasks(read_table(spark, data_dir, "task_tallies"))
 
 
-TALLY_OUTLIER_TASKS_SQL = f"""
-WITH tasks AS (
+TASKS_WITH_POINTS = f"""(
     SELECT job_id, task_id, max(n) FILTER (is_inside) AS n_inside,
            max(n) FILTER (NOT is_inside) AS n_outside, n_inside::DOUBLE + n_outside AS t
-    FROM {sql.CURRENT_REPORTS} GROUP BY job_id, task_id HAVING t > 0)
+    FROM {sql.CURRENT_REPORTS} GROUP BY job_id, task_id HAVING t > 0)"""
+
+TALLY_OUTLIER_TASKS_SQL = f"""
 SELECT job_id, task_id, n_inside, n_outside, (n_inside - t * p) / sqrt(t * p * (1 - p)) AS z_score
-FROM (SELECT *, median(n_inside / t) OVER (PARTITION BY job_id) AS p FROM tasks)
+FROM (SELECT *, median(n_inside / t) OVER (PARTITION BY job_id) AS p FROM {TASKS_WITH_POINTS})
 WHERE p > 0 AND p < 1 AND round(abs(z_score), 6) > 4
 """
+
+
+def tally_estimate_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's estimate with its standard error, which tells how many digits to trust."""
+    return estimate_errors(read_table(spark, data_dir, "task_tallies"))
+
+
+TALLY_ESTIMATE_ERRORS_SQL = f"""
+SELECT job_id, count(*) AS n_tasks, 4 * p AS estimate,
+       4 * sqrt(sum((n_inside - p * t) ** 2) / nullif(count(*) * (count(*) - 1), 0)) / avg(t)
+           AS standard_error
+FROM (SELECT *, sum(n_inside) OVER job / sum(t) OVER job AS p
+      FROM {TASKS_WITH_POINTS} WINDOW job AS (PARTITION BY job_id))
+GROUP BY job_id, p
+"""

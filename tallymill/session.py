@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @contextmanager
@@ -25,10 +27,14 @@ def default_settings(spark: SparkSession, defaults: dict[str, object]) -> Iterat
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost does not show in its size in bytes."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    shuffle_partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks to use for work that Spark cannot size by its bytes.
+
+    That is the number of shuffle partitions, and at least one per core. A local session that has
+    not chosen a number gets just one per core.
+    """
+    chosen = spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    fallback = 1 if _is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(int(chosen or fallback), spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallymill-")
     if context.getCheckpointDir() is None:
@@ -56,3 +62,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, partition by partition, in the shared folder."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

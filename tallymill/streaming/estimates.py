@@ -16,6 +16,7 @@ from tallymill.operators.tallies import SIDES, predicate_tally, sum_by_key
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming.job import StreamJob
+from tallymill.streaming.redelivery import drop_redeliveries
 
 TALLY = "n_inside bigint, n_outside bigint"
 
@@ -43,7 +44,7 @@ class RunEstimates(StreamJob):
         # Invalid ranges are told apart by their id, so that each of them reaches the quarantine.
         invalid_id = F.when(range_fault().isNotNull(), F.col("range_id"))
         keyed = stream.withColumn("invalid_id", invalid_id)
-        fresh = keyed.dropDuplicates(["run_id", "start_offset", "range_size", "invalid_id"])
+        fresh = drop_redeliveries(keyed, ["run_id", "start_offset", "range_size", "invalid_id"])
         return fresh.drop("invalid_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +114,7 @@ class SlidingInsideShare(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         points = stream.select("point_id", "observed_at", in_circle().alias("is_inside"))
-        return points.dropna().dropDuplicates(["point_id"])
+        return drop_redeliveries(points.dropna(), ["point_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         window = F.window("observed_at", self.window_length, self.window_slide)

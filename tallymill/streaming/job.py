@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallymill.session import default_settings, task_count
+from tallymill.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 
@@ -58,7 +58,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_path}/checkpoint")
             .trigger(**trigger)
         )
-        with default_settings(self.spark, STATE_ON_DISK):
+        # The first start fixes the number of state partitions for good.
+        defaults = {**STATE_ON_DISK, SHUFFLE_PARTITIONS: task_count(self.spark)}
+        with default_settings(self.spark, defaults):
             return writer.start()
 
     def catch_up(self) -> None:

@@ -12,6 +12,7 @@ from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.text import TEXT_OPTIONS, decoded_lines, unpack_files
 from tallymill.streaming.job import StreamJob
+from tallymill.streaming.redelivery import drop_redeliveries
 
 HOUR = ["written_on", "written_hour"]
 
@@ -67,7 +68,7 @@ class CorpusWordTotals(WordStream):
         return self.table("totals", "corpus_id bigint, word string, n bigint", merge)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("line_id", "corpus_id", "line_text").dropDuplicates(["line_id"])
+        return drop_redeliveries(stream.select("line_id", "corpus_id", "line_text"), ["line_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.result.apply(batch_id, self.occurrences(batch, "corpus_id"))

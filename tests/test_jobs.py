@@ -1,7 +1,7 @@
 """What the batch jobs do besides their result: checks, quarantine, reruns and restarts."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tallymill.jobs.incremental import RangeTallies, TaskTallies, WordTotals, we
 from tallymill.plans import count_jobs, halton_points, task_reports
 from tallymill.sources.sequencefile import sequencefile_scan
 from tallymill.sources.tables import read_table
+from tests.awkward import at
 from tests.support import assert_matches_sql, assert_rows, final_plan, rows
 
 
@@ -101,6 +102,18 @@ def test_invalid_reports_are_quarantined(spark, table, tmp_path):
     assert reasons(spark, tmp_path / "version-000001") == expected
 
 
+@pytest.mark.parametrize("n_weeks", [4, 9], ids=["filtered", "copied into folders"])
+def test_weeks_run_from_monday_to_sunday(frame, n_weeks):
+    mondays = [at(2 + 7 * week) for week in range(n_weeks)]
+    weeks = [[(monday,), (monday + timedelta(days=7, microseconds=-1),)] for monday in mondays]
+    table = frame([row for week in weeks for row in week], "time timestamp_ntz")
+
+    last_sunday = mondays[-1].date() + timedelta(days=6)
+    batches = weekly_batches(table, "time", until=last_sunday, done={"2026-03-09"})
+    assert [monday for monday, _ in batches] == [monday.date() for monday in mondays[1:-1]]
+    assert [sorted(rows(batch)) for _, batch in batches] == weeks[1:-1]
+
+
 def test_word_totals_resume_without_recounting_earlier_weeks(spark, table, awkward_dir, tmp_path):
     lines = table("text_lines")
     WordTotals(spark, str(tmp_path)).load(lines, until=date(2026, 3, 12))

@@ -68,7 +68,12 @@ def test_consecutive_ranges_do_not_wrap(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [halton_points.range_coverage_audit, halton_points.distinct_index_estimate]
+    "query",
+    [
+        halton_points.range_coverage_audit,
+        halton_points.range_repair_plan,
+        halton_points.distinct_index_estimate,
+    ],
 )
 def test_tangled_runs(spark, tangled_dir, many_partitions, query):
     assert_matches_sql(query(spark, tangled_dir), sql_of(query), tangled_dir)

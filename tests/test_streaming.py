@@ -76,6 +76,17 @@ def test_a_line_counts_once_even_if_its_batch_is_run_again(spark, folders, deliv
     assert_rows(job.result.read(), [(None, "a", 2), (None, "b", 1)])
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, folders, frame):
+    job = CorpusWordTotals(spark, *folders)
+    job.land(frame([line(1, "stuck")] * 50_000 + [line(2, "fine")], SCHEMAS["text_lines"]))
+    query = job.start()
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 100
+    assert "rocksdbGetCount" in state.customMetrics
+    assert_rows(job.result.read(), [(None, "stuck", 1), (None, "fine", 1)])
+
+
 def test_late_lines_correct_their_hour_or_are_set_aside(spark, folders, deliver):
     job = HourlyTopWords(spark, *folders)
     deliver(job, [line(1, "a a b"), line(2, "fast clock", written_at=at(30))])
