@@ -13,11 +13,11 @@ from tallymill.sources.tables import SCHEMAS
 # By default Spark ignores a file that is a week older than the newest one that it has seen.
 MAX_FILE_AGE = "36500d"
 
+# Changelog checkpointing stays off: with it, Spark 4.1 fails the retry of an interrupted task.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    )
 }
 
 # Left alone, Spark starts one task for every new file just to look up its size.
