@@ -96,7 +96,7 @@ def layer_areas(ranges: DataFrame, circles: DataFrame) -> DataFrame:
     """
     circles = usable_circles(circles, "layer_name")
     layers = circles.groupBy("layer_name").agg(F.min("circle_id").alias("layer_id"))
-    shapes = join_on(circles, layers, ["layer_name"]).select("layer_id", *SHAPE)
+    shapes = join_on(circles, layers, ["layer_name"]).select("layer_id", *SHAPE).distinct()
 
     ranges = valid_ranges(ranges)
     slices = (

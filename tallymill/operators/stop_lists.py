@@ -9,6 +9,7 @@ from tallymill.operators.files import file_total, word_spread
 from tallymill.operators.joins import broadcast_if_small, join_on, union_by_name
 from tallymill.operators.vocabulary import frequency_levels
 from tallymill.operators.words import StopWords, by_frequency, stop_word_filter, tokenize
+from tallymill.session import materialize
 
 CORPUS_WORD = ["corpus_id", "word"]
 
@@ -65,6 +66,7 @@ def derive_stop_words(counts: DataFrame, by: list[str], max_percent: int = 1) ->
     stops can be read off the frequency levels. Each removal shrinks the text by over a percent,
     so a group loses at most a few thousand words, and only those are ranked.
     """
+    counts = materialize(counts)
     rarest_first = Window.partitionBy(by).orderBy("n")
     levels = frequency_levels(counts, by).withColumn(
         "_remaining", F.sum(F.col("n") * F.col("n_distinct")).over(rarest_first)
@@ -74,7 +76,8 @@ def derive_stop_words(counts: DataFrame, by: list[str], max_percent: int = 1) ->
         F.max(F.when(stays, F.col("n")).otherwise(0)).alias("_top_kept"),
         F.max("_remaining").alias("_total"),
     )
-    removed = join_on(counts, limits, by).where(F.col("n") > F.col("_top_kept"))
+    with_limits = join_on(counts, broadcast_if_small(materialize(limits)), by)
+    removed = with_limits.where(F.col("n") > F.col("_top_kept"))
     in_turn = Window.partitionBy(by).orderBy(by_frequency())
     return removed.select(
         *by,

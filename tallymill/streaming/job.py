@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallymill.session import SHUFFLE_PARTITIONS, default_settings, task_count
+from tallymill.sources import folders
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 
@@ -50,12 +51,16 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or else just once."""
+        checkpoint = f"{self.output_path}/checkpoint"
+        if not folders.exists(self.spark, checkpoint) and self.result.applied_batches():
+            # Batch ids would start again at 0, and the tables would skip the new batches.
+            raise FileNotFoundError(f"the job has results, but has lost {checkpoint}")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(self.read_input())
             .writeStream.outputMode("update")
             .foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.output_path}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
         # The first start fixes the number of state partitions for good.

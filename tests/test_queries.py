@@ -1,24 +1,42 @@
 """Every query that has a DuckDB statement must return the same columns and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymill.plans import catalog
-from tests.support import assert_matches_sql, settings, sql_of
+from tests.support import assert_matches_sql, sql_of
+
+QUERIES = [pytest.param(query, id=name) for name, query in catalog().items() if sql_of(query)]
+
 
-pytestmark = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in catalog().items() if sql_of(query)]
-)
+@pytest.fixture(scope="module")
+def cases(spark, data_root, awkward_dir, empty_dir):
+    """Each kind of input, with a session whose settings must not matter to the result."""
+    unusual, lenient = spark.newSession(), spark.newSession()
+    unusual.conf.set("spark.sql.session.timeZone", "America/New_York")
+    unusual.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    return {
+        "generated": (spark, f"{data_root}/sf0.001"),
+        "awkward": (unusual, awkward_dir),
+        "awkward without ANSI": (lenient, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
 
-def test_generated_tables(spark, data_root, query):
-    data_dir = f"{data_root}/sf0.001"
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+@pytest.fixture(scope="module", params=QUERIES)
+def comparisons(request, cases):
+    """One query's comparisons. They run side by side, since tiny inputs leave the cores idle."""
+    query = request.param
 
+    def compare(session, data_dir):
+        assert_matches_sql(query(session, data_dir), sql_of(query), data_dir)
 
-def test_awkward_tables_in_another_time_zone(spark, awkward_dir, many_partitions, query):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(compare, *case) for tables, case in cases.items()}
 
 
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), sql_of(query), empty_dir)
+@pytest.mark.parametrize("tables", ["generated", "awkward", "awkward without ANSI", "empty"])
+def test_query_matches_its_sql(comparisons, tables):
+    comparisons[tables].result()

@@ -37,7 +37,6 @@ def text_scans(plan):
     [
         "corpus_profile",
         "daily_rising_words",
-        "derive_stop_words",
         "file_keywords",
         "frequency_spectrum",
         "stop_word_candidates",
@@ -52,6 +51,13 @@ def test_text_is_read_once_and_stays_in_the_jvm(spark, run, name):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_deriving_stop_words_neither_rereads_the_text_nor_shuffles_it_by_corpus(spark, run):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = final_plan(run("derive_stop_words"))
+    assert text_scans(plan) == 0
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan
+
+
 def test_the_word_index_reads_the_text_once(spark, data_root):
     lines = read_table(spark, f"{data_root}/sf0.001", "text_lines")
     assert text_scans(final_plan(files.word_file_index(lines))) == 1

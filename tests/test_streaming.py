@@ -108,6 +108,13 @@ def test_an_earlier_sighting_that_arrives_later_wins(spark, folders, deliver):
     assert_rows(job.result.read(), [("a", at(4), 3, 30), ("b", at(5), 1, 10), ("c", at(5), 2, 20)])
 
 
+def test_a_job_with_results_but_no_checkpoint_refuses_to_start(spark, folders, frame):
+    job = FolderWordTotals(spark, *folders)
+    job.result.apply(0, frame([("a", 1)], "word string, n bigint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.catch_up()
+
+
 def test_a_resubmitted_range_counts_once_and_every_invalid_one_is_kept(spark, folders, deliver):
     job = RunEstimates(spark, *folders)
     deliver(job, [(1, None, 0, 100, at(0)), (2, None, -1, 8, at(0))], crash_after=job.quarantine)
