@@ -28,6 +28,16 @@ def has_word(text: Column | str) -> Column:
     return F.rlike(text, F.lit(WORD))
 
 
+def first_word(text: Column | str) -> Column:
+    """A text's first word; empty if it has none."""
+    return F.regexp_extract(text, WORD, 0)
+
+
+def last_word(text: Column | str) -> Column:
+    """A text's last word, found by stepping back from its end; empty if it has none."""
+    return F.regexp_extract(text, rf"(?s)\A(?:.*[{SEPARATORS}])?({WORD})", 1)
+
+
 def fold(word: Column | str) -> Column:
     """A word without its outer punctuation, in lower case whatever the machine's locale."""
     bare = F.regexp_replace(word, OUTER_PUNCTUATION, "")

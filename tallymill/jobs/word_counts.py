@@ -15,7 +15,7 @@ from tallymill.operators.screening import accepted, rejected
 from tallymill.operators.stop_lists import corpus_stop_word_filter
 from tallymill.operators.words import StopWords, most_frequent_word, word_count
 from tallymill.sources.folders import latest_version, new_version, publishing
-from tallymill.sources.ordered import kv_text_sink, read_counts, write_ordered
+from tallymill.sources.ordered import kv_text_sink, read_counts
 from tallymill.sources.tables import require_columns
 from tallymill.sources.text import text_scan
 
@@ -77,7 +77,7 @@ def merge_partial_counts(partials: DataFrame, output_path: str) -> DataFrame:
     Each run publishes ``totals`` and ``rejected`` as a new version of the output, so a rerun
     supersedes the earlier totals and never adds to them.
     """
-    require_columns(partials, "word string, n int")
+    require_columns(partials, "word string, n bigint")
     spark = partials.sparkSession
     totals = (
         accepted(partials, partial_count_fault())
@@ -113,5 +113,6 @@ def build_word_index(lines: DataFrame, output_path: str) -> DataFrame:
     The files are ordered by word, so a filter on a word reads only the row groups that hold it.
     """
     index = word_file_index(lines)
-    write_ordered(index, output_path, ["word", "file_id"])
+    with publishing(lines.sparkSession, output_path) as draft:
+        index.write.parquet(draft)
     return lines.sparkSession.read.schema(index.schema).parquet(output_path)

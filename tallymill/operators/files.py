@@ -1,15 +1,17 @@
 """Words within the files that lines belong to: neighbours, an inverted index and keywords."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import has_word, words
+from tallymill.functions.text import first_word, has_word, last_word, words
 from tallymill.operators.joins import join_on
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.scans import previous, scan
 from tallymill.operators.words import distinct_lines, tokenize
+from tallymill.session import task_count
 
 SCORE_DECIMALS = 9
+HOT_WORDS_PER_TASK = 4
 
 
 def word_pair_counts(lines: DataFrame) -> DataFrame:
@@ -25,11 +27,11 @@ def word_pair_counts(lines: DataFrame) -> DataFrame:
     )
 
     ends = distinct_lines(
-        lines.where(has_word("line_text")).withColumn("words", words("line_text")),
+        lines.where(has_word("line_text")),
         "file_id",
         "byte_offset",
-        F.element_at("words", 1).alias("opening"),
-        F.element_at("words", -1).alias("closing"),
+        first_word("line_text").alias("opening"),
+        last_word("line_text").alias("closing"),
     )
     across_lines = scan(
         ends, ["file_id"], ["byte_offset", "line_id"], first_word=previous("closing")
@@ -53,14 +55,31 @@ def file_total(file_counts: DataFrame) -> DataFrame:
 
 
 def word_file_index(lines: DataFrame) -> DataFrame:
-    """``word, file_id, n, first_offset, n_files``: where words occur in the distinct lines."""
+    """``word, file_id, n, first_offset, n_files`` for the distinct lines, by word and then file.
+
+    The shuffle that orders the rows also brings each word's files together to be counted. Only the
+    most widespread words are counted beforehand and split by file. That leaves no word with more
+    than a small part of one task's rows.
+    """
     tokens = tokenize(distinct_lines(lines, "file_id", "byte_offset", "line_text"))
     postings = tokens.groupBy("word", "file_id").agg(
         F.count("*").alias("n"), F.min("byte_offset").alias("first_offset")
     )
+    # This holds for every row. Reading all columns lets both uses of the postings share a shuffle.
     is_posting = (F.col("n") > 0) & F.isnotnull("first_offset")
     spread = postings.groupBy("word").agg(F.count_if(is_posting).alias("n_files"))
-    return join_on(postings, spread, ["word"])
+    n_hot = HOT_WORDS_PER_TASK * task_count(lines.sparkSession)
+    hot = F.broadcast(spread.orderBy(F.desc("n_files"), "word").limit(n_hot))
+
+    group = ["word", "_hot_file"]
+    return (
+        join_on(postings, hot, ["word"], "left")
+        .withColumn("_hot_file", F.when(F.isnotnull("n_files"), F.col("file_id")))
+        .repartitionByRange(*group)
+        .sortWithinPartitions(*group, "file_id")
+        .withColumn("n_files", F.coalesce("n_files", F.count("*").over(Window.partitionBy(group))))
+        .drop("_hot_file")
+    )
 
 
 def file_keywords(file_counts: DataFrame, k: int) -> DataFrame:

@@ -64,15 +64,15 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table if busy > cores / 2 else table.repartition(cores)
 
 
-def require_columns(df: DataFrame, schema: str) -> DataFrame:
-    """Return ``df`` if it has the schema's columns and types; otherwise name all that differ."""
-    found = dict(df.dtypes)
-    faults = [
-        f"{field.name} must be {field.dataType.simpleString()} but is "
-        f"{found.get(field.name, 'missing')}"
-        for field in StructType.fromDDL(schema)
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
+def require_columns(df: DataFrame, schema: str) -> None:
+    """Fail unless ``df`` has the schema's columns and types, and name all that differ.
+
+    An int will do for a bigint.
+    """
+    found, faults = dict(df.dtypes), []
+    for field in StructType.fromDDL(schema):
+        wanted, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+        if actual != wanted and (actual, wanted) != ("int", "bigint"):
+            faults.append(f"{field.name} must be {wanted} but is {actual}")
     if faults:
         raise ValueError("unexpected input: " + "; ".join(faults))
-    return df

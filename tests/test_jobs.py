@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,16 @@ def test_merging_partial_counts_again_gives_the_same_totals(spark, table, tmp_pa
     )
 
 
+def test_merged_totals_can_be_merged_again(table, tmp_path):
+    partials = table("partial_counts")
+    shards = [
+        word_counts.merge_partial_counts(partials.where(f"n {test}"), str(tmp_path))
+        for test in ("< 2", ">= 2")
+    ]
+    totals = word_counts.merge_partial_counts(shards[0].union(shards[1]), str(tmp_path))
+    assert {("word", 8), ("big", 3 * (2**31 - 1))} <= set(rows(totals.select("word", "n")))
+
+
 def test_merged_exports_are_sorted_text_and_damaged_lines_are_kept(spark, table, tmp_path):
     output = tmp_path / "output"
     word_counts.merge_count_exports(table("count_exports"), str(output))
@@ -80,6 +91,20 @@ def test_a_lookup_in_the_word_index_is_pushed_to_the_files(table, tmp_path):
     assert "EqualTo(word,sit)" in final_plan(lookup)
 
 
+def test_the_word_index_is_ordered_and_splits_a_word_that_all_files_have(
+    spark, tmp_path, many_partitions
+):
+    lines = spark.range(3000).selectExpr(
+        "id AS line_id", "id AS file_id", "0L AS byte_offset", "'the w' || id % 100 AS line_text"
+    )
+    word_counts.build_word_index(lines, str(tmp_path / "index"))
+    parts = [pq.read_table(part).to_pylist() for part in sorted(tmp_path.glob("index/part-*"))]
+    stored = [(row["word"], row["file_id"], row["n_files"]) for part in parts for row in part]
+    common = [("the", file_id, 3000) for file_id in range(3000)]
+    assert stored == common + sorted((f"w{file_id % 100}", file_id, 30) for file_id in range(3000))
+    assert max(map(len, parts)) < 1500
+
+
 def test_a_second_estimate_does_not_count_the_first_runs_ranges(spark, table, frame, tmp_path):
     estimates.estimate_from_ranges(table("index_ranges"), str(tmp_path))
     assert reasons(spark, tmp_path / "version-000001") == {
