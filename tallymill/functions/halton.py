@@ -84,9 +84,17 @@ def _mirrored_digits(name: str, base: int, start: int, stop: int) -> str:
     terms = []
     for low in range(start, stop, step):
         width = min(step, stop - low)
-        group = f"int({name} div {base**low}L % {base**width})"
+        if base == 2:
+            group = f"int(shiftright(bigint({name}), {low}) & {2**width - 1})"
+        else:
+            group = f"int({name} div {base**low}L % {base**width})"
         place_value = base ** (stop - low - width)
         terms.append(f"get({_mirror_table(base, width)}, {group}) * {place_value}D")
+    half = (len(terms) + 1) // 2
+    if terms[half:]:
+        # Most indices are short enough to skip the upper groups, whose digits are all 0.
+        upper = " + ".join(terms[half:])
+        terms[half:] = [f"if({name} < {base ** (start + half * step)}L, 0D, {upper})"]
     return " + ".join(terms)
 
 
