@@ -52,7 +52,7 @@ def word_count(spark: SparkSession, args: Namespace) -> None:
     result = word_counts.count_folder(
         spark, args.input, args.output, args.stop_words, args.single_file
     )
-    top = result.top.first()
+    top = result.top().first()
     print(f"most frequent word: {top.word} ({top.n})" if top else "no words found")
 
 

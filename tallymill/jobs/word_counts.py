@@ -22,11 +22,18 @@ from tallymill.sources.text import text_scan
 
 @dataclass(frozen=True)
 class FolderCount:
-    counts: DataFrame
-    """``word, n, line_no``: the written output, as read back."""
+    """A finished word count. All that it tells is read back from the written output."""
 
-    top: DataFrame
-    """``word, n``: the most frequent word, or no row if there are no words."""
+    spark: SparkSession
+    path: str
+
+    def counts(self, numbered: bool = False) -> DataFrame:
+        """``word, n``, and if asked for, ``line_no``."""
+        return read_counts(self.spark, self.path, numbered)
+
+    def top(self) -> DataFrame:
+        """``word, n``: the most frequent word, or no row if there are no words."""
+        return most_frequent_word(self.counts())
 
 
 def count_folder(
@@ -43,8 +50,7 @@ def count_folder(
     """
     counts = word_count(text_scan(spark, input_path), stop_words=stop_words)
     kv_text_sink(counts, output_path, single_file=single_file)
-    written = read_counts(spark, output_path)
-    return FolderCount(written, most_frequent_word(written))
+    return FolderCount(spark, output_path)
 
 
 def count_corpora(lines: DataFrame, corpora: DataFrame, output_path: str) -> DataFrame:
@@ -67,7 +73,7 @@ def count_corpora(lines: DataFrame, corpora: DataFrame, output_path: str) -> Dat
         kv_text_sink(kept, f"{draft}/counts", folder_by=["corpus_id"])
     # Spark guesses the type of a folder column, and finds no such column in an empty output.
     as_text = StructType.fromDDL("corpus_id string, word string, n bigint")
-    written = read_counts(spark, f"{output_path}/counts").to(as_text)
+    written = read_counts(spark, f"{output_path}/counts", numbered=False).to(as_text)
     return written.withColumn("corpus_id", F.col("corpus_id").cast("bigint"))
 
 

@@ -19,7 +19,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count a folder of raw files into sorted text, and return each written line and its number."""
     work = scratch_path(spark, "word-count")
     unpack_files(read_table(spark, data_dir, "text_files"), f"{work}/input")
-    return word_counts.count_folder(spark, f"{work}/input", f"{work}/output").counts
+    return word_counts.count_folder(spark, f"{work}/input", f"{work}/output").counts(numbered=True)
 
 
 def stop_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def stop_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = word_counts.count_folder(
         spark, f"{work}/input", f"{work}/output", PLACEHOLDER_STOP_WORDS
     )
-    is_top = F.col("word") == result.top.select("word").scalar()
-    return result.counts.select("word", "n", is_top.alias("is_top"))
+    is_top = F.col("word") == result.top().select("word").scalar()
+    return result.counts().select("word", "n", is_top.alias("is_top"))
 
 
 STOP_WORD_COUNT_JOB_SQL = f"""

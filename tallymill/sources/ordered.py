@@ -11,8 +11,6 @@ from tallymill.session import materialize, task_count
 from tallymill.sources.folders import publishing
 from tallymill.sources.text import BYTE_ORDER_MARK
 
-SPLIT = ["_file", "_split_start"]
-
 # Spark numbers its files with five digits, so more than this many would not sort by name.
 MAX_FILES = 100_000
 
@@ -24,14 +22,13 @@ def write_ordered(df: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 
 def number_rows(scan: DataFrame, place: str = "place") -> DataFrame:
-    """Add to a file scan each row's place from 1, taking the files in name order.
+    """Add to a Parquet scan each row's place from 1, taking the files in name order.
 
-    One pass counts the rows of each file split, and a second adds the count of all earlier splits
-    to a row's place in its own. The rows are neither sorted nor brought together.
+    The place is the row's index in its file plus the rows of all earlier files, so the rows are
+    neither sorted nor brought together.
     """
-    rows = _with_splits(scan)
-    splits = _with_offsets(rows.groupBy(SPLIT).agg(*_split_extent()))
-    return _join_splits(rows, splits, place).select(place, *scan.columns)
+    rows = scan.select("*", _file(), (F.col("_metadata.row_index") + 1).alias(place))
+    return _continue_across_files(rows, place, scan).select(place, *scan.columns)
 
 
 def kv_text_sink(
@@ -58,32 +55,45 @@ def kv_text_sink(
         lines.write.partitionBy(*folder_by).text(draft, compression="none")
 
 
-def kv_text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``kv_text_sink`` wrote as ``key, value, line_no`` and any folder columns."""
+def kv_text_scan(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Read what ``kv_text_sink`` wrote as any folder columns and ``key, value``.
+
+    ``numbered`` adds ``line_no``, the place in the whole output, for one more pass. The windows
+    here span one file, which one task wrote.
+    """
     scan = spark.read.text(path, lineSep="\n")
-    rows = _with_splits(scan)
+    tagged = scan.select(
+        "*",
+        _file(),
+        F.col("_metadata.file_size").alias("_file_size"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    in_file = Window.partitionBy("_file").orderBy("_split_start", "_row")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    line_no = F.row_number().over(in_file)
 
     # Spark drops U+FEFF at the start of a file, but here it would be part of the first key. It
     # shows as three bytes that the file's lines do not account for.
-    splits = rows.groupBy(*SPLIT, "_file_size").agg(
-        *_split_extent(), F.sum(F.octet_length("value") + 1).alias("_bytes")
-    )
-    unread = F.col("_file_size") - F.sum("_bytes").over(Window.partitionBy("_file"))
-    lost_mark = (F.col("_split_start") == 0) & (unread == len(BYTE_ORDER_MARK.encode()))
-    splits = _with_offsets(splits.withColumn("_marked_row", F.when(lost_mark, F.col("_first_row"))))
+    unread = F.col("_file_size") - F.sum(F.octet_length("value") + 1).over(whole_file)
+    lost_mark = (line_no == 1) & (unread == len(BYTE_ORDER_MARK.encode()))
+    mark = F.when(lost_mark, BYTE_ORDER_MARK).otherwise("")
 
-    mark = F.when(F.col("_row") == F.col("_marked_row"), BYTE_ORDER_MARK).otherwise("")
-    return _join_splits(rows, splits, "line_no").select(
+    lines = tagged.select(
         *scan.columns[1:],
         F.concat(mark, F.substring_index("value", "\t", 1)).alias("key"),
         F.substring_index("value", "\t", -1).alias("value"),
-        "line_no",
+        line_no.alias("line_no"),
+        "_file",
     )
+    if numbered:
+        return _continue_across_files(lines, "line_no", scan)
+    return lines.drop("line_no", "_file")
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read written word counts as ``word, n, line_no`` and any folder columns."""
-    typed = kv_text_scan(spark, path).withColumn("value", F.col("value").cast("bigint"))
+def read_counts(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Read written word counts like ``kv_text_scan``, with ``word, n`` for key and value."""
+    typed = kv_text_scan(spark, path, numbered).withColumn("value", F.col("value").cast("bigint"))
     return typed.withColumnsRenamed({"key": "word", "value": "n"})
 
 
@@ -91,30 +101,18 @@ def _file_limit(df: DataFrame) -> int | None:
     return MAX_FILES if task_count(df.sparkSession) > MAX_FILES else None
 
 
-def _with_splits(scan: DataFrame) -> DataFrame:
-    """Tag rows with their file split and with ids that are consecutive within it.
-
-    The ids are the same on every pass and retry, since a scan always packs its files alike.
-    """
-    return scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_size").alias("_file_size"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-
-
-def _split_extent() -> tuple[Column, Column]:
-    return F.min("_row").alias("_first_row"), F.count("*").alias("_rows")
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("_file")
 
 
-def _with_offsets(splits: DataFrame) -> DataFrame:
-    """Add what turns a split's row ids into places. The window holds one row per split."""
-    rows_before = F.sum("_rows").over(Window.orderBy(*SPLIT)) - F.col("_rows")
-    return splits.withColumn("_offset", rows_before + 1 - F.col("_first_row"))
+def _continue_across_files(rows: DataFrame, place: str, scan: DataFrame) -> DataFrame:
+    """Turn places within each ``_file`` into places in the whole scan.
 
-
-def _join_splits(rows: DataFrame, splits: DataFrame, place: str) -> DataFrame:
-    joined = rows.join(broadcast_if_small(materialize(splits)), SPLIT)
-    return joined.withColumn(place, F.col("_row") + F.col("_offset"))
+    The running total is over one row per file. It does not depend on how Spark splits the files,
+    which may change between the two passes as executors come and go.
+    """
+    sizes = scan.select(_file()).groupBy("_file").count()
+    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    offsets = materialize(sizes.select("_file", rows_before.alias("_offset")))
+    joined = rows.join(broadcast_if_small(offsets), "_file")
+    return joined.withColumn(place, F.col(place) + F.col("_offset")).drop("_file", "_offset")

@@ -37,6 +37,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, frame, tmp_path):
         assert_rows(read_counts(spark, str(tmp_path / "output")), [(w, n, n) for w, n in counts])
 
 
+def test_places_hold_when_the_files_are_split_anew_between_passes(spark, tmp_path):
+    """Spark sizes its splits by the number of cores, which changes as executors come and go."""
+    counts = spark.range(1, 2001).selectExpr("lpad(id, 4, '0') AS word", "id AS n")
+    kv_text_sink(counts, str(tmp_path / "text"))
+    write_ordered(counts, str(tmp_path / "table"), ["word"])
+    lines = read_counts(spark, str(tmp_path / "text"))
+    table = number_rows(spark.read.parquet(str(tmp_path / "table")))
+
+    expected = [(n, n) for n in range(1, 2001)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert_rows(lines.select("n", "line_no"), expected)
+        assert_rows(table.select("n", "place"), expected)
+
+
 def test_a_large_folder_is_written_by_several_tasks_and_stays_sorted(spark, frame, tmp_path):
     rows = [(min(number % 4, 1), f"{number:03d}", 1) for number in reversed(range(400))]
     counts = frame(rows, f"corpus_id bigint, {COUNTS}")

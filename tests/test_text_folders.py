@@ -39,7 +39,7 @@ def test_a_single_output_file_holds_plain_sorted_lines(spark, folder, tmp_path,
     result = count_folder(spark, str(folder), str(tmp_path / "output"), single_file=True)
     (part,) = (tmp_path / "output").glob("part-*")
     assert part.read_bytes() == b'"hi"\t1\na\\b\t2\nb\t3\n'
-    assert_rows(result.top, [("b", 3)])
+    assert_rows(result.top(), [("b", 3)])
 
 
 def test_a_missing_input_fails_without_output(spark, tmp_path):
@@ -64,7 +64,7 @@ def test_a_damaged_file_fails_the_job_and_a_rerun_succeeds(spark, folder, tmp_pa
     assert list(tmp_path.iterdir()) == [folder]
 
     (folder / "c.gz").write_bytes(gzip.compress(b"c " * 1000))
-    assert_rows(count_folder(spark, str(folder), str(tmp_path / "output")).top, [("c", 1000)])
+    assert_rows(count_folder(spark, str(folder), str(tmp_path / "output")).top(), [("c", 1000)])
 
 
 def test_written_text_keeps_a_leading_byte_order_mark(spark, frame, tmp_path):
