@@ -58,13 +58,7 @@ class TopicModel:
         max_files = F.greatest(n_files * self.max_file_share, F.lit(self.min_files))
         is_telling = F.col("n_files").between(self.min_files, max_files)
         telling = word_spread(file_counts).where(is_telling)
-
-        widest_first = [F.desc("n_files"), "word"]
-        own = (
-            telling.orderBy(widest_first)
-            .limit(self.own_slots)
-            .select("word", (F.row_number().over(Window.orderBy(widest_first)) - 1).alias("slot"))
-        )
+        own = _rank_widest(telling, self.own_slots)
         slot = F.coalesce("slot", self.own_slots + F.pmod(F.hash("word"), F.lit(self.shared_slots)))
         return telling.join(own, "word", "left").select("word", slot.alias("slot"))
 
@@ -102,6 +96,20 @@ class TopicModel:
         return mixes.replace(0.0, 1 / self.n_topics, "weight")
 
 
+def _rank_widest(words: DataFrame, k: int) -> DataFrame:
+    """``word, slot`` for the ``k`` words in the most files, numbered from 0.
+
+    The cut-off is found first, or every partition would send ``k`` words to the ranking task.
+    """
+    levels = words.groupBy("n_files").count()
+    wider = F.sum("count").over(Window.orderBy(F.desc("n_files"))) - F.col("count")
+    cutoff = levels.withColumn("wider", wider).where(F.col("wider") < k).agg(F.min("n_files"))
+    widest_first = [F.desc("n_files"), "word"]
+    widest = words.where(F.col("n_files") >= cutoff.scalar()).orderBy(widest_first).limit(k)
+    slot = F.row_number().over(Window.orderBy(widest_first)) - 1
+    return widest.select("word", slot.alias("slot"))
+
+
 def _count_vectors(file_counts: DataFrame, slots: DataFrame, n_slots: int) -> DataFrame:
     """``file_id, features``. However large a file is, it has at most ``n_slots`` entries."""
     entry = F.when(F.isnotnull("slot"), F.struct("slot", "n"))

@@ -68,8 +68,10 @@ def word_file_index(lines: DataFrame) -> DataFrame:
     # This holds for every row. Reading all columns lets both uses of the postings share a shuffle.
     is_posting = (F.col("n") > 0) & F.isnotnull("first_offset")
     spread = postings.groupBy("word").agg(F.count_if(is_posting).alias("n_files"))
-    n_hot = HOT_WORDS_PER_TASK * task_count(lines.sparkSession)
-    hot = F.broadcast(spread.orderBy(F.desc("n_files"), "word").limit(n_hot))
+    # Fewer than max_hot words can each have more than one in max_hot of all rows.
+    max_hot = HOT_WORDS_PER_TASK * task_count(lines.sparkSession)
+    n_postings = spread.agg(F.sum("n_files")).scalar()
+    hot = F.broadcast(spread.where(F.col("n_files") > n_postings / max_hot))
 
     group = ["word", "_hot_file"]
     return (

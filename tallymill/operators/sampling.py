@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.halton import X_BASE, Y_BASE, exact_order, radical_inverse, stratum
+from tallymill.operators.joins import broadcast_if_small, join_on
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.words import word_count
+from tallymill.session import materialize
+
+BANDS_PER_HALVING = 16
 
 
 def in_halton_box(index: str, width: Fraction, height: Fraction) -> Column:
@@ -19,8 +23,18 @@ def in_halton_box(index: str, width: Fraction, height: Fraction) -> Column:
 
 
 def halton_sample(df: DataFrame, index: str, by: Sequence[str], size: int) -> DataFrame:
-    """``index, by, place, x``: each group's ``size`` distinct indices with the smallest ``x``."""
-    candidates = df.where(F.col(index) >= 0).select(index, *by).distinct()
+    """``index, by, place, x``: each group's ``size`` distinct indices with the smallest ``x``.
+
+    To spare a shuffle of all indices, a first pass notes which narrow bands of ``x`` each group
+    occupies. Its lowest ``size`` bands hold at least that many distinct indices, so only the rows
+    in those bands are deduplicated and ranked.
+    """
+    band = F.floor(F.log2(radical_inverse(index, X_BASE) + 2.0**-64) * BANDS_PER_HALVING)
+    banded = df.where(F.col(index) >= 0).select(index, *by, band.alias("_band"))
+    lowest = top_k_per_group(banded.drop(index).distinct(), by, ["_band"], size).drop("place")
+    near = join_on(banded, broadcast_if_small(materialize(lowest)), lowest.columns, "left_semi")
+
+    candidates = near.drop("_band").distinct()
     sample = top_k_per_group(candidates, by, exact_order(index, X_BASE), size)
     return sample.withColumn("x", radical_inverse(index, X_BASE))
 

@@ -50,6 +50,20 @@ def test_a_sample_orders_indices_whose_doubles_tie(indices):
     assert [row.idx for row in sample] == sorted(INDICES, key=lambda i: radical_inverse(i, 2))
 
 
+@pytest.mark.parametrize("size", [1, 50])
+def test_a_sample_holds_the_smallest_distinct_indices_of_each_group(frame, size):
+    groups = {1: INDICES, 2: range(1, 20_001, 2), None: range(3)}
+    table = [(index, key) for key, members in groups.items() for index in members] * 2
+    sample = halton_sample(frame(table, "idx bigint, key bigint"), "idx", ["key"], size)
+    expected = [
+        (index, key, place)
+        for key, members in groups.items()
+        for place, index in enumerate(sorted(members, key=lambda i: radical_inverse(i, 2)), 1)
+        if place <= size
+    ]
+    assert_rows(sample.drop("x"), expected)
+
+
 def test_a_box_takes_its_share_of_dense_ids(spark):
     ids = spark.range(5_000_000_000, 5_000_010_000)
     assert abs(ids.where(in_halton_box("id", Fraction(1, 4), Fraction(2, 5))).count() - 1000) <= 5
