@@ -34,9 +34,7 @@ SCHEMAS = {
     ),
 }
 
-# A table is worth spreading when a core's share of it lies between these sizes on disk.
-MIN_SPREAD_BYTES = 2**18
-MAX_SPREAD_BYTES = 2**27
+MEGABYTE = 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,12 +54,13 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    share = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) / cores
-    if not MIN_SPREAD_BYTES < share < MAX_SPREAD_BYTES:
+    megabytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) / MEGABYTE
+    if not 2 < megabytes < 128 * cores:
         return table
-    # Spark makes no split below 4 MB. Above that, ask how many splits get rows; no column is read.
-    busy = 0 if share < 2**21 else table.select(F.spark_partition_id()).distinct().count()
-    return table if busy > cores / 2 else table.repartition(cores)
+    tasks = min(cores, int(4 * megabytes))
+    # Spark makes no split below 4 MB. If there can be enough, ask how many of them get rows.
+    busy = 0 if megabytes / 4 < tasks / 2 else _busy_partitions(table)
+    return table if busy > tasks / 2 else table.repartition(tasks)
 
 
 def require_columns(df: DataFrame, schema: str) -> None:
@@ -76,3 +75,8 @@ def require_columns(df: DataFrame, schema: str) -> None:
             faults.append(f"{field.name} must be {wanted} but is {actual}")
     if faults:
         raise ValueError("unexpected input: " + "; ".join(faults))
+
+
+def _busy_partitions(table: DataFrame) -> int:
+    """How many partitions hold a row. This reads no column."""
+    return table.select(F.spark_partition_id()).distinct().count()
