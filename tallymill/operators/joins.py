@@ -14,16 +14,19 @@ def fits_broadcast(n_rows: int, n_columns: int, text_bytes: int = 0) -> bool:
     return 8 * n_rows * (n_columns + 1) + text_bytes <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure a table of flat columns, and mark it for broadcast only if it is small.
+def is_small(df: DataFrame) -> bool:
+    """Whether a table of flat columns is small enough to send to every executor.
 
-    A larger table is marked for a sort-merge join instead. Measuring computes the table, so
-    materialize an expensive one first.
+    Measuring computes the table, so materialize an expensive one first.
     """
     texts = [name for name, type_name in df.dtypes if type_name in ("string", "binary")]
     n_rows, *sizes = df.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
-    is_small = fits_broadcast(n_rows, len(df.columns), sum(size or 0 for size in sizes))
-    return df.hint("broadcast" if is_small else "merge")
+    return fits_broadcast(n_rows, len(df.columns), sum(size or 0 for size in sizes))
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast if it is small or else for a sort-merge join."""
+    return df.hint("broadcast" if is_small(df) else "merge")
 
 
 def join_on(

@@ -13,29 +13,29 @@ VERSION_PREFIX = "version-"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     if not filesystem.mkdirs(location):
         raise OSError(f"could not create {path}")
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI that a path stands for in this session."""
-    return _locate(spark, path)[1].toUri().toASCIIString()
+    return locate(spark, path)[1].toUri().toASCIIString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of a folder's entries. A missing folder has none."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
@@ -44,7 +44,7 @@ def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file of bookkeeping text."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
@@ -53,7 +53,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -68,10 +68,10 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     Raises ``FileExistsError`` before any work is done if ``path`` exists. A run that fails or is
     killed leaves nothing at ``path``, so it can simply be started again.
     """
-    filesystem, target = _locate(spark, path)
+    filesystem, target = locate(spark, path)
     if filesystem.exists(target):
         raise FileExistsError(f"the output path already exists: {path}")
-    _, staging = _locate(spark, f"{target.getParent().toString()}/.staging-{uuid.uuid4().hex}")
+    _, staging = locate(spark, f"{target.getParent().toString()}/.staging-{uuid.uuid4().hex}")
     draft = staging.suffix("/draft")
     try:
         yield draft.toString()
@@ -102,7 +102,7 @@ def _version_path(folder: str, number: int) -> str:
     return f"{folder}/{VERSION_PREFIX}{number:06d}"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its absolute form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.sources.folders import size_in_bytes
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string",
     "text_lines": (
@@ -47,14 +49,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, such as text that is about to be tokenized.
+    """Read a table whose rows are costly to process, such as text that is about to be tokenized."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """Make sure that the table which was read from ``path`` keeps all cores busy.
 
     A Parquet row group is read by one task, so a modest table may leave most cores idle. Such a
     table is dealt out to all of them. One that has row groups enough is not shuffled.
     """
-    table = read_table(spark, data_dir, name)
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    megabytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) / MEGABYTE
+    megabytes = size_in_bytes(spark, path) / MEGABYTE
     if not 2 < megabytes < 128 * cores:
         return table
     tasks = min(cores, int(4 * megabytes))
