@@ -77,7 +77,7 @@ def cut_segments(text: bytes, window: int, gram: int) -> Iterator[tuple]:
     A segment has so few windows that they all contain its middle. Two of them can be equal only if
     that middle recurs in the segment, which ``periodic`` says.
     """
-    most = max(1, window - gram)
+    most = window - gram + 1
     for base in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
         part = text[base : base + _WINDOWS_AT_ONCE + window - 1]
         anchors = _anchors(part, window, gram)

@@ -77,6 +77,11 @@ def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor(part,
     assert seen == windows_of(text, size)
 
 
+def test_a_text_without_repeats_uses_each_anchor_once():
+    segments = cut_segments(prose(5000, "unique").encode(), 400, 100)
+    assert set(Counter(anchor for _, _, anchor, _, _ in segments).values()) == {1}
+
+
 def test_odd_rows_match_brute_force(frame):
     passage, long = prose(200, "passage"), prose(25_000, "long")
     exact, short, twice = passage[:400], passage[500:899], prose(80, "twice")
