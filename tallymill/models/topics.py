@@ -1,132 +1,142 @@
-"""Recurring themes in files, by latent Dirichlet allocation (Blei, Ng and Jordan, 2003)."""
+"""Recurring themes in files, by a topic model that stays distributed.
 
+The model is latent Dirichlet allocation, fitted by expectation maximization on expected counts; see
+Asuncion et al., "On Smoothing and Inference for Topic Models" (2009). Every word takes part under
+its own name. Files are dealt into blocks, and the model is a table of how often each block's words
+fall to each topic. A pass sums that by word and hands the sums back to the blocks, which fit their
+files anew. So a word that is in every file moves once per block, and only one total per topic
+ever leaves the executors.
+"""
+
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallymill.operators.files import file_total, word_spread
 from tallymill.operators.joins import join_on
 from tallymill.operators.ordering import top_k_per_group
-from tallymill.session import materialize, task_count
+from tallymill.session import task_count
+from tallymill.sources.scratch import Scratch
+
+# A task fits about this many pairs of a file and a word at once.
+BLOCK_CELLS = 2**17
 
 
 @dataclass(frozen=True)
 class Topics:
     leading_words: DataFrame
-    """``topic, place, word, weight``: each theme's likeliest words and their probabilities."""
+    """``topic, place, word, weight``: each theme's leading words and their probabilities in it.
+
+    They are those that do most to set the theme apart from the text as a whole, so a word that is
+    frequent everywhere does not lead every theme.
+    """
 
     file_mixes: DataFrame
-    """``file_id, topic, weight``: shares that sum to 1, and are equal without a telling word."""
+    """``file_id, topic, weight``: positive shares that sum to 1."""
 
 
 @dataclass(frozen=True)
 class TopicModel:
     """The settings of a topic model.
 
-    A word tells of a theme if it recurs in ``min_files`` files but is not so common that more than
-    ``max_file_share`` of them have it. The model is a matrix of topics by slots that every task
-    holds, so its size must not grow with the text: the ``own_slots`` most widespread telling words
-    have a slot each, and all the others are hashed into ``shared_slots``.
+    Each of the ``passes`` over the table refines every file's mix in ``steps`` local steps. The
+    priors are counts that are added to each topic of a mix and to each word of a topic. A file with
+    more than ``max_part_words`` distinct words is fitted in parts, whose counts are then added.
     """
 
     n_topics: int = 10
     n_leading_words: int = 10
-    min_files: int = 3
-    max_file_share: float = 0.25
-    own_slots: int = 2**15
-    shared_slots: int = 2**12
-    passes: int = 10
+    passes: int = 8
+    steps: int = 20
+    mix_prior: float = 0.1
+    word_prior: float = 0.01
+    max_part_words: int = 2**14
     seed: int = 1
 
     def fit(self, file_counts: DataFrame) -> Topics:
         """Learn from ``file_id, word, n``."""
-        file_counts = materialize(file_counts)
-        slots = materialize(self._slots(file_counts))
-        n_slots = (slots.agg(F.max("slot")).first()[0] or 0) + 1
-        files = materialize(_count_vectors(file_counts, slots, n_slots))
-        model = self._train(files)
-        return Topics(self._leading_words(model, slots), self._file_mixes(model, files))
-
-    def _slots(self, file_counts: DataFrame) -> DataFrame:
-        """``word, slot`` for every telling word."""
-        n_files = file_total(file_counts).scalar()
-        max_files = F.greatest(n_files * self.max_file_share, F.lit(self.min_files))
-        is_telling = F.col("n_files").between(self.min_files, max_files)
-        telling = word_spread(file_counts).where(is_telling)
-        own = _rank_widest(telling, self.own_slots)
-        slot = F.coalesce("slot", self.own_slots + F.pmod(F.hash("word"), F.lit(self.shared_slots)))
-        return telling.join(own, "word", "left").select("word", slot.alias("slot"))
-
-    def _train(self, files: DataFrame) -> LDAModel:
-        if files.isEmpty():
-            # The estimator refuses an empty table, so a file without words stands in.
-            files = files.sparkSession.range(1).select(_sparse_vector(1, "array()", "array()"))
-        # Whole passes with steps near 1 make this batch variational Bayes. A flat prior on the
-        # mixes keeps files from clinging to the topic that the random start happens to favour.
-        return LDA(
-            k=self.n_topics,
-            maxIter=self.passes,
-            seed=self.seed,
-            subsamplingRate=1.0,
-            learningOffset=1e-3,
-            learningDecay=0.05,
-            docConcentration=[1.0],
-            optimizeDocConcentration=False,
-        ).fit(files)
-
-    def _leading_words(self, model: LDAModel, slots: DataFrame) -> DataFrame:
-        """A shared slot names no single word, so enough slots are listed to pass over them all."""
-        n_shared = max(model.vocabSize() - self.own_slots, 0)
-        terms = model.describeTopics(self.n_leading_words + n_shared).select(
-            "topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight")
-        )
-        named = terms.join(slots.where(F.col("slot") < self.own_slots), "slot")
-        top = top_k_per_group(named, ["topic"], [F.desc("weight"), "word"], self.n_leading_words)
+        scratch = Scratch(file_counts.sparkSession, "topics")
+        cells = scratch.finish(self._cells(scratch.keep(file_counts)))
+        topic = F.pmod("part", F.lit(self.n_topics))
+        at_random = [
+            F.sum(F.when(topic == number, F.col("n")).otherwise(0.0)).alias(name)
+            for number, name in enumerate(self._columns)
+        ]
+        model = scratch.keep(cells.groupBy("block", "word").agg(*at_random))
+        for _ in range(self.passes):
+            model = scratch.keep(self._refit(cells, model, by="word"))
+            scratch.release_all_but(cells, model)
+        parts = scratch.keep(self._refit(cells, model, by="file_id"))
+        scratch.release(cells)
+        return Topics(self._leading_words(model), self._file_mixes(parts))
+
+    @property
+    def _columns(self) -> list[str]:
+        return [f"topic_{number}" for number in range(self.n_topics)]
+
+    def _cells(self, file_counts: DataFrame) -> DataFrame:
+        """``block, part, file_id, word, n``. A part is known by a hash, and lies in one block."""
+        n_blocks = math.ceil(file_counts.count() / BLOCK_CELLS)
+        n_blocks = max(n_blocks, task_count(file_counts.sparkSession))
+        n_parts = F.ceil(F.count("*") / self.max_part_words).alias("n_parts")
+        sized = join_on(file_counts, file_counts.groupBy("file_id").agg(n_parts), ["file_id"])
+        part = F.xxhash64(F.lit(self.seed), "file_id", F.pmod(F.xxhash64("word"), "n_parts"))
+        block = F.pmod(F.hash(part), F.lit(n_blocks))
+        return sized.select(block.alias("block"), part.alias("part"), "file_id", "word", "n")
+
+    def _topic_sizes(self, model: DataFrame) -> np.ndarray:
+        totals = model.agg(*map(F.sum, self._columns)).first()
+        return np.array([total or 0.0 for total in totals]) + self.mix_prior
+
+    def _refit(self, cells: DataFrame, model: DataFrame, by: str) -> DataFrame:
+        """Fit each part's mix to the model, and sum the expected counts by block and ``by``."""
+        columns, sizes = self._columns, self._topic_sizes(model)
+        steps, mix_prior, floor = self.steps, self.mix_prior, self.word_prior / sizes.mean()
+
+        def fit_block(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
+            block = block.sort_by("part")
+            _, starts, lengths = np.unique(block["part"], return_index=True, return_counts=True)
+            rows = pc.index_in(block["word"], vocabulary["word"]).to_numpy()
+            counts = np.stack([vocabulary[name].to_numpy()[rows] for name in columns])
+            n = block["n"].to_numpy().astype(np.float32)
+            # A part's own share of a word is left out, or its rare words would tie it to its topic.
+            elsewhere = counts * np.maximum(1 - n / counts.sum(axis=0), 0)
+            likelihoods = (elsewhere / sizes[:, None] + floor).astype(np.float32)
+            mixes = np.ones((len(columns), len(starts)), np.float32)
+            for _ in range(steps):
+                expected = likelihoods * np.repeat(mixes, lengths, axis=1)
+                expected *= n / expected.sum(axis=0)
+                mixes = np.add.reduceat(expected, starts, axis=1) + mix_prior
+            fitted = pa.table([block["block"], block[by], *expected], ["block", by, *columns])
+            sums = fitted.group_by(["block", by], use_threads=False)
+            return sums.aggregate([(name, "sum") for name in columns]).rename_columns(
+                {f"{name}_sum": name for name in columns}
+            )
+
+        totals = {name: F.sum(name).over(Window.partitionBy("word")) for name in columns}
+        blocks = cells.groupBy("block").cogroup(model.withColumns(totals).groupBy("block"))
+        result = cells.select("block", by, *(F.lit(0.0).alias(name) for name in columns))
+        return blocks.applyInArrow(fit_block, result.schema.toNullable())
+
+    def _by_topic(self, counts: DataFrame, key: str) -> DataFrame:
+        """``key, topic, n, total``, with the key's total over all topics."""
+        sums = counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in self._columns))
+        total = sum(map(F.col, self._columns)).alias("total")
+        return sums.select(key, F.posexplode(F.array(self._columns)).alias("topic", "n"), total)
+
+    def _leading_words(self, model: DataFrame) -> DataFrame:
+        sizes = self._topic_sizes(model).tolist()
+        weight = F.col("n") / F.lit(sizes)[F.col("topic")]
+        words = self._by_topic(model, "word").where("n > 0").withColumn("weight", weight)
+        # The word's term in the divergence of the theme from the whole text.
+        distinction = F.col("weight") * F.log(F.col("weight") * sum(sizes) / F.col("total"))
+        top = top_k_per_group(words, ["topic"], [distinction.desc(), "word"], self.n_leading_words)
         return top.select("topic", "place", "word", "weight")
 
-    def _file_mixes(self, model: LDAModel, files: DataFrame) -> DataFrame:
-        weights = F.posexplode(vector_to_array(F.col("topicDistribution")))
-        mixes = model.transform(files).select("file_id", weights.alias("topic", "weight"))
-        # The model gives only zeros for an empty vector, and no zero otherwise.
-        return mixes.replace(0.0, 1 / self.n_topics, "weight")
-
-
-def _rank_widest(words: DataFrame, k: int) -> DataFrame:
-    """``word, slot`` for the ``k`` words in the most files, numbered from 0.
-
-    The cut-off is found first, or every partition would send ``k`` words to the ranking task.
-    """
-    levels = words.groupBy("n_files").count()
-    wider = F.sum("count").over(Window.orderBy(F.desc("n_files"))) - F.col("count")
-    cutoff = levels.withColumn("wider", wider).where(F.col("wider") < k).agg(F.min("n_files"))
-    widest_first = [F.desc("n_files"), "word"]
-    widest = words.where(F.col("n_files") >= cutoff.scalar()).orderBy(widest_first).limit(k)
-    slot = F.row_number().over(Window.orderBy(widest_first)) - 1
-    return widest.select("word", slot.alias("slot"))
-
-
-def _count_vectors(file_counts: DataFrame, slots: DataFrame, n_slots: int) -> DataFrame:
-    """``file_id, features``. However large a file is, it has at most ``n_slots`` entries."""
-    entry = F.when(F.isnotnull("slot"), F.struct("slot", "n"))
-    files = (
-        join_on(file_counts, slots, ["word"], "left")
-        .groupBy("file_id", "slot")
-        .agg(F.sum("n").alias("n"))
-        .repartition(task_count(file_counts.sparkSession), "file_id")
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .sortWithinPartitions("file_id")
-    )
-    return files.select("file_id", _sparse_vector(n_slots, "entries.slot", "entries.n"))
-
-
-def _sparse_vector(size: int, indices: str, values: str) -> Column:
-    """A ``features`` column. Going through the vector's JSON form needs no Python worker."""
-    fields = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
-    as_json = F.to_json(F.struct(F.expr(fields).alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"].alias("features")
+    def _file_mixes(self, parts: DataFrame) -> DataFrame:
+        weight = (F.col("n") + self.mix_prior) / (F.col("total") + self.n_topics * self.mix_prior)
+        return self._by_topic(parts, "file_id").select("file_id", "topic", weight.alias("weight"))

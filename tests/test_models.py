@@ -51,20 +51,42 @@ def test_a_corpus_can_win_on_its_prior_without_sharing_a_word(frame):
     assert_rows(guesses, [(9, 2, math.log(9 / 19) + math.log(1 / 4))])
 
 
-@pytest.mark.parametrize("own_slots", [1000, 100], ids=["own slots", "some shared slots"])
-def test_topics_recover_the_planted_themes(themed_lines, own_slots):
-    model = TopicModel(n_topics=10, n_leading_words=5, own_slots=own_slots, shared_slots=16)
-    topics = model.fit(word_count(themed_lines, by=["file_id"]))
-
+def assert_themes_recovered(lines, theme_of_file):
+    topics = TopicModel(n_topics=10, n_leading_words=5, max_part_words=500).fit(
+        word_count(lines, by=["file_id"])
+    )
     leading = topics.leading_words.collect()
     theme_of = {row.topic: row.word.split("-")[0] for row in leading if row.place == 1}
-    assert set(theme_of.values()) == set(THEMES)
-    assert sum(row.word.startswith(theme_of[row.topic]) for row in leading) >= 0.8 * 50
+    assert set(theme_of.values()) >= set(theme_of_file.values())
 
     mixes = topics.file_mixes
     main_topic = dict(mixes.groupBy("file_id").agg(F.max_by("topic", "weight")).collect())
-    assert sum(theme_of[main_topic[file]] == THEMES[file % 5] for file in range(200)) >= 180
-    assert_rows(mixes.where("file_id >= 200"), [(200, topic, 0.1) for topic in range(10)])
+    right = [theme_of[main_topic[file]] == theme for file, theme in theme_of_file.items()]
+    assert sum(right) >= 0.9 * len(right)
+    assert sum(row.word.startswith(theme_of[row.topic]) for row in leading) >= 0.8 * len(leading)
+
+
+def themed_text(theme, n_words, pick):
+    return " ".join(f"{theme}-{pick.randrange(25)}" for _ in range(n_words))
+
+
+def test_topics_recover_themes_among_words_that_all_files_share(themed_lines):
+    assert_themes_recovered(themed_lines, {file: THEMES[file % 5] for file in range(200)})
+
+
+@pytest.mark.parametrize("n_themes", [2, 3])
+def test_topics_recover_themes_that_fill_a_large_share_of_the_files(frame, n_themes):
+    pick, themes = random.Random(n_themes), {file: THEMES[file % n_themes] for file in range(300)}
+    lines = [(file, None, themed_text(theme, 40, pick)) for file, theme in themes.items()]
+    assert_themes_recovered(frame(lines, LINES), themes)
+
+
+def test_a_theme_of_the_rarest_words_of_a_large_vocabulary_is_found(frame):
+    """Each of 42,000 other words is in more files than any word of the theme."""
+    pick, others = random.Random(0), [f"other-{number}" for number in range(42_000)]
+    lines = [(file, None, " ".join(others[file % 6 :: 6])) for file in range(30)]
+    lines += [(file, None, themed_text("sea", 3000, pick)) for file in range(30, 34)]
+    assert_themes_recovered(frame(lines, LINES), dict.fromkeys(range(30, 34), "sea"))
 
 
 def test_every_file_with_a_word_gets_a_whole_mix(spark, data_dir):
