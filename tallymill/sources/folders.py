@@ -42,6 +42,21 @@ def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def find_visible(spark: SparkSession, path: str, pattern: str) -> str | None:
+    """Some file at or under a path whose name fits a glob pattern and is not hidden.
+
+    Hadoop does the matching, one level of folders at a time, so no listing comes to Python.
+    """
+    filesystem, level = locate(spark, path)
+    fits = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    while filesystem.globStatus(level):
+        for status in filesystem.globStatus(level, fits) or ():
+            if status.isFile():
+                return status.getPath().toString()
+        level = level.suffix("/[!_.]*")
+    return None
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file of bookkeeping text."""
     filesystem, location = locate(spark, path)

@@ -1,8 +1,10 @@
 """Folders of raw text files."""
 
 import uuid
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources import folders
@@ -18,24 +20,58 @@ TEXT_OPTIONS = {
     "ignoreMissingFiles": "false",
 }
 
+# Glob patterns of the endings, other than ".gz", by which Spark takes a file to be compressed.
+CODEC_SUFFIXES = (
+    ".G[zZ]",
+    ".gZ",
+    ".[gG][zZ][iI][pP]",
+    ".[bB][zZ]2",
+    ".[dD][eE][fF][lL][aA][tT][eE]",
+    ".[lL][zZ]4",
+    ".[sS][nN][aA][pP][pP][yY]",
+    ".[zZ][sS][tT]",
+    ".[zZ][sS][tT][dD]",
+)
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
+# Hadoop's mark of an unfinished upload, which Spark skips without a word.
+UPLOAD_SUFFIX = "._COPYING_"
+
+# Follows a name that ``unpack_files`` had to change. In that name, "%" and ":" are percent-encoded.
+ESCAPE_SUFFIX = ".%esc"
+
+
+def text_scan(spark: SparkSession, path: str, other_codecs: bool = False) -> DataFrame:
     """Read a file, or a folder and its subfolders, as one ``file_name, line_text`` per line.
 
-    Names that start with ``_`` or ``.`` are skipped, and compressed files are recognized by their
-    extension. Lines end at LF, CR or CRLF. A leading byte order mark is dropped, and malformed
-    UTF-8 becomes U+FFFD. A missing path or an unreadable file is an error.
+    Names that start with ``_`` or ``.`` are skipped, and names that end in ``.gz`` hold gzip. Lines
+    end at LF, CR or CRLF. A leading byte order mark is dropped, and malformed UTF-8 becomes U+FFFD.
+
+    A missing path or an unreadable file is an error. So is a file that Spark would skip, or would
+    decompress in another way, because of its name; ``other_codecs`` vouches that files named
+    ``.bz2``, ``.zst`` and so on are what they seem. What ``unpack_files`` wrote is always read.
     """
-    return decoded_lines(spark.read.options(**TEXT_OPTIONS).text(path))
+    lines = spark.read.options(**TEXT_OPTIONS).text(path)
+    refuse_suffixes(spark, path, [UPLOAD_SUFFIX, *(() if other_codecs else CODEC_SUFFIXES)])
+    return decoded_lines(lines)
+
+
+def refuse_suffixes(spark: SparkSession, path: str, suffixes: Sequence[str]) -> None:
+    """Fail, naming the file, rather than let Spark lose the lines of one with such an ending."""
+    if found := folders.find_visible(spark, path, "*{" + ",".join(suffixes) + "}"):
+        raise ValueError(f"{found} would not be read as plain text because of its name")
 
 
 def decoded_lines(raw: DataFrame) -> DataFrame:
     """Turn the rows of Spark's text source, batch or stream, into ``file_name, line_text``."""
-    # The name arrives encoded as in a URI, where "+" stands for itself and not for a space.
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return raw.select(
-        F.url_decode(encoded_name).alias("file_name"), F.make_valid_utf8("value").alias("line_text")
-    )
+
+    def percent_decoded(name: Column) -> Column:
+        # As in a URI's path, "+" stands for itself and not for a space.
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    stored, escape = percent_decoded(F.col("_metadata.file_name")), rf"\Q{ESCAPE_SUFFIX}\E(\.gz)?\z"
+    original = percent_decoded(F.regexp_replace(stored, escape, ""))
+    name = F.when(stored.rlike(escape), original).otherwise(stored)
+    return raw.select(name.alias("file_name"), F.make_valid_utf8("value").alias("line_text"))
 
 
 def write_text(df: DataFrame, path: str, text: str = "line_text") -> None:
@@ -53,12 +89,20 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each ``file_name, content`` row as a file in a shared folder, from the executors.
 
     A file takes its name only when it is complete, so the folder may be watched meanwhile, and a
-    retried task just writes the same bytes again.
+    retried task just writes the same bytes again. A name that Spark would misread is escaped, and
+    ``text_scan`` gives it back as it was.
     """
     spark = files.sparkSession
     folders.make_folder(spark, folder)
     uri = folders.to_uri(spark, folder).replace("s3a://", "s3://", 1)
 
+    def stored_name(name):
+        misread = (*CODEC_SUFFIXES, UPLOAD_SUFFIX, ESCAPE_SUFFIX, f"{ESCAPE_SUFFIX}.gz", ":*")
+        if not any(fnmatchcase(name, f"*{suffix}") for suffix in misread):
+            return name
+        codec = ".gz" if name.endswith(".gz") else ""
+        return name.replace("%", "%25").replace(":", "%3A") + ESCAPE_SUFFIX + codec
+
     def write_files(rows):
         from pyarrow.fs import FileSystem
 
@@ -69,6 +113,6 @@ def unpack_files(files: DataFrame, folder: str) -> None:
             draft = f"{root}/.draft-{uuid.uuid4().hex}"
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
-            filesystem.move(draft, f"{root}/{name}")
+            filesystem.move(draft, f"{root}/{stored_name(name)}")
 
     files.select("file_name", "content").foreachPartition(write_files)

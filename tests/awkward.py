@@ -49,6 +49,12 @@ TEXT_LINES = [
     (48, 9, 6, 0, "top " * 3 + " ".join(f"w{number}" for number in range(100)), at(6), at(6)),
 ]
 
+# Names under which Spark does not read a plain text file as one.
+MISLEADING_NAMES = [
+    *["a.bz2", "a.snappy", "a.lz4", "a._COPYING_", "a.GZ", "a.gzip", "a.deflate", "a.zst"],
+    "log 12:00.txt",
+]
+
 TEXT_FILES = [
     ("mixed ends.txt", BOM + b"a b\r\nc\rd\n\nbad\xff bad\xfe", at(0)),
     ("packed.gz", gzip.compress(BOM + b"zip\n") + gzip.compress(b"zip again"), at(1)),
@@ -62,6 +68,9 @@ TEXT_FILES = [
     ("_hidden", b"secret", at(0)),
     ("_key=value", b"secret", at(20)),
     (".hidden.gz", b"not even gzip", at(40)),
+    *((name, b"hello world", at(20)) for name in MISLEADING_NAMES),
+    ("at 12:00 +5%.gz", gzip.compress(b"hello zip"), at(20)),
+    ("a%3A.%esc", b"looks escaped", at(20)),
 ]
 
 CORPORA = [
