@@ -1,10 +1,11 @@
 """Jobs that bring a stored table up to date batch by batch, and can be stopped at any moment."""
 
-from collections.abc import Container
+from collections.abc import Container, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.functions.arithmetic import exact_sum
 from tallymill.functions.validity import report_fault
@@ -22,18 +23,19 @@ MAX_SCANS = 4
 
 
 def weekly_batches(
-    df: DataFrame, time: str, until: date = date.max, done: Container[str] = ()
+    df: DataFrame, time: str, until: date | None, done: Container[str] = ()
 ) -> list[tuple[date, DataFrame]]:
     """The Monday and the rows of each calendar week of a non-null timestamp, oldest first.
 
     A week is left out if its Monday is in ``done``, or if it is not over when the day ``until``
-    begins. A long backlog is first copied into weekly folders, so that each batch reads only one.
+    begins; ``None`` says that the input is complete. A long backlog is first copied into weekly
+    folders, so that each batch reads only one.
     """
-    weekly = df.withColumn("_week", F.trunc(F.to_date(time), "week"))
+    weekly = df.withColumn("_week", _monday(time))
     mondays = [
         monday
         for (monday,) in sorted(weekly.select("_week").distinct().collect())
-        if str(monday) not in done and until - monday >= timedelta(weeks=1)
+        if str(monday) not in done and (until is None or until - monday >= timedelta(weeks=1))
     ]
     if len(mondays) > MAX_SCANS:
         path = scratch_path(df.sparkSession, "weeks")
@@ -42,6 +44,29 @@ def weekly_batches(
     return [(monday, weekly.where(F.col("_week") == monday).drop("_week")) for monday in mondays]
 
 
+def week_ids(
+    table: MergeTable, rows: DataFrame, monday: Column, key: Sequence[str]
+) -> dict[date, str]:
+    """A batch id for each week: its Monday, and the number and a checksum of its distinct keys.
+
+    A week can be merged only once. If the table has it with other rows, this raises an error
+    rather than lose the difference.
+    """
+    keys = rows.select(monday.alias("_week"), *key).distinct()
+    weeks = keys.groupBy("_week").agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*key))))
+    ids = {week: f"{week}_{n_keys}_{checksum}" for week, n_keys, checksum in weeks.collect()}
+    applied = applied_weeks(table)
+    changed = sorted(str(week) for week, new in ids.items() if applied.get(str(week), new) != new)
+    if changed:
+        raise ValueError(f"these weeks were already merged with other rows: {', '.join(changed)}")
+    return ids
+
+
+def applied_weeks(table: MergeTable) -> dict[str, str]:
+    """The id of the batch that brought each Monday's week."""
+    return {batch.partition("_")[0]: batch for batch in table.applied_batches()}
+
+
 class WordTotals:
     """A stored table of ``word, n, first_week, last_week``, fed one week of lines at a time."""
 
@@ -52,24 +77,30 @@ class WordTotals:
     def add_week(self, monday: date, lines: DataFrame) -> bool:
         """Merge in a complete week unless it is already there, and tell whether it was new.
 
-        A line and its copies are shipped at the same time, so repeats never cross weeks.
+        A line and its copies are shipped at the same time, so repeats never cross weeks. Fails if
+        the week is there with other lines.
         """
-        week = F.lit(monday)
-        tokens = tokenize(distinct_lines(lines, "line_text")).select(
-            "word", F.lit(1).alias("n"), week.alias("first_week"), week.alias("last_week")
-        )
-        return self.table.apply(monday, tokens)
+        ids = week_ids(self.table, lines, F.lit(monday), ["line_id"])
+        return monday in ids and self.table.apply(ids[monday], self._tokens(monday, lines))
 
-    def load(self, lines: DataFrame, until: date = date.max) -> DataFrame:
+    def load(self, lines: DataFrame, until: date | None) -> DataFrame:
         """Add the weeks of ``shipped_at`` that are missing, and return the table.
 
-        A week is added only once, so pass today as ``until`` if lines are still arriving.
+        Pass today as ``until`` if lines are still arriving, or ``None`` if they are complete.
+        Fails, changing nothing, if a week is there with other lines.
         """
-        done = self.table.applied_batches()
-        for monday, batch in weekly_batches(lines, "shipped_at", until, done):
-            self.add_week(monday, batch)
+        ids = week_ids(self.table, lines, _monday("shipped_at"), ["line_id"])
+        for monday, batch in weekly_batches(lines, "shipped_at", until, applied_weeks(self.table)):
+            self.table.apply(ids[monday], self._tokens(monday, batch))
         return self.table.read()
 
+    @staticmethod
+    def _tokens(monday: date, lines: DataFrame) -> DataFrame:
+        week = F.lit(monday)
+        return tokenize(distinct_lines(lines, "line_text")).select(
+            "word", F.lit(1).alias("n"), week.alias("first_week"), week.alias("last_week")
+        )
+
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("word").agg(
@@ -93,14 +124,16 @@ class TaskTallies:
         self.quarantine.apply(batch_id, rejected(reports, report_fault()))
         return self.table.apply(batch_id, reports)
 
-    def load(self, reports: DataFrame, until: date = date.max) -> DataFrame:
+    def load(self, reports: DataFrame, until: date | None) -> DataFrame:
         """Add the weeks of ``reported_at`` that are missing, and return the table.
 
-        A week is added only once, so pass today as ``until`` if reports are still arriving.
+        Pass today as ``until`` if reports are still arriving, or ``None`` if they are complete.
+        Fails, changing nothing, if a week is there with other reports.
         """
-        done = self.table.applied_batches()
-        for monday, batch in weekly_batches(reports, "reported_at", until, done):
-            self.add_batch(monday, batch)
+        time = "reported_at"
+        ids = week_ids(self.table, reports, _monday(time), StructType.fromDDL(REPORT_SCHEMA).names)
+        for monday, batch in weekly_batches(reports, time, until, applied_weeks(self.table)):
+            self.add_batch(ids[monday], batch)
         return self.table.read()
 
 
@@ -117,7 +150,11 @@ class RangeTallies:
         ``max_batches`` ends the run early, to fit a maintenance window, say.
         """
         missing = materialize(valid_ranges(ranges).join(self.table.read(), "range_id", "left_anti"))
-        batches = weekly_batches(missing, "submitted_at")[:max_batches]
+        batches = weekly_batches(missing, "submitted_at", until=None)[:max_batches]
         for batch_id, (_, batch) in enumerate(batches, start=len(self.table.applied_batches())):
             self.table.apply(batch_id, tally_ranges(batch, ["range_id"]))
         return len(batches)
+
+
+def _monday(time: str) -> Column:
+    return F.trunc(F.to_date(time), "week")

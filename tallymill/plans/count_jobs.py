@@ -97,7 +97,7 @@ FROM count_exports LEFT JOIN valid USING (export_id, line_no) GROUP BY export_id
 def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of word totals week by week, never counting an earlier week's text again."""
     totals = WordTotals(spark, scratch_path(spark, "word-totals"))
-    return totals.load(read_table(spark, data_dir, "text_lines"))
+    return totals.load(read_table(spark, data_dir, "text_lines"), until=None)
 
 
 WORD_TOTALS_UPSERT_SQL = f"""

@@ -29,7 +29,7 @@ LEFT JOIN {sql.CURRENT_REPORTS} USING (job_id) GROUP BY job_id, n_rejected
 def task_tally_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of each task's current tally from its reports, week by week."""
     tallies = TaskTallies(spark, scratch_path(spark, "task-tallies"))
-    return tallies.load(read_table(spark, data_dir, "task_tallies"))
+    return tallies.load(read_table(spark, data_dir, "task_tallies"), until=None)
 
 
 TASK_TALLY_UPSERT_SQL = f"SELECT job_id, task_id, is_inside, attempt, n FROM {sql.CURRENT_REPORTS}"

@@ -1,17 +1,23 @@
 """What the batch jobs do besides their result: checks, quarantine, reruns and restarts."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import estimates, word_counts
-from tallymill.jobs.incremental import RangeTallies, TaskTallies, WordTotals, weekly_batches
+from tallymill.jobs.incremental import (
+    RangeTallies,
+    TaskTallies,
+    WordTotals,
+    applied_weeks,
+    weekly_batches,
+)
 from tallymill.plans import count_jobs, halton_points, task_reports
 from tallymill.sources.sequencefile import sequencefile_scan
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import SCHEMAS, read_table
 from tests.awkward import at
 from tests.support import assert_matches_sql, assert_rows, final_plan, rows
 
@@ -143,16 +149,46 @@ def test_word_totals_resume_without_recounting_earlier_weeks(spark, table, awkwa
     lines = table("text_lines")
     WordTotals(spark, str(tmp_path)).load(lines, until=date(2026, 3, 12))
     restarted = WordTotals(spark, str(tmp_path))
-    assert restarted.table.applied_batches() == {"2026-03-02"}
+    assert set(applied_weeks(restarted.table)) == {"2026-03-02"}
 
     is_old = F.to_date("shipped_at") < date(2026, 3, 9)
     altered = lines.withColumn("line_text", F.when(is_old, "again").otherwise(F.col("line_text")))
     for _ in range(2):
-        assert_matches_sql(restarted.load(altered), count_jobs.WORD_TOTALS_UPSERT_SQL, awkward_dir)
+        totals = restarted.load(altered, until=None)
+        assert_matches_sql(totals, count_jobs.WORD_TOTALS_UPSERT_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job, name, row",
+    [
+        (WordTotals, "text_lines", lambda key, time: (key, 1, None, 0, "word", None, time)),
+        (TaskTallies, "task_tallies", lambda key, time: (1, 1, key, True, 5, time)),
+    ],
+    ids=["words", "tasks"],
+)
+def test_a_week_that_has_grown_is_refused_and_the_last_week_counts(
+    spark, frame, tmp_path, job, name, row
+):
+    def load(*keys_and_times):
+        table = frame([row(*one) for one in keys_and_times], SCHEMAS[name])
+        return rows(job(spark, str(tmp_path)).load(table, until=None))
+
+    monday, wednesday = (0, at(2)), (1, at(4))
+    first = load(monday)
+    for grown in [(monday, wednesday), (wednesday,)]:
+        with pytest.raises(ValueError, match="already merged with other rows: 2026-03-09"):
+            load(*grown)
+    assert load(monday, monday) == first != load(monday, (2, datetime(9999, 12, 31)))
+
+
+def test_a_range_of_the_last_week_is_tallied(spark, frame, tmp_path):
+    tallies = RangeTallies(spark, str(tmp_path))
+    tallies.resume(frame([(1, 1, 0, 8, datetime(9999, 12, 31))], SCHEMAS["index_ranges"]))
+    assert_rows(tallies.table.read(), [(1, 7, 1)])
 
 
 def test_task_tallies_ignore_batch_order_and_replays(spark, table, awkward_dir, tmp_path):
-    batches = list(weekly_batches(table("task_tallies"), "reported_at"))
+    batches = weekly_batches(table("task_tallies"), "reported_at", until=None)
     was_new = [TaskTallies(spark, str(tmp_path)).add_batch(*batch) for batch in batches[::-1] * 2]
     assert was_new == [True] * 4 + [False] * 4
 
