@@ -58,37 +58,31 @@ def kv_text_sink(
 def kv_text_scan(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read what ``kv_text_sink`` wrote as any folder columns and ``key, value``.
 
-    ``numbered`` adds ``line_no``, the place in the whole output, for one more pass. The windows
-    here span one file, which one task wrote.
+    ``numbered`` adds ``line_no``, the place in the whole output, which takes a window over each
+    file. Without it no line is shuffled, except in the rare file that starts with U+FEFF.
     """
     scan = spark.read.text(path, lineSep="\n")
-    tagged = scan.select(
+    lines = scan.select(
         "*",
         _file(),
         F.col("_metadata.file_size").alias("_file_size"),
         F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_row"),
     )
-    in_file = Window.partitionBy("_file").orderBy("_split_start", "_row")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    line_no = F.row_number().over(in_file)
-
-    # Spark drops U+FEFF at the start of a file, but here it would be part of the first key. It
-    # shows as three bytes that the file's lines do not account for.
-    unread = F.col("_file_size") - F.sum(F.octet_length("value") + 1).over(whole_file)
-    lost_mark = (line_no == 1) & (unread == len(BYTE_ORDER_MARK.encode()))
-    mark = F.when(lost_mark, BYTE_ORDER_MARK).otherwise("")
-
-    lines = tagged.select(
+    columns = [
         *scan.columns[1:],
-        F.concat(mark, F.substring_index("value", "\t", 1)).alias("key"),
+        F.substring_index("value", "\t", 1).alias("key"),
         F.substring_index("value", "\t", -1).alias("value"),
-        line_no.alias("line_no"),
-        "_file",
-    )
+    ]
     if numbered:
-        return _continue_across_files(lines, "line_no", scan)
-    return lines.drop("line_no", "_file")
+        lines = _continue_across_files(_number_within_files(lines), "line_no", scan)
+        return lines.select(*columns, "line_no")
+
+    files = lines.groupBy("_file", "_file_size").agg(F.sum(_line_bytes()).alias("n_read"))
+    if marked := [file for file, *_ in files.where(_has_lost_mark(F.col("n_read"))).collect()]:
+        is_marked = F.col("_file").isin(marked)
+        mended = _number_within_files(lines.where(is_marked)).drop("line_no")
+        lines = lines.where(~is_marked).unionByName(mended)
+    return lines.select(columns)
 
 
 def read_counts(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
@@ -105,6 +99,29 @@ def _file() -> Column:
     return F.col("_metadata.file_path").alias("_file")
 
 
+def _number_within_files(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` within each file, which one task wrote, and restore a leading U+FEFF."""
+    in_file = Window.partitionBy("_file").orderBy("_split_start", "_row")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    line_no = F.row_number().over(in_file)
+    lost_mark = (line_no == 1) & _has_lost_mark(F.sum(_line_bytes()).over(whole_file))
+    value = F.concat(F.when(lost_mark, BYTE_ORDER_MARK).otherwise(""), "value")
+    ordered = lines.withColumn("_row", F.monotonically_increasing_id())
+    return ordered.withColumns({"value": value, "line_no": line_no}).drop("_row")
+
+
+def _line_bytes() -> Column:
+    return F.octet_length("value") + 1
+
+
+def _has_lost_mark(n_read: Column) -> Column:
+    """Spark drops U+FEFF at the start of a file, but here it would be part of the first key.
+
+    It shows as three bytes that the file's lines do not account for.
+    """
+    return F.col("_file_size") - n_read == len(BYTE_ORDER_MARK.encode())
+
+
 def _continue_across_files(rows: DataFrame, place: str, scan: DataFrame) -> DataFrame:
     """Turn places within each ``_file`` into places in the whole scan.
 
