@@ -43,6 +43,21 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key, of non-null numbers or dates, occurs in a cached batch.
+
+    The batch's range of keys is pushed into the scan, which skips most of a table that is sorted
+    by them. Its keys are broadcast if they are few, so that no other stored row is shuffled.
+    """
+    wanted = batch.select(*keys).distinct()
+    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
+    n_keys, *bounds = wanted.agg(F.count("*"), *ranges).first()
+    for key, (low, high) in zip(keys, bounds):
+        stored = stored.where(F.col(key).between(low, high))
+    strategy = "broadcast" if fits_broadcast(n_keys, len(keys)) else "merge"
+    return stored.join(wanted.hint(strategy), list(keys), "left_semi")
+
+
 def union_by_name(*parts: DataFrame) -> DataFrame:
     """Union tables by column name, with null where a table lacks a column.
 

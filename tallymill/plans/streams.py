@@ -87,7 +87,7 @@ def stream_tally_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's estimate, kept current from the attempts whose two sides have both arrived."""
     job = JobEstimates(spark, *_folders(spark))
     estimates = replay(job, read_table(spark, data_dir, "task_tallies"), "reported_at")
-    return estimates.drop("as_of_batch")
+    return estimates
 
 
 STREAM_TALLY_ESTIMATE_SQL = f"""

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,7 +26,11 @@ class MergeTable:
     Every batch ends in one rename, which both shows its rows and records its id. So readers never
     see half a batch, and a batch that is offered again is recognized. The table is rewritten as a
     new version only once the later batches outweigh the base or number ``max_pending``, so a small
-    batch does not pay for a large table. Older versions are left to the owner's retention policy.
+    batch does not pay for a large table.
+
+    Superseded versions stay, for readers that still use them. With ``keep_versions``, this object
+    removes all but that many of the versions which it has written itself. What earlier runs wrote
+    is left to the owner's retention policy.
 
     ``sort_by`` orders the rows within each file, which lets filters on it skip row groups.
     """
@@ -37,14 +41,24 @@ class MergeTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     sort_by: Sequence[str] = ()
     max_pending: int = 30
+    keep_versions: int | None = None
+    _own_versions: list[str] = field(default_factory=list, init=False, compare=False, repr=False)
+
+    def __post_init__(self):
+        if self.keep_versions is not None and self.keep_versions < 1:
+            raise ValueError("the newest version must be kept")
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later batches do not change the result."""
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as of now. Later batches do not change the result.
+
+        ``only`` picks rows by their key before they are merged, so the others are never shuffled.
+        """
         version = folders.latest_version(self.spark, self.path)
         if version is None:
             return self.spark.createDataFrame([], self.schema).limit(0)
         pending = self._pending(version)
         rows = self._stored_rows(version, pending)
+        rows = only(rows) if only else rows
         return self._merged(rows) if pending else rows
 
     def applied_batches(self) -> set[str]:
@@ -80,6 +94,10 @@ class MergeTable:
             self._write(changes, f"{draft}/base")
             in_base = "\n".join(sorted({*applied, batch}))
             folders.write_note(self.spark, f"{draft}/_batches", in_base)
+        self._own_versions.append(folders.latest_version(self.spark, self.path))
+        while self.keep_versions and len(self._own_versions) > self.keep_versions:
+            filesystem, superseded = folders.locate(self.spark, self._own_versions.pop(0))
+            filesystem.delete(superseded, True)
         return True
 
     def _pending(self, version: str) -> list[str]:

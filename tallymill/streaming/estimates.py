@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.arithmetic import PI_SCALE, ratio
 from tallymill.functions.geometry import in_circle
 from tallymill.functions.validity import range_fault
-from tallymill.operators.joins import broadcast_if_small, union_by_name
+from tallymill.operators.joins import union_by_name, with_keys_of
 from tallymill.operators.ranges import tally_ranges, valid_ranges
 from tallymill.operators.reports import TASK, latest_attempts, pair_sides
 from tallymill.operators.screening import rejected
@@ -62,20 +62,26 @@ class JobEstimates(StreamJob):
     """``job_id, n_tasks, n_inside, n_outside, estimate`` over arriving task reports.
 
     The state store pairs the two sides of each attempt, however far apart they arrive. ``tasks``
-    keeps each task's highest complete attempt, and the jobs that a batch touches are summed anew.
+    keeps each task's highest complete attempt. A batch looks up only its own tasks there, and adds
+    to each job what they have changed by.
     """
 
     input_table = "task_tallies"
 
     @property
     def result(self) -> MergeTable:
-        schema = f"job_id bigint, as_of_batch bigint, n_tasks bigint, {TALLY}, estimate double"
-        return self.table("estimates", schema, self._newest)
+        schema = f"job_id bigint, n_tasks bigint, {TALLY}, estimate double"
+        return self.table("estimates", schema, partial(_pool, key="job_id", counter="n_tasks"))
 
     @property
     def tasks(self) -> MergeTable:
         schema = f"job_id bigint, task_id bigint, attempt int, {TALLY}"
-        return self.table("tasks", schema, latest_attempts)
+        return self.table("tasks", schema, latest_attempts, sort_by=TASK)
+
+    @property
+    def written_last(self) -> MergeTable:
+        """The changes are measured against ``tasks``, so it must not move before they are in."""
+        return self.tasks
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return pair_sides(stream, [*TASK, "attempt"])
@@ -83,18 +89,17 @@ class JobEstimates(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            touched = broadcast_if_small(batch.select("job_id").distinct())
+            before = self.tasks.read(only=partial(with_keys_of, batch=batch, keys=TASK))
+            after = latest_attempts(before.unionByName(batch.select(before.columns)))
+            self.result.apply(batch_id, self._signed(after, 1).union(self._signed(before, -1)))
             self.tasks.apply(batch_id, batch)
-            tasks = self.tasks.read().join(touched, "job_id", "left_semi")
-            estimates = _pool(tasks.withColumn("n_tasks", F.lit(1)), "job_id", "n_tasks")
-            self.result.apply(batch_id, estimates.withColumn("as_of_batch", F.lit(batch_id)))
         finally:
             batch.unpersist()
 
     @staticmethod
-    def _newest(estimates: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("as_of_batch", "n_tasks", *SIDES, "estimate")).alias("newest")
-        return estimates.groupBy("job_id").agg(newest).select("job_id", "newest.*")
+    def _signed(tasks: DataFrame, sign: int) -> DataFrame:
+        sides = ((sign * F.col(side)).alias(side) for side in SIDES)
+        return tasks.select("job_id", F.lit(sign).alias("n_tasks"), *sides)
 
 
 class SlidingInsideShare(StreamJob):

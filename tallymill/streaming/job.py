@@ -33,6 +33,7 @@ class StreamJob(ABC):
 
     No job sets a watermark, because rows count however late they are. Their state therefore grows
     with the number of distinct keys, and is kept in RocksDB unless the session names a store.
+    ``keep_versions`` is the retention setting of the job's tables.
     """
 
     input_table: str
@@ -42,12 +43,24 @@ class StreamJob(ABC):
     """The table that the job exists to keep."""
 
     def __init__(
-        self, spark: SparkSession, input_path: str, output_path: str, max_batch_bytes: int = 2**36
+        self,
+        spark: SparkSession,
+        input_path: str,
+        output_path: str,
+        max_batch_bytes: int = 2**36,
+        keep_versions: int | None = None,
     ):
         self.spark = spark
         self.input_path = input_path
         self.output_path = output_path
         self.max_batch_bytes = max_batch_bytes
+        self.keep_versions = keep_versions
+        self._tables: dict[str, MergeTable] = {}
+
+    @property
+    def written_last(self) -> MergeTable:
+        """The table that shows a micro-batch to be finished."""
+        return self.result
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or else just once."""
@@ -86,7 +99,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the job's tables, and into ``result`` last."""
+        """Merge one micro-batch into the job's tables, ending with ``written_last``."""
 
     def reader(self) -> DataStreamReader:
         return self.spark.readStream.options(
@@ -100,10 +113,12 @@ class StreamJob(ABC):
         merge: Callable[[DataFrame], DataFrame] | None = None,
         sort_by: Sequence[str] = (),
     ) -> MergeTable:
-        return MergeTable(self.spark, f"{self.output_path}/{name}", schema, merge, sort_by)
+        path, kept = f"{self.output_path}/{name}", self.keep_versions
+        table = MergeTable(self.spark, path, schema, merge, sort_by, keep_versions=kept)
+        return self._tables.setdefault(name, table)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.result.applied_batches():
+        if str(batch_id) in self.written_last.applied_batches():
             # Spark saves a batch's state only when all of its rows are read.
             batch.write.format("noop").mode("append").save()
         else:

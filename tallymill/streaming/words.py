@@ -5,12 +5,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import with_keys_of
 from tallymill.operators.screening import accepted, rejected
 from tallymill.operators.tallies import sum_by_key
 from tallymill.operators.words import StopWords, stop_word_filter, tokenize
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
-from tallymill.sources.text import TEXT_OPTIONS, decoded_lines, unpack_files
+from tallymill.sources.text import (
+    CODEC_SUFFIXES,
+    TEXT_OPTIONS,
+    decoded_lines,
+    refuse_suffixes,
+    unpack_files,
+)
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.redelivery import drop_redeliveries
 
@@ -40,7 +47,11 @@ class WordStream(StreamJob):
 
 
 class FolderWordTotals(WordStream):
-    """``word, n`` over raw text files. Each file counts once, whatever its age or content."""
+    """``word, n`` over raw text files. Each file counts once, whatever its age or content.
+
+    An unfinished Hadoop upload counts once it has its real name. A name that suggests another
+    compression than gzip stops the job, unless the file came through ``land``.
+    """
 
     @property
     def result(self) -> MergeTable:
@@ -53,6 +64,7 @@ class FolderWordTotals(WordStream):
         unpack_files(rows, self.input_path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        refuse_suffixes(self.spark, self.input_path, CODEC_SUFFIXES)
         self.result.apply(batch_id, self.occurrences(batch))
 
 
@@ -99,6 +111,13 @@ class HourlyTopWords(WordStream):
         return self.table("set_aside", f"{SCHEMAS[self.input_table]}, reason string")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self._store_cached(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
         deadline = F.col("written_at") + F.expr(f"INTERVAL {self.max_delay}")
         is_late = F.col("shipped_at") > deadline
         fault = F.when(deadline.isNull(), "undated").when(is_late, "too late")
@@ -109,8 +128,7 @@ class HourlyTopWords(WordStream):
         )
         self.counts.apply(batch_id, self.occurrences(timely, *HOUR))
 
-        first_day, last_day = timely.agg(F.min("written_on"), F.max("written_on")).first()
-        touched = self.counts.read().where(F.col("written_on").between(first_day, last_day))
+        touched = self.counts.read(only=partial(with_keys_of, batch=timely, keys=HOUR))
         leaders = touched.groupBy(HOUR).agg(
             F.min(F.struct(-F.col("n"), "word"))["word"].alias("word"),
             F.max("n").alias("n"),

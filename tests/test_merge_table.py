@@ -55,6 +55,15 @@ def test_a_reader_keeps_its_view_while_batches_arrive(table, frame):
     assert_rows(view, [("a", 1)])
 
 
+def test_retention_removes_only_the_tables_own_superseded_versions(table, frame, tmp_path):
+    table.apply("earlier-run", frame([("a", 1)], COUNTS))
+    tidy = replace(table, max_pending=0, keep_versions=2)
+    for batch_id in range(4):
+        tidy.apply(batch_id, frame([("a", 1)], COUNTS))
+    assert sorted(int(path.name[-6:]) for path in tmp_path.glob("version-*")) == [1, 4, 5]
+    assert_rows(tidy.read(), [("a", 5)])
+
+
 def test_failed_and_abandoned_writes_are_never_seen(table, frame, tmp_path):
     batch = frame([("a", 1)], COUNTS)
     table.apply(0, batch)

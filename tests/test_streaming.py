@@ -17,7 +17,7 @@ from tallymill.streaming.words import (
     HourlyTopWords,
 )
 from tests.awkward import at
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan, shuffled_rows
 
 
 @pytest.fixture
@@ -128,9 +128,25 @@ def test_an_attempt_replaces_a_lower_one_only_when_both_sides_are_in(spark, fold
     job = JobEstimates(spark, *folders)
     reports = [(1, 7, 0, True, 30, at(0)), (1, 7, 0, False, 10, at(0)), (1, 7, 1, True, 1, at(0))]
     deliver(job, reports, crash_after=job.result)
-    assert_rows(job.result.read().drop("as_of_batch"), [(7, 1, 30, 10, 3.0)])
+    assert_rows(job.result.read(), [(7, 1, 30, 10, 3.0)])
     deliver(job, [(1, 7, 1, False, 3, at(90)), (1, 7, 0, True, 99, at(90))], crash_after=job.tasks)
-    assert_rows(job.result.read().drop("as_of_batch"), [(7, 1, 1, 3, 1.0)])
+    assert_rows(job.result.read(), [(7, 1, 1, 3, 1.0)])
+
+
+def test_a_batch_of_one_task_does_not_shuffle_the_stored_ones(spark, folders, frame, monkeypatch):
+    job = JobEstimates(spark, *folders)
+    history = spark.range(20_000).selectExpr(
+        "7L AS job_id", "id AS task_id", "0 AS attempt", "3L AS n_inside", "1L AS n_outside"
+    )
+    job.store(history, 0)
+    job.store(frame([(7, 5, 1, 0, 0)], job.tasks.schema), 1)
+
+    changes, apply = [], MergeTable.apply
+    monkeypatch.setattr(MergeTable, "apply", lambda *call: changes.append(call[2]) or apply(*call))
+    job.store(frame([(7, 5, 2, 6, 2)], job.tasks.schema), 2)
+    assert_rows(job.result.read(), [(7, 20_000, 60_003, 20_001, 3.0)])
+    assert 0 < sum(map(shuffled_rows, changes)) < 20
+    assert "GreaterThanOrEqual(job_id,7)" in final_plan(changes[0])
 
 
 def test_a_late_point_corrects_its_stored_windows(spark, folders, deliver):

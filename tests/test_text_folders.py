@@ -1,3 +1,4 @@
+import bz2
 import gzip
 
 import pytest
@@ -6,6 +7,8 @@ from pyspark.errors import AnalysisException
 from tallymill.jobs.word_counts import count_folder
 from tallymill.plans import count_jobs, formats, streams
 from tallymill.sources.text import text_scan, unpack_files, write_text
+from tallymill.streaming.words import FolderWordTotals
+from tests.awkward import MISLEADING_NAMES
 from tests.brute_force import count_words, folder_lines
 from tests.support import assert_rows, settings
 
@@ -67,6 +70,27 @@ def test_a_damaged_file_fails_the_job_and_a_rerun_succeeds(spark, folder, tmp_pa
     assert_rows(count_folder(spark, str(folder), str(tmp_path / "output")).top(), [("c", 1000)])
 
 
+@pytest.mark.parametrize("name", MISLEADING_NAMES)
+def test_a_misleading_name_in_a_users_folder_fails_by_name(spark, folder, name):
+    (folder / "deeper").mkdir()
+    (folder / "deeper" / name).write_text("hello world")
+    with pytest.raises(Exception, match=name.split()[-1]):
+        text_scan(spark, str(folder)).collect()
+
+
+def test_a_misleading_name_stops_a_stream(spark, folder, tmp_path):
+    (folder / "a.bz2").write_text("hello world")
+    with pytest.raises(Exception, match="a.bz2 would not be read"):
+        FolderWordTotals(spark, str(folder), str(tmp_path / "output")).catch_up()
+
+
+def test_other_codecs_are_read_on_request(spark, tmp_path):
+    (tmp_path / "a.bz2").write_bytes(bz2.compress(b"packed"))
+    with pytest.raises(ValueError, match="a.bz2"):
+        text_scan(spark, str(tmp_path / "a.bz2"))
+    assert_rows(text_scan(spark, str(tmp_path), other_codecs=True), [("a.bz2", "packed")])
+
+
 def test_written_text_keeps_a_leading_byte_order_mark(spark, frame, tmp_path):
     write_text(frame([("\ufeffa",), (None,)], "line_text string"), str(tmp_path / "text"))
     assert_rows(text_scan(spark, str(tmp_path / "text")).select("line_text"), [(" \ufeffa",)])
