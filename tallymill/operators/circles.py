@@ -18,7 +18,8 @@ from tallymill.operators.grid import (
 )
 from tallymill.operators.joins import join_on, union_by_name
 from tallymill.operators.ranges import expand_slices, slice_ranges, valid_ranges
-from tallymill.session import materialize, task_count
+from tallymill.session import task_count
+from tallymill.sources.scratch import Scratch
 
 
 def usable_circles(circles: DataFrame, *columns: str) -> DataFrame:
@@ -69,9 +70,10 @@ def recenter_circles(points: DataFrame, circles: DataFrame, steps: int = 5) -> D
     grid = Grid.fit(current)
     distinct = _finite(points, "point_id").distinct().drop("point_id")
     points = distinct.coalesce(task_count(points.sparkSession)).persist()
+    scratch = Scratch(points.sparkSession, "mean-shift")
     try:
         for _ in range(steps + 1):
-            measured = materialize(
+            measured = scratch.finish(
                 union_by_name(join_containing(points, current, grid), current)
                 .groupBy(columns)
                 .agg(

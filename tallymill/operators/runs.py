@@ -16,6 +16,7 @@ from tallymill.operators.ranges import expand_ranges, tally_ranges, valid_ranges
 from tallymill.operators.scans import group_sum, max_before, previous, running_sum, scan
 from tallymill.operators.tallies import SIDES, sum_by_key
 from tallymill.session import materialize
+from tallymill.sources.scratch import Scratch
 
 RUN = ["run_id"]
 RANGE_ORDER = ["start_offset", "range_id"]
@@ -139,7 +140,7 @@ def estimate_until_stable(
         last_place=running_sum("range_size"),
         run_size=group_sum("range_size"),
     )
-    results, open_tallies = [], []
+    results, open_tallies, scratch = [], [], Scratch(ranges.sparkSession, "open-runs")
     for first in count(1, doublings_per_pass):
         shares = _shares(open_ranges, range(first, first + doublings_per_pass), first_size)
         tallies = union_by_name(tally_ranges(shares, [*RUN, "run_size", "n_rounds"]), *open_tallies)
@@ -148,10 +149,11 @@ def estimate_until_stable(
 
         unsettled = progress.where(F.isnull("stop_at")).select(tallies.columns)
         if unsettled.isEmpty():
+            scratch.release_all_but()
             stopped = union_by_name(*results)
             return stopped.select(*RUN, "n_rounds", "n_points", "estimate", "converged")
         open_tallies = [unsettled]
-        open_ranges = materialize(join_on(open_ranges, unsettled.select(RUN), RUN, "left_semi"))
+        open_ranges = scratch.finish(join_on(open_ranges, unsettled.select(RUN), RUN, "left_semi"))
 
 
 def _run_ranges(ranges: DataFrame) -> DataFrame:

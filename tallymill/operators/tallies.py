@@ -32,14 +32,6 @@ def unpivot_tally(tally: DataFrame) -> DataFrame:
     )
 
 
-def pivot_tally(sides: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sum ``is_inside, n`` rows into ``by, n_inside, n_outside``. A missing side is 0."""
-    return sides.groupBy(*by).agg(
-        exact_sum(count_on_side(True)).alias("n_inside"),
-        exact_sum(count_on_side(False)).alias("n_outside"),
-    )
-
-
 def count_on_side(is_inside: bool) -> Column:
     """The ``n`` of an ``is_inside, n`` row that is on the given side; null for other rows."""
     return F.when(F.col("is_inside") == is_inside, F.col("n"))

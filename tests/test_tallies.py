@@ -45,7 +45,6 @@ def test_a_sum_beyond_64_bits_fails(spark, frame, ansi, partitions):
 def test_unpivoting_keeps_zeros_and_can_be_undone(frame):
     sides = tallies.unpivot_tally(frame([("a", 7, 0)], f"key string, {TALLY}"))
     assert_rows(sides, [("a", True, 7), ("a", False, 0)])
-    assert_rows(tallies.pivot_tally(sides, ["key"]), [("a", 7, 0)])
 
 
 def test_an_estimate_divides_once_after_pooling(frame):
