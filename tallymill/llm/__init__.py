@@ -7,6 +7,7 @@ Nothing else in the library depends on this subpackage. All operators keep to th
 * Other columns may have any name. A column that an operator adds replaces one of the same name.
 * An empty table gives an empty result with the usual columns.
 * Intermediate tables are written under ``spark.checkpoint.dir``, so any executor may be lost.
+* One session setting is given a value if it has none: see ``rows.limit_arrow_batches``.
 """
 
 import sys

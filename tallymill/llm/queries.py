@@ -15,13 +15,14 @@ from tallymill.llm.main_text import extract_main_text
 from tallymill.llm.mixing import mix_sources, repetition_rates
 from tallymill.llm.near_duplicates import Similarity, near_duplicates
 from tallymill.llm.repeats import find_repeats
-from tallymill.llm.rows import utf8
+from tallymill.llm.rows import fingerprint, utf8
 from tallymill.llm.similar_vectors import similar_vectors
 from tallymill.llm.tables import read_corpus_table
 from tallymill.llm.token_counts import count_tokens
 from tallymill.llm.toxicity import SentenceModel, score_toxicity, train_toxicity
 from tallymill.llm.unigrams import unigram_scores
 from tallymill.llm.urls import judge_pages, rule_table
+from tallymill.operators.joins import join_on
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -127,10 +128,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both learn from four fifths of the documents, and the rest are marked as held out.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", "text", _is_in_fold(1, of=5).alias("held_out"))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumns({"held_out": _is_in_fold(1, of=5), "fingerprint": fingerprint(utf8())})
     training = docs.where("NOT held_out")
-    scored = unigram_scores(score_texts(docs, train_context_model(training)), training)
+    # The models take a pass each, so that no executor holds both at once.
+    mixed = score_texts(docs.select("fingerprint", "text"), train_context_model(training))
+    by_text = mixed.drop("text").dropDuplicates(["fingerprint"])
+    scored = join_on(unigram_scores(docs, training), by_text.hint("merge"), ["fingerprint"])
     baseline = "n_tokens", "n_known", "train_tokens", "base_score"
     return scored.select("doc_id", "held_out", *baseline, "score", "bits_per_byte")
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,19 @@ from tallymill.operators.joins import is_small
 
 CHUNK_BYTES = 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has chosen a size.
+
+    Spark's default of 64 MB is held several times per task, outside the heap and in the worker.
+    The setting is left in place, because results are computed after the operators have returned.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def utf8(column: str = "text") -> Column:
     """A text's bytes, of which a null text has none."""
@@ -60,16 +73,25 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     return (texts[piece] for piece in slices_by_size(pc.binary_length(texts).to_numpy(), limit))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a long-lived worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     texts: Column, kernel: Callable[[list], list], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """Apply a function from a list of texts to a list of values, a bounded chunk at a time."""
+    limit_arrow_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def by_chunk(batch: pa.Array) -> pa.Array:
         results = (kernel(chunk.to_pylist()) for chunk in chunks(batch, chunk_bytes))
-        return pa.concat_arrays([pa.array(values, arrow_type) for values in results])
+        column = pa.concat_arrays([pa.array(values, arrow_type) for values in results])
+        release_memory()
+        return column
 
     # The mark keeps Spark from copying the costly call into filters and running it twice.
     return F.arrow_udf(by_chunk, spark_type).asNondeterministic()(texts)

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import offsets_of
-from tallymill.llm.rows import chunks, pack, unpack, utf8
+from tallymill.llm.rows import chunks, limit_arrow_batches, pack, release_memory, unpack, utf8
 from tallymill.sources.scratch import Scratch
 
 FREQUENT_WORD_BYTES = 2**23
 
 _SMOOTHING = 0.5
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**22
 
 
 def unigram_scores(
@@ -34,6 +34,7 @@ def unigram_scores(
     score. Repeated rows count, and are scored, each time. ``frequent_word_bytes`` bounds the
     broadcast and has no effect on the result.
     """
+    limit_arrow_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "unigrams")
     counts = scratch.keep(_token_counts(training))
     # Tokens by the binary order of magnitude of their count: at most 64 rows.
@@ -80,6 +81,7 @@ def _token_counts(docs: DataFrame) -> DataFrame:
             for chunk in chunks(batch[0], _CHUNK_BYTES):
                 tokens, _ = _tokens(chunk)
                 yield pa.record_batch(tokens.value_counts().flatten(), names=["token", "n"])
+        release_memory()
 
     partial = docs.select(utf8().alias("content")).mapInArrow(count, "token binary, n bigint")
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
@@ -104,7 +106,9 @@ def _frequent_share(frequent: DataFrame) -> Column:
 
     @F.arrow_udf("n_tokens bigint, n_frequent bigint, gain double, rare array<binary>")
     def frequent_share(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([look_up(chunk) for chunk in chunks(texts, _CHUNK_BYTES)])
+        shares = pa.concat_arrays([look_up(chunk) for chunk in chunks(texts, _CHUNK_BYTES)])
+        release_memory()
+        return shares
 
     return frequent_share(utf8())
 
