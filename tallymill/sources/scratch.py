@@ -5,7 +5,9 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import scratch_path
-from tallymill.sources.folders import locate
+from tallymill.sources.folders import locate, size_in_bytes
+
+BYTES_PER_FILE = 2**22
 
 
 class Scratch:
@@ -19,15 +21,24 @@ class Scratch:
         self._folder = scratch_path(spark, purpose)
         self._numbers = itertools.count()
         self._paths: dict[DataFrame, str] = {}
+        self._max_files = 0
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a table without lineage."""
         path = f"{self._folder}/{next(self._numbers)}"
-        df.write.parquet(path)
+        (df.coalesce(self._max_files) if self._max_files else df).write.parquet(path)
         table = self._spark.read.schema(df.schema).parquet(path)
         self._paths[table] = path
         return table
 
+    def size_by(self, table: DataFrame) -> None:
+        """Write later tables in no more files than this kept one is worth, or one per core.
+
+        Where Spark does not merge small partitions, each of them would become a tiny file.
+        """
+        worth = size_in_bytes(self._spark, self._paths[table]) // BYTES_PER_FILE
+        self._max_files = max(self._max_files, worth, self._spark.sparkContext.defaultParallelism)
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``keep`` returned and that nothing will read again."""
         for table in tables:

@@ -24,6 +24,13 @@ def test_an_empty_table_keeps_its_columns(spark):
     assert (table.dtypes, table.count()) == ([("id", "bigint")], 0)
 
 
+def test_tables_that_follow_a_small_one_are_not_written_as_many_files(spark):
+    scratch, cores = Scratch(spark, "test"), spark.sparkContext.defaultParallelism
+    scratch.size_by(scratch.keep(spark.range(3)))
+    table = scratch.keep(spark.range(1000, numPartitions=3 * cores))
+    assert (len(table.inputFiles()), table.count()) == (cores, 1000)
+
+
 def test_tables_of_others_cannot_be_released(spark):
     foreign = Scratch(spark, "other").keep(spark.range(3))
     with pytest.raises(KeyError):
