@@ -9,7 +9,7 @@ from tallymill.sources.ordered import (
     read_counts,
     write_ordered,
 )
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, final_plan, settings
 
 # In UTF-16 the last two would change places.
 UTF8_ORDER = ["10", "9", "Z", "a", "a\x01", "é", "\ufeffa", "～", "😀"]
@@ -80,3 +80,15 @@ def test_copies_of_one_key_are_spread_over_several_files(spark, tmp_path):
     assert [key for part in parts for key in part] == in_order
     assert max(map(len, parts)) < 1500
     assert_rows(number_rows(spark.read.parquet(str(tmp_path / "sorted"))), enumerate(in_order, 1))
+
+
+def test_unnumbered_counts_are_read_without_a_shuffle(spark, frame, tmp_path):
+    kv_text_sink(frame([("a", 1), ("b", 2)], COUNTS), str(tmp_path / "out"))
+    plan = final_plan(read_counts(spark, str(tmp_path / "out"), numbered=False))
+    assert "Exchange" not in plan and "Window" not in plan
+
+
+def test_unnumbered_counts_keep_a_mark_at_the_start_of_a_file(spark, frame, tmp_path):
+    counts, path = [(word, 1) for word in UTF8_ORDER[5:]], str(tmp_path / "some counts")
+    kv_text_sink(frame(counts, COUNTS), path)
+    assert_rows(read_counts(spark, path, numbered=False), counts)
