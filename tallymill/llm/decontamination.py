@@ -21,7 +21,7 @@ from tallymill.operators.joins import is_small, union_by_name
 from tallymill.sources.scratch import Scratch
 
 _LEAKS = "array<struct<item_id bigint, passage int, edits int, end_word int>>"
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 
 
 @dataclass(frozen=True)
