@@ -119,6 +119,7 @@ def _groups(
     docs: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """``fingerprint, component_id, leads`` for each text that has a copy or a near copy."""
+    scratch.size_by(sketches)
     followers = _bucket_followers(sketches, scratch)
     candidates = followers.select(F.explode(F.array("fingerprint", "pivot")).alias("fingerprint"))
     contents = docs.select(fingerprint(utf8()).alias("fingerprint"), utf8().alias("content"))

@@ -165,6 +165,7 @@ def _shared_places(texts: DataFrame, window: int, gram: int, scratch: Scratch) -
         _SEGMENTS,
     )
     cut = scratch.keep(texts.select("fingerprint", "copies", segments.alias("segments")))
+    scratch.size_by(cut)
     places = cut.select("fingerprint", "copies", F.inline("segments"))
     counts = places.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) AS n"))
     anchors = scratch.keep(counts.where("n > 1").select("anchor"))
