@@ -12,9 +12,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from tallymill.jobs import estimates, incremental, word_counts
+from tallymill.jobs import estimates, folder_audit, incremental, word_counts
 from tallymill.operators.ranges import consecutive_ranges
 from tallymill.plans import catalog
+from tallymill.sources.folders import publishing
 from tallymill.streaming.estimates import JobEstimates, RunEstimates, SlidingInsideShare
 from tallymill.streaming.words import (
     CorpusWordTotals,
@@ -47,6 +48,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def audit_folder(spark: SparkSession, args: Namespace) -> None:
+    """Store a report on every file of a folder of text, and tell how many files can be read."""
+    with publishing(spark, args.output) as draft:
+        folder_audit.audit_folder(spark, args.input).write.parquet(draft)
+    statuses = spark.read.parquet(args.output).groupBy("status").count()
+    for status, n_files in sorted(statuses.collect()):
+        print(f"{status}: {n_files}")
+
+
 def word_count(spark: SparkSession, args: Namespace) -> None:
     """Count a folder of text into sorted "word, tab, count" lines, and name the top word."""
     result = word_counts.count_folder(
@@ -148,6 +158,8 @@ def _parser() -> ArgumentParser:
         "help": "leave out weeks that are not over on this date (default: today)",
     }
 
+    add(audit_folder, "input", "output")
+
     command = add(word_count, "input", "output")
     command.add_argument("--stop-words", **stop_words)
     command.add_argument("--single-file", action="store_true", help="write one output file")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import word_counts
+from tallymill.jobs.folder_audit import audit_folder
 from tallymill.jobs.incremental import WordTotals
 from tallymill.operators.exports import audit_exports
 from tallymill.plans import sql
@@ -15,6 +16,13 @@ from tallymill.sources.text import unpack_files, write_text
 PLACEHOLDER_STOP_WORDS = "Lorem,ipsum,dolor"
 
 
+def input_folder_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files of a raw folder are hidden, unreadable or badly encoded, and what each adds."""
+    work = scratch_path(spark, "folder-audit")
+    unpack_files(read_table(spark, data_dir, "text_files"), f"{work}/input", f"{work}/drafts")
+    return audit_folder(spark, f"{work}/input")
+
+
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count a folder of raw files into sorted text, and return each written line and its number."""
     work = scratch_path(spark, "word-count")

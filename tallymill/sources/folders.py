@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = locate(spark, path)
     if not filesystem.mkdirs(location):
@@ -28,6 +33,11 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toUri().toASCIIString()
 
 
+def to_arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which a task opens a path with PyArrow, which has its own name for S3."""
+    return to_uri(spark, path).replace("s3a://", "s3://", 1)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     filesystem, location = locate(spark, path)
     return filesystem.getContentSummary(location).getLength()

@@ -63,15 +63,15 @@ def refuse_suffixes(spark: SparkSession, path: str, suffixes: Sequence[str]) ->
 
 def decoded_lines(raw: DataFrame) -> DataFrame:
     """Turn the rows of Spark's text source, batch or stream, into ``file_name, line_text``."""
+    name = original_name(_percent_decoded(F.col("_metadata.file_name")))
+    return raw.select(name.alias("file_name"), F.make_valid_utf8("value").alias("line_text"))
 
-    def percent_decoded(name: Column) -> Column:
-        # As in a URI's path, "+" stands for itself and not for a space.
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    stored, escape = percent_decoded(F.col("_metadata.file_name")), rf"\Q{ESCAPE_SUFFIX}\E(\.gz)?\z"
-    original = percent_decoded(F.regexp_replace(stored, escape, ""))
-    name = F.when(stored.rlike(escape), original).otherwise(stored)
-    return raw.select(name.alias("file_name"), F.make_valid_utf8("value").alias("line_text"))
+def original_name(stored: Column) -> Column:
+    """A file's name as it was before ``unpack_files`` escaped it. Other names stay as they are."""
+    escape = rf"\Q{ESCAPE_SUFFIX}\E(\.gz)?\z"
+    restored = _percent_decoded(F.regexp_replace(stored, escape, ""))
+    return F.coalesce(F.when(stored.rlike(escape), restored), stored)
 
 
 def write_text(df: DataFrame, path: str, text: str = "line_text") -> None:
@@ -85,16 +85,19 @@ def write_text(df: DataFrame, path: str, text: str = "line_text") -> None:
         df.where(value.isNotNull()).select(guarded.alias("value")).write.text(draft)
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
+def unpack_files(files: DataFrame, folder: str, draft_folder: str | None = None) -> None:
     """Write each ``file_name, content`` row as a file in a shared folder, from the executors.
 
     A file takes its name only when it is complete, so the folder may be watched meanwhile, and a
     retried task just writes the same bytes again. A name that Spark would misread is escaped, and
-    ``text_scan`` gives it back as it was.
+    ``text_scan`` gives it back as it was. A lost task may leave a hidden draft behind: among the
+    files, or in ``draft_folder`` on the same file system if one is given.
     """
     spark = files.sparkSession
-    folders.make_folder(spark, folder)
-    uri = folders.to_uri(spark, folder).replace("s3a://", "s3://", 1)
+    places = folder, draft_folder or folder
+    for place in places:
+        folders.make_folder(spark, place)
+    uri, draft_uri = (folders.to_arrow_uri(spark, place) for place in places)
 
     def stored_name(name):
         misread = (*CODEC_SUFFIXES, UPLOAD_SUFFIX, ESCAPE_SUFFIX, f"{ESCAPE_SUFFIX}.gz", ":*")
@@ -107,12 +110,18 @@ def unpack_files(files: DataFrame, folder: str) -> None:
         from pyarrow.fs import FileSystem
 
         filesystem, root = FileSystem.from_uri(uri)
+        _, draft_root = FileSystem.from_uri(draft_uri)
         for name, content in rows:
             if "/" in name or name in ("", ".", ".."):
                 raise ValueError(f"not a plain file name: {name!r}")
-            draft = f"{root}/.draft-{uuid.uuid4().hex}"
+            draft = f"{draft_root}/.draft-{uuid.uuid4().hex}"
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
             filesystem.move(draft, f"{root}/{stored_name(name)}")
 
     files.select("file_name", "content").foreachPartition(write_files)
+
+
+def _percent_decoded(name: Column) -> Column:
+    # As in a URI's path, "+" stands for itself and not for a space.
+    return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
