@@ -41,13 +41,19 @@ class Training:
     the ``max_cues`` most telling cues. Only where those occur is collected, for so many of the
     documents that about ``max_occurrences`` are not exceeded. ``penalty`` is what a unit of weight
     costs in log-likelihood, which leaves most cues without any.
+
+    A cue is proven if a share ``proven_share`` of its documents is toxic, with a log-likelihood
+    ratio of ``proven_evidence`` against chance. Its weight costs nothing: insults come in company,
+    and the penalty would keep only as many of them as it takes to explain the labels.
     """
 
     max_documents: int = 20_000
     max_cues: int = 2_000
     max_occurrences: int = 2_000_000
-    penalty: float = 0.5
+    penalty: float = 1.0
     steps: int = 400
+    proven_share: float = 0.95
+    proven_evidence: float = 12.0
 
 
 class SentenceModel(NamedTuple):
@@ -101,13 +107,13 @@ def train_toxicity(
     distinct = labelled.where("text != ''").groupBy("text").agg(F.max("toxic").alias("toxic"))
     examples = scratch.keep(distinct)
 
-    model = SentenceModel(_telling_cues(examples, training.max_cues), np.zeros(0), -np.inf)
-    if len(model.cues):
-        bags = _collect_bags(examples, model.cues, training.max_occurrences, scratch)
-        weights, bias = _fit_noisy_or(bags, len(model.cues), training)
-        model = SentenceModel(model.cues[weights > 0], weights[weights > 0], bias)
+    cues, is_proven = _telling_cues(examples, training)
+    weights, bias = np.zeros(0), -np.inf
+    if len(cues):
+        bags = _collect_bags(examples, cues, training.max_occurrences, scratch)
+        weights, bias = _fit_noisy_or(bags, is_proven, training)
     scratch.release_all_but()
-    return model
+    return SentenceModel(cues[weights > 0], weights[weights > 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.3) -> DataFrame:
@@ -151,8 +157,8 @@ def drop_toxic(docs: DataFrame, model: SentenceModel, threshold: float = 0.3) ->
     return unpack(scored.where("predicted = 0"))
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features that lean most towards toxic documents, by a likelihood ratio.
+def _telling_cues(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean most towards toxic documents, and which of them are proven.
 
     Their share of toxic documents is held against the toxic share of all text, since a rare word
     is likelier to turn up in a long document whatever it means.
@@ -160,7 +166,7 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     size = F.octet_length("text")
     usual = examples.agg(F.try_divide(F.sum(size * F.col("toxic")), F.sum(size))).first()[0]
     if usual in (None, 0, 1):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, bool)
     features = map_texts(F.col("text"), lambda t: Sentences(t).features_by_text(), "array<bigint>")
     counts = (
         examples.select("toxic", features.alias("features"))
@@ -172,8 +178,10 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
     for_clean = F.when(clean > 0, clean * F.log(clean / n / (1 - usual))).otherwise(0)
     evidence = toxic * F.log(toxic / n / usual) + for_clean
     leaning = counts.where((toxic > 1) & (toxic > n * usual))
-    best = leaning.orderBy(evidence.desc(), "cue").limit(max_cues)
-    return np.array([row.cue for row in best.collect()], np.int64)
+    is_proven = (toxic >= training.proven_share * n) & (evidence >= training.proven_evidence)
+    best = leaning.orderBy(evidence.desc(), "cue").limit(training.max_cues)
+    cues, proven = best.select("cue", is_proven).toArrow().columns
+    return cues.to_numpy(), proven.to_numpy()
 
 
 def _collect_bags(
@@ -198,11 +206,14 @@ def _collect_bags(
     return bags.where(F.col("lot") <= max_occurrences / total).toArrow().sort_by("lot")
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int, training: Training) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(
+    bags: pa.Table, is_proven: np.ndarray, training: Training
+) -> tuple[np.ndarray, float]:
     """Weights and bias of the greatest penalized likelihood, by projected Adam steps.
 
     A document is clean with probability ``exp(-hazard)``, where its hazard sums the softplus of
     its sentences' log-odds. Its sentences without a cue are all alike, so they are only counted.
+    Proven cues start halfway to even odds, so that chance words do not take the blame first.
     """
     toxic, n_sentences = bags["toxic"].to_numpy() == 1, bags["n_sentences"].to_numpy()
     offsets = offsets_of(n_sentences)
@@ -215,14 +226,16 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int, training: Training) -> tuple[np.n
     owners = np.concatenate([owners, np.arange(len(toxic))])
     repeats = np.concatenate([np.ones(len(marked)), n_plain])
 
-    values = np.append(np.zeros(n_cues), np.log((toxic.sum() + 1) / (offsets[-1] + 1)))
+    n_cues, penalties = len(is_proven), training.penalty * ~is_proven
+    bias = np.log((toxic.sum() + 1) / (offsets[-1] + 1))
+    values = np.append(-bias / 2 * is_proven, bias)
     mean, variance = np.zeros((2, n_cues + 1))
     for step in range(training.steps):
         odds = values[-1] + np.bincount(holders, values[cues], len(owners))
         hazards = np.logaddexp(0, odds)
         totals = np.bincount(owners, hazards * repeats).clip(1e-12, 50)
         blame = np.where(toxic, -1 / np.expm1(totals), 1)[owners] * np.exp(odds - hazards) * repeats
-        by_cue = np.bincount(cues, blame[holders], n_cues) + training.penalty
+        by_cue = np.bincount(cues, blame[holders], n_cues) + penalties
         slopes = np.append(by_cue, blame.sum())
         mean += (slopes - mean) / 10
         variance += (slopes**2 - variance) / min(step + 1, 20)

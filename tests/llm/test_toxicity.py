@@ -44,6 +44,24 @@ def test_document_labels_teach_which_sentence_offends(frame, model):
             assert offence.sentence.split()[3] in INSULTS
 
 
+def test_an_insult_that_was_only_seen_in_company_offends_alone(frame):
+    def insults(n):
+        return f" {INSULTS[0]}. {INSULTS[1 + n % 2]}." if n % 5 == 0 else ""
+
+    docs = [(n, made_up_document(n, False) + insults(n)) for n in range(400)]
+    labels = [(n, int(n % 5 == 0)) for n in range(400)]
+    model = train_toxicity(frame(docs, DOCS), frame(labels, LABELS))
+    unseen = frame(list(enumerate([*INSULTS, made_up_document(1000, False)])), DOCS)
+    verdicts = score_toxicity(unseen, model).select("doc_id", "predicted")
+    assert_rows(verdicts, [(0, 1), (1, 1), (2, 1), (3, 0)])
+
+
+def test_labels_that_no_cue_explains_give_a_model_without_cues(frame):
+    docs = frame([(1, "alpha"), (2, "omega")], DOCS)
+    model = train_toxicity(docs, frame([(1, 1), (2, 0)], LABELS))
+    assert_rows(score_toxicity(docs, model).select("predicted").distinct(), [(0,)])
+
+
 def test_scores_combine_by_noisy_or(frame, model):
     mild = model._replace(weights=model.weights / model.weights.max() * -model.bias)
     docs = [(1, "Snarfle!"), (2, "Blorp?"), (3, "Snarfle! Blorp?")]
