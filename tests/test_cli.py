@@ -1,6 +1,13 @@
+from datetime import date
+
 import pytest
 
 from tallymill.cli import main
+from tallymill.jobs.incremental import RangeTallies, TaskTallies, WordTotals
+from tallymill.plans import catalog
+from tallymill.sources.ordered import read_counts
+from tallymill.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_rows, sql_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -24,27 +31,62 @@ def test_estimate_pi_from_ten_ranges_of_a_hundred(tmp_path, capsys):
     assert "n_inside: 787\nn_outside: 213\nestimate: 3.148\n" in capsys.readouterr().out
 
 
+@pytest.fixture
+def run(awkward_dir, tmp_path):
+    """Runs a command on the awkward tables, and returns the path of its output."""
+
+    def output_of(command):
+        output = str(tmp_path / "out")
+        arguments = [part.replace("DATA", awkward_dir) for part in command.split()]
+        assert main([output if argument == "OUT" else argument for argument in arguments]) == 0
+        return output
+
+    return output_of
+
+
+# For each query: the command that does the same work, and where in its output the result lies.
+STORED_RESULTS = {
+    "range_estimate_job": ("estimate-pi OUT --ranges DATA/index_ranges.parquet", "*/report"),
+    "merge_partial_counts_job": ("merge-partials DATA/partial_counts.parquet OUT", "*/totals"),
+    "merge_count_exports_job": ("merge-exports DATA/count_exports.parquet OUT", "totals"),
+    "word_file_index": ("index-words DATA/text_lines.parquet OUT", ""),
+    "tally_estimate_job": ("estimate-jobs DATA/task_tallies.parquet OUT", "*/estimates"),
+    "word_count": ("query word_count DATA --output OUT", ""),
+}
+
+
+@pytest.mark.parametrize("query", STORED_RESULTS)
+def test_a_job_stores_what_its_sql_gives(spark, run, awkward_dir, query):
+    command, place = STORED_RESULTS[query]
+    stored = spark.read.parquet(f"{run(command)}/{place}")
+    assert_matches_sql(stored, sql_of(catalog()[query]), awkward_dir)
+
+
+def test_count_corpora_writes_the_counts_of_each_corpus(spark, run, awkward_dir):
+    output = run("count-corpora DATA/text_lines.parquet DATA/corpora.parquet OUT")
+    counts = read_counts(spark, f"{output}/counts", numbered=False)
+    stored = counts.selectExpr("bigint(corpus_id) AS corpus_id", "word", "n")
+    assert_matches_sql(stored, sql_of(catalog()["corpus_word_count_job"]), awkward_dir)
+
+
 @pytest.mark.parametrize(
-    "command",
-    [
-        "estimate-pi OUT --ranges DATA/index_ranges.parquet",
-        "count-corpora DATA/text_lines.parquet DATA/corpora.parquet OUT",
-        "merge-partials DATA/partial_counts.parquet OUT",
-        "merge-exports DATA/count_exports.parquet OUT",
-        "index-words DATA/text_lines.parquet OUT",
-        "estimate-jobs DATA/task_tallies.parquet OUT",
-        "update-words DATA/text_lines.parquet OUT --until 2026-03-09",
-        "update-tasks DATA/task_tallies.parquet OUT --until 2026-03-09",
-        "tally-ranges DATA/index_ranges.parquet OUT --max-batches 1",
-        "query word_count DATA --output OUT",
-    ],
-    ids=lambda command: command.split()[0],
+    "command, source, job",
+    [("update-words", "text_lines", WordTotals), ("update-tasks", "task_tallies", TaskTallies)],
 )
-def test_every_job_writes_its_output(awkward_dir, tmp_path, command):
-    output = str(tmp_path / "out")
-    arguments = [part.replace("DATA", awkward_dir) for part in command.split()]
-    assert main([output if argument == "OUT" else argument for argument in arguments]) == 0
-    assert list(tmp_path.rglob("part-*"))
+def test_a_weekly_job_merges_the_finished_weeks(spark, run, awkward_dir, command, source, job):
+    output = run(f"{command} DATA/{source}.parquet OUT --until 2026-03-09")
+    direct = job(spark, f"{output}-direct")
+    direct.load(read_table(spark, awkward_dir, source), date(2026, 3, 9))
+    expected = [tuple(row) for row in direct.table.read().collect()]
+    assert expected
+    assert_rows(job(spark, output).table.read(), expected)
+
+
+def test_tally_ranges_stops_early_and_a_rerun_finishes(spark, run, awkward_dir):
+    command = "tally-ranges DATA/index_ranges.parquet OUT"
+    assert len(RangeTallies(spark, run(f"{command} --max-batches 1")).table.applied_batches()) == 1
+    stored = RangeTallies(spark, run(command)).table.read()
+    assert_matches_sql(stored, sql_of(catalog()["range_tally_resume"]), awkward_dir)
 
 
 def test_a_stream_catches_up_and_shows_its_result(tmp_path, capsys):
