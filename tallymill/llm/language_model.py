@@ -1,8 +1,11 @@
 """Score texts with a context-mixing language model that is trained on a whole corpus.
 
-Training counts, in one pass, what follows each hashed context. Tasks count into their own tables,
-and Spark adds those up page by page. Scoring sends the tables, whose size is fixed beforehand, to
-the texts; a mixer then learns online, within each text, how far to trust each context.
+Training counts what follows each hashed context, in tables that grow with the corpus. Tasks count
+their own texts, and Spark adds the counts up page by page. A mixer then learns online, within each
+text that it scores, how far to trust each context.
+
+Tables that fit a broadcast are sent to the texts. Larger ones stay distributed, and each bundle of
+texts fetches the cells that it needs through a shuffle. The scores are the same either way.
 
 The model sees a text as its words, with A to Z in lower case, each followed by a space, and an end.
 """
@@ -12,13 +15,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import offsets_of, slices_by_size
+from tallymill.llm import paged_tables
+from tallymill.llm.arrays import offsets_of, owners_of, slices_by_size
 from tallymill.llm.context_mixer import (
     END,
     N_CONTEXTS,
@@ -29,82 +33,163 @@ from tallymill.llm.context_mixer import (
     predictions,
     spell,
 )
-from tallymill.llm.rows import chunks, map_texts, pack, unpack, utf8
+from tallymill.llm.rows import chunks, limit_arrow_batches, map_texts, pack, unpack, utf8
+from tallymill.operators.joins import broadcast_if_small
+from tallymill.sources.scratch import Scratch
 
-MAX_SLOT_BITS = 22
+BROADCAST_TABLE_BYTES = 2**28
 
-_PAGE_CELLS = 2**16
 _PART_BYTES = 2**17
 _BYTES_AT_ONCE = 2**17
+_BUNDLE_BYTES = 2**21
 
 
 class ContextModel(NamedTuple):
-    """A code for bytes, and a broadcast table of ``2 ** slot_bits`` slots for each context."""
+    """A code for bytes, and a table of ``2 ** slot_bits`` slots for each context.
+
+    ``tables`` is one broadcast array, or else the rows of a paged table in the shared folder.
+    """
 
     code: ByteCode
     slot_bits: int
-    tables: Broadcast
+    tables: Broadcast | DataFrame
 
 
-def train_context_model(docs: DataFrame, slot_bits: int = 18) -> ContextModel:
+def slot_bits_for(n_bytes: int) -> int:
+    """The size of the tables for so much text: 64 MB up to 256 MB, doubling as it grows eightfold.
+
+    Distinct contexts of a few bytes grow about like the cube root of the text.
+    """
+    return max(18, math.ceil((math.log2(max(n_bytes, 1)) + 26) / 3))
+
+
+def train_context_model(
+    docs: DataFrame, slot_bits: int | None = None, broadcast_bytes: int = BROADCAST_TABLE_BYTES
+) -> ContextModel:
     """Count the contexts of every whole ``text``. The tables take ``2 ** (slot_bits + 8)`` bytes.
 
+    By default their size follows that of the corpus. No process holds them whole unless they fit
+    in ``broadcast_bytes``, which has no effect on the scores.
+
     A null or empty text is just an end, and repeated rows count each time. A model of no rows has
     no opinions, and gives every bit a probability of one half.
     """
-    if not 12 <= slot_bits <= MAX_SLOT_BITS:
-        raise ValueError(f"slot_bits must be from 12 to {MAX_SLOT_BITS}")
-    texts = docs.select(utf8().alias("content"))
-    code = ByteCode(_byte_frequencies(texts))
-    shape = N_CONTEXTS, N_DIGITS << slot_bits
+    if slot_bits is not None and not 12 <= slot_bits <= 40:
+        raise ValueError("slot_bits must be from 12 to 40")
+    spark, texts = docs.sparkSession, docs.select(utf8().alias("content"))
+    limit_arrow_batches(spark)
+    frequencies = _byte_frequencies(texts)
+    code, slot_bits = ByteCode(frequencies), slot_bits or slot_bits_for(sum(frequencies))
+    n_cells = N_CONTEXTS * N_DIGITS << slot_bits
+    fits = 4 * n_cells <= broadcast_bytes
+
+    partial = (_count_in_tables if fits else _count_by_bundle)(texts, code, slot_bits)
+    scratch = Scratch(spark, "context-model")
+    pages = scratch.keep(paged_tables.add_up(partial, predictions))
+    if not fits:
+        return ContextModel(code, slot_bits, pages)
+    tables = paged_tables.gather(pages, n_cells).reshape(N_CONTEXTS, -1)
+    scratch.release(pages)
+    return ContextModel(code, slot_bits, spark.sparkContext.broadcast(tables))
+
+
+def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
+    """Add ``score``, the log10 probability of the whole ``text``, and its ``bits_per_byte``.
+
+    The bytes are those that the model sees, the end included, so a null or empty text has one. A
+    score depends on the text and the model alone, so equal texts score alike. With a broadcast
+    model nothing is shuffled. To bound memory, the mixer starts afresh after every 128 KB of a text.
+    """
+    measure = _measure_in_place if isinstance(model.tables, Broadcast) else _measure_by_bundle
+    bits = F.col("bits")
+    scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("n_bytes")}
+    return unpack(measure(docs, model).withColumns(scores), *scores)
+
+
+def _count_in_tables(texts: DataFrame, code: ByteCode, slot_bits: int) -> DataFrame:
+    """Partial counts from tasks that each hold whole tables."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n_counted = np.zeros(shape, np.uint32), 0
+        counts, n_counted = np.zeros((N_CONTEXTS, N_DIGITS << slot_bits), np.uint32), 0
         for chunk in (chunk for batch in batches for chunk in chunks(batch["content"])):
             parts, _ = _parts(chunk.to_pylist())
             for digits in _spelled(parts, code, slot_bits):
                 if n_counted > 2**31:
-                    yield _filled_pages(counts)
+                    yield from paged_tables.dense_counts(counts)
                     counts[:], n_counted = 0, 0
                 for table, cells in zip(counts, digits.cells):
                     np.add.at(table, cells, np.uint32(1))
                 n_counted += len(digits.gates)
         if n_counted:
-            yield _filled_pages(counts)
+            yield from paged_tables.dense_counts(counts)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_PAGE_CELLS, np.int64)
-        for batch in batches:
-            for cells in batch["cells"]:
-                total += _unpacked(cells.as_py())
-        yield pa.record_batch({"page": batch["page"][:1], "cells": [_packed(predictions(total))]})
+    return texts.mapInArrow(count, paged_tables.PARTIAL_COUNTS)
 
-    schema = "page bigint, cells binary"
-    pages = texts.mapInArrow(count, schema).groupBy("page").applyInArrow(add_up, schema)
-    tables = np.zeros(shape, np.uint32)
-    for page, cells in pages.collect():
-        tables.reshape(-1, _PAGE_CELLS)[page] = _unpacked(cells)
-    return ContextModel(code, slot_bits, docs.sparkSession.sparkContext.broadcast(tables))
 
+def _count_by_bundle(texts: DataFrame, code: ByteCode, slot_bits: int) -> DataFrame:
+    """Partial counts from tasks that hold only the cells of one bundle of text."""
 
-def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
-    """Add ``score``, the log10 probability of the whole ``text``, and its ``bits_per_byte``.
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parts, _ in _bundles(batch["content"]):
+                yield paged_tables.sparse_counts(_all_cells(parts, code, slot_bits))
 
-    The bytes are those that the model sees, the end included, so a null or empty text has one. A
-    score depends on the text and the model alone: equal texts score alike, and nothing is
-    shuffled. To bound memory, the mixer starts afresh after every 128 KB of a text.
-    """
+    return texts.mapInArrow(count, paged_tables.PARTIAL_COUNTS)
+
+
+def _measure_in_place(docs: DataFrame, model: ContextModel) -> DataFrame:
+    """``row, bits, n_bytes`` for each row, by broadcast tables."""
     code, slot_bits, tables = model
 
-    def score(texts: list[bytes]) -> list[tuple[float, float]]:
+    def measure(texts: list[bytes]) -> list[tuple[float, int]]:
         parts, firsts = _parts(texts)
         lengths = [code_lengths(one, tables.value) for one in _spelled(parts, code, slot_bits)]
         bits = np.add.reduceat(np.concatenate(lengths), firsts)
-        n_bytes = np.add.reduceat([len(part) for part in parts], firsts)
-        return list(zip(-bits * math.log10(2), bits / n_bytes))
+        return list(zip(bits, np.add.reduceat([len(part) for part in parts], firsts)))
+
+    measured = pack(docs, measured=map_texts(utf8(), measure, "bits double, n_bytes bigint"))
+    return measured.select("row", "measured.*")
 
-    scored = pack(docs, scored=map_texts(utf8(), score, "score double, bits_per_byte double"))
-    return unpack(scored.select("row", "scored.*"), "score", "bits_per_byte")
+
+def _measure_by_bundle(docs: DataFrame, model: ContextModel) -> DataFrame:
+    """``row, bits, n_bytes`` for each row, by distributed tables.
+
+    Rows and bundles are numbered as they are written, so a retried task meets the same numbers.
+    """
+    code, slot_bits, pages = model
+
+    def tie_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parts, owners in _bundles(batch["content"]):
+                yield pa.record_batch({"keys": [batch["key"].to_numpy()[owners]], "parts": [parts]})
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle, parts in zip(batch["bundle"].to_pylist(), batch["parts"]):
+                cells = _distinct(_all_cells(parts.as_py(), code, slot_bits))
+                yield paged_tables.requests(bundle, cells)
+
+    def measure(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        parts, values = bundle["parts"][0].as_py(), paged_tables.answered_values(answers)
+        known, bits = pd.Index(_distinct(_all_cells(parts, code, slot_bits))), []
+        for digits in _spelled(parts, code, slot_bits):
+            places = [known.get_indexer(cells) for cells in _numbered(digits, slot_bits)]
+            bits.append(code_lengths(digits._replace(cells=places), [values] * N_CONTEXTS))
+        keys, sizes = bundle["keys"][0].values, [len(part) for part in parts]
+        return pa.table({"key": keys, "bits": np.concatenate(bits), "n_bytes": sizes})
+
+    scratch, number = Scratch(docs.sparkSession, "context-scores"), F.monotonically_increasing_id()
+    rows = scratch.keep(pack(docs, key=number))
+    texts = rows.select("key", utf8("row.text").alias("content"))
+    bundles = texts.mapInArrow(tie_up, "keys array<bigint>, parts array<binary>")
+    bundles = scratch.keep(bundles.withColumn("bundle", number))
+    answers = paged_tables.look_up(pages, bundles.mapInArrow(ask, paged_tables.REQUESTS))
+    supplied = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+    by_part = supplied.applyInArrow(measure, "key bigint, bits double, n_bytes bigint")
+    totals = (F.sum(name).alias(name) for name in ("bits", "n_bytes"))
+    by_row = scratch.keep(by_part.groupBy("key").agg(*totals))
+    scratch.release(bundles)
+    return rows.join(broadcast_if_small(by_row), "key")
 
 
 def _byte_frequencies(texts: DataFrame) -> list[int]:
@@ -133,15 +218,25 @@ def _spelled(parts: list[bytes], code: ByteCode, slot_bits: int) -> Iterator[Dig
     return (spell(parts[group], code, slot_bits) for group in groups)
 
 
-def _filled_pages(counts: np.ndarray) -> pa.RecordBatch:
-    pages = counts.reshape(-1, _PAGE_CELLS)
-    filled = np.flatnonzero(pages.any(axis=1))
-    return pa.record_batch({"page": filled, "cells": [_packed(pages[page]) for page in filled]})
+def _bundles(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The texts' parts in lists of bounded size, each with the texts that they belong to."""
+    parts, firsts = _parts(texts.to_pylist())
+    owners = owners_of(np.append(firsts, len(parts)))
+    groups = slices_by_size([len(part) for part in parts], _BUNDLE_BYTES)
+    return ((parts[group], owners[group]) for group in groups if parts[group])
+
+
+def _numbered(digits: Digits, slot_bits: int) -> list[np.ndarray]:
+    """Each context's cells, numbered through all the tables."""
+    return [cells + (at * N_DIGITS << slot_bits) for at, cells in enumerate(digits.cells)]
 
 
-def _packed(cells: np.ndarray) -> bytes:
-    return zstandard.compress(cells.tobytes(), 1)
+def _all_cells(parts: list[bytes], code: ByteCode, slot_bits: int) -> np.ndarray:
+    spelled = _spelled(parts, code, slot_bits)
+    return np.concatenate([cells for digits in spelled for cells in _numbered(digits, slot_bits)])
 
 
-def _unpacked(cells: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(cells), np.uint32)
+def _distinct(cells: np.ndarray) -> np.ndarray:
+    """The distinct cells in order. The argument is sorted in place, which saves a large copy."""
+    cells.sort()
+    return cells[np.append(True, cells[1:] != cells[:-1])]

@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from tallymill.llm.context_mixer import code_lengths, spell
-from tallymill.llm.language_model import score_texts, train_context_model
+from tallymill.llm.language_model import score_texts, slot_bits_for, train_context_model
+from tallymill.llm.paged_tables import gather
 from tallymill.llm.unigrams import unigram_scores
 from tests.llm.samples import (
     DOCS,
@@ -63,6 +65,37 @@ def test_training_does_not_depend_on_the_partitioning(training, model):
     assert np.array_equal(again.tables.value, model.tables.value)
 
 
+def test_the_tables_grow_with_the_corpus():
+    sizes = [0, 2**28, 2**28 + 2**10, 2**34, 10**14]
+    assert [slot_bits_for(n_bytes) for n_bytes in sizes] == [18, 18, 19, 20, 25]
+
+
+def test_distributed_tables_score_like_broadcast_ones(frame, training, model, many_partitions):
+    paged = train_context_model(training, slot_bits=14, broadcast_bytes=0)
+    assert np.array_equal(gather(paged.tables, model.tables.value.size), model.tables.value.ravel())
+    docs = [*ODD, (7, in_language(400_000, "several bundles")), (8, prose(500, "foreign"))]
+    docs = with_clashing_columns(frame(docs, DOCS))
+    found, expected = (score_texts(docs, one) for one in (paged, model))
+    assert found.dtypes == expected.dtypes
+    assert_rows(found.drop("text"), expected.drop("text").collect())
+    assert score_texts(docs.limit(0), paged).collect() == []
+
+
+def test_tables_of_a_terabyte_are_never_held_whole(frame):
+    docs = frame([(1, "to be or not to be"), (2, "be or to not")], DOCS)
+    huge = train_context_model(docs.where("doc_id = 1"), slot_bits=32)
+    assert isinstance(huge.tables, DataFrame)
+    seen, unseen = sorted(score_texts(docs, huge).collect())
+    assert seen.bits_per_byte < unseen.bits_per_byte
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_model_of_no_rows_spends_a_bit_on_each_bit(frame, broadcast_bytes):
+    blank = train_context_model(frame([], DOCS), 12, broadcast_bytes)
+    scored = score_texts(frame(ODD, DOCS), blank)
+    assert_rows(scored.select("doc_id", "bits_per_byte"), [(doc_id, 8.0) for doc_id, _ in ODD])
+
+
 def test_odd_rows(frame, model):
     docs = [*ODD, (7, in_language(50_000, "long")), (8, in_language(50_001, "long")), (9, "z" * 300_000)]
     scored = score_texts(with_clashing_columns(frame(docs, DOCS)).coalesce(1), model)
