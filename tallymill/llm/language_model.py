@@ -56,7 +56,7 @@ class ContextModel(NamedTuple):
 
 
 def slot_bits_for(n_bytes: int) -> int:
-    """The size of the tables for so much text: 64 MB up to 256 MB, doubling as it grows eightfold.
+    """Tables of 64 MB serve up to 256 MB of text, and double whenever the text grows eightfold.
 
     Distinct contexts of a few bytes grow about like the cube root of the text.
     """
@@ -98,7 +98,7 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
     The bytes are those that the model sees, the end included, so a null or empty text has one. A
     score depends on the text and the model alone, so equal texts score alike. With a broadcast
-    model nothing is shuffled. To bound memory, the mixer starts afresh after every 128 KB of a text.
+    model nothing is shuffled. To bound memory, the mixer starts afresh every 128 KB of a text.
     """
     measure = _measure_in_place if isinstance(model.tables, Broadcast) else _measure_by_bundle
     bits = F.col("bits")
