@@ -62,32 +62,26 @@ class Digits(NamedTuple):
 def spell(texts: Sequence[bytes], code: ByteCode, slot_bits: int) -> Digits:
     """Find, for each context, the cell that each digit of the texts falls in."""
     data = (_FILLER * 8).join([b"", *texts, b""])
-    symbols = np.frombuffer(data, np.uint8)[8:].astype(np.intp)
-    history = eight_grams(data)[:-1].copy()
-    places = np.arange(len(symbols))
-    # A word starts after a space or a filler. Its context holds that byte and at most eight.
-    previous = history >> 56
-    word_starts = np.maximum.accumulate(places * ((previous == SPACE) | (previous == ord(_FILLER))))
-    depths = np.minimum(places - word_starts, 7)
-    word = history >> (56 - 8 * depths).view(np.uint64)
-    contexts = history >> 48, history >> 32, history >> 16, word
-
-    lengths = code.lengths[symbols]
+    padded = np.frombuffer(data, np.uint8)
+    symbols = padded[8:].astype(np.intp)
+    lengths = code.lengths.take(symbols)
     firsts = offsets_of(lengths)
-    owners = np.repeat(places, lengths)
-    entries = (code.starts[symbols] - firsts[:-1])[owners] + np.arange(len(owners))
-    salts, digits = (code.nodes * 0xBF58476D1CE4E5B9)[entries], code.digits[entries]
-    cells = []
-    for context in contexts:
-        cell = context[owners]
+    owners = np.repeat(np.arange(len(symbols)), lengths)
+    entries = (code.starts.take(symbols) - firsts[:-1]).take(owners)
+    entries += np.arange(len(owners))
+    salts, digits = (code.nodes * 0xBF58476D1CE4E5B9).take(entries), code.digits.take(entries)
+
+    history, depths = eight_grams(data).take(owners), _depths_in_words(padded).take(owners)
+    # A word's context holds the byte before the word too, and at most eight bytes.
+    cells = [history >> 48, history >> 32, history >> 16, history >> (56 - 8 * depths)]
+    for cell in cells:
         cell += salts
         cell *= 0x9E3779B97F4A7C15
         cell >>= 64 - slot_bits
         cell <<= 4
         cell += digits
-        cells.append(cell.view(np.int64))
     text_starts = np.minimum(offsets_of([len(text) + 8 for text in texts]), len(symbols))
-    return Digits(cells, depths[owners], firsts[text_starts])
+    return Digits([cell.view(np.int64) for cell in cells], depths, firsts[text_starts])
 
 
 def predictions(counts: np.ndarray) -> np.ndarray:
@@ -106,7 +100,7 @@ def predictions(counts: np.ndarray) -> np.ndarray:
     return odds.view(np.uint32).ravel()
 
 
-def code_lengths(digits: Digits, tables: np.ndarray) -> np.ndarray:
+def code_lengths(digits: Digits, tables: Sequence[np.ndarray]) -> np.ndarray:
     """The bits that each text takes, given one table of ``predictions`` per context.
 
     The mixer sums the contexts' log-odds with weights that the place in the word selects. A last
@@ -120,7 +114,7 @@ def code_lengths(digits: Digits, tables: np.ndarray) -> np.ndarray:
     opinions = np.zeros((N_CONTEXTS, digits.offsets[-1] + 1), np.uint32)
     for row, table, cells in zip(opinions, tables, digits.cells):
         table.take(cells, out=row[:-1], mode="clip")
-    all_gates = np.append(digits.gates, 0)
+    all_gates = np.append(digits.gates, np.uint8(0))
 
     texts = np.argsort(-sizes, kind="stable")
     weights = np.full((N_CONTEXTS, n_texts, _N_GATES), _FIRST_WEIGHT, np.float32)
@@ -137,26 +131,40 @@ def code_lengths(digits: Digits, tables: np.ndarray) -> np.ndarray:
         # The axes are context, bit, text and digit.
         packed = opinions.take(at, axis=1)[..., None].view(np.int8)
         inputs = packed.transpose(0, 3, 1, 2).astype(np.float32, order="C")
-        gates = lanes * _N_GATES + all_gates[at]
-        chosen = weights.reshape(N_CONTEXTS, -1).take(gates, axis=1) / 16
-        mixed = sum(one * weight for one, weight in zip(inputs, chosen))
-        certainty = np.minimum(np.abs(mixed), _N_CERTAINTIES - 1).astype(np.intp)
-        certainty += lanes * _N_CERTAINTIES
-        chances = 1 / (1 + np.exp((-gains[certainty] * mixed).clip(-12, 12)))
-        costs = -np.log2(chances.prod(axis=0)) * ~is_padding
-        bits[texts] += costs.sum(axis=1, dtype=float)
-
-        errors = 1 - chances
-        for one, own, inertia in zip(inputs, weights[:, :n_active], weight_inertia[:, :n_active]):
-            slopes = np.bincount(gates.ravel(), (errors * one).sum(axis=0).ravel(), own.size)
-            slopes = slopes.reshape(own.shape) / 16
-            # A gate also learns from what the others have seen.
-            _learn(own, inertia, slopes + slopes.sum(axis=1, keepdims=True) / 2)
+        gates = lanes * _N_GATES + all_gates.take(at)
+        chosen = (weights.reshape(N_CONTEXTS, -1) / 16).take(gates, axis=1, mode="wrap")
+        mixed = np.einsum("cbtd,ctd->btd", inputs, chosen)
+        certainty = np.abs(mixed).clip(0, _N_CERTAINTIES - 1).astype(np.int32)
+        certainty = certainty + lanes * _N_CERTAINTIES
+        against = (-gains).take(certainty, mode="wrap")
+        against *= mixed
+        # One over the probability of each bit, computed in place.
+        rarity = np.exp(against.clip(-12, 12, out=against), out=against)
+        rarity += 1
+        bits[texts] += (np.log2(rarity.prod(axis=0)) * ~is_padding).sum(axis=1, dtype=float)
+
+        errors = 1 - 1 / rarity
+        pulls = np.einsum("cbtd,btd->ctd", inputs, errors)
+        slopes = [np.bincount(gates.ravel(), one.ravel(), n_active * _N_GATES) for one in pulls]
+        slopes = np.reshape(slopes, (N_CONTEXTS, n_active, _N_GATES)) / 16
+        # A gate also learns from what the others have seen.
+        slopes += slopes.sum(axis=2, keepdims=True) / 2
+        _learn(weights[:, :n_active], weight_inertia[:, :n_active], slopes)
         slopes = np.bincount(certainty.ravel(), (errors * mixed).ravel(), len(gains))
         _learn(gains, gain_inertia, slopes)
     return bits
 
 
+def _depths_in_words(padded: np.ndarray) -> np.ndarray:
+    """For each byte after the first eight, how many of its word lie before it, up to seven."""
+    in_word = ((padded != SPACE) & (padded != ord(_FILLER))).view(np.uint8)
+    depths, unbroken = np.zeros_like(in_word[8:]), np.ones_like(in_word[8:])
+    for back in range(1, _N_GATES):
+        unbroken &= in_word[8 - back : -back]
+        depths += unbroken
+    return depths
+
+
 def _learn(values: np.ndarray, inertia: np.ndarray, slopes: np.ndarray) -> None:
     inertia += slopes**2
     values += _STEP * slopes / np.sqrt(inertia)
