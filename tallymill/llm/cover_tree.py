@@ -6,7 +6,7 @@ See Beygelzimer, Kakade and Langford, "Cover Trees for Nearest Neighbor" (2006),
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -16,10 +16,13 @@ from tallymill.llm.arrays import offsets_of, owners_of, ranges
 SLACK = 1e-6
 
 _LEAST_RADIUS = 1e-4
-_ROWS_AT_ONCE = 128
+_ROWS_AT_ONCE = 256
+# A cosine on its own costs about as much as this many in a product of matrices.
+_LONE_COSINE_COST = 64
 
 
-class CoverTree(NamedTuple):
+@dataclass(frozen=True)
+class CoverTree:
     """Points in an order in which each node is a range that begins with its centre.
 
     Each level has the offsets of its nodes, and the distance from each centre to the farthest
@@ -29,6 +32,7 @@ class CoverTree(NamedTuple):
     points: np.ndarray
     offsets: list[np.ndarray]
     radii: list[np.ndarray]
+    _sketches: dict[tuple[int, float], np.ndarray] = field(default_factory=dict, init=False)
 
     def level(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         depth = min(depth, len(self.offsets) - 1)
@@ -40,6 +44,13 @@ class CoverTree(NamedTuple):
         first, end = np.searchsorted(below, above[nodes]), np.searchsorted(below, above[nodes + 1])
         return ranges(first, end - first), owners_of(offsets_of(end - first))
 
+    def sketches(self, depth: int, reach: float) -> np.ndarray:
+        """The sketches of a level's balls, made once for all the trees that this one meets."""
+        if (depth, reach) not in self._sketches:
+            offsets, radii = self.level(depth)
+            self._sketches[depth, reach] = sketch_balls(self.points[offsets[:-1]], radii, reach)
+        return self._sketches[depth, reach]
+
 
 def distance_of(cosine: float | np.ndarray) -> float | np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
@@ -51,6 +62,28 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def sketch_balls(centres: np.ndarray, radii: np.ndarray, reach: float) -> np.ndarray:
+    """For ``may_reach``, each ball in single precision and half as many numbers as its centre.
+
+    A centre keeps its first components and the length of the rest, which never moves two centres
+    further apart. Each ball grows by half the reach, so that balls within reach touch.
+    """
+    head, tail = np.split(centres, [max(centres.shape[1] // 2 - 4, 12)], axis=1)
+    grown = radii + (reach + SLACK) / 2
+    terms = [np.linalg.norm(tail, axis=1), grown, (grown**2 - 1) / 2, np.ones(len(grown))]
+    return np.column_stack([head, *terms]).astype(np.float32)
+
+
+def may_reach(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For all pairs of sketches, false only if the two balls are certainly out of reach.
+
+    Balls of radii p and q touch if ``cosine + p * q + (p * p - 1) / 2 + (q * q - 1) / 2 >= 0``,
+    which is one dot product. The margin exceeds all that single precision can lose in it.
+    """
+    margin = 32 * np.finfo(np.float32).eps * left.shape[1]
+    return np.hstack([left[:, :-2], left[:, :-3:-1]]) @ right.T >= -margin
+
+
 def farthest_first(points: np.ndarray, n_centres: int) -> list[int]:
     """A greedy net: the first point, and then always the one farthest from those chosen."""
     centres, closest = [], np.full(len(points), -np.inf)
@@ -98,7 +131,8 @@ def linked_ranges(left: CoverTree, right: CoverTree, threshold: float) -> Iterat
     They come as arrays with the rows left start, left end, right start and right end: every point
     of a left range is linked with every point of its right range. Two nodes are dropped if their
     balls are out of reach, reported whole if the balls are wholly within reach, and else opened.
-    When a tree meets itself, each point is linked with itself too.
+    When a tree meets itself, each point is linked with itself too. Sketches drop most pairs of
+    nodes cheaply; whatever they leave is decided in double precision.
     """
     reach = distance_of(threshold)
 
@@ -112,15 +146,20 @@ def linked_ranges(left: CoverTree, right: CoverTree, threshold: float) -> Iterat
         columns, column_parents = right.children(depth, rights)
         left_offsets, left_radii = left.level(depth + 1)
         right_offsets, right_radii = right.level(depth + 1)
-        centres, widest = right.points[right_offsets[columns]].T, right_radii[columns].max()
+        sketches, widest = right.sketches(depth + 1, reach)[columns], right_radii[columns].max()
+        centres = right_offsets[columns]
 
         for done in range(0, len(rows), _ROWS_AT_ONCE):
             part = rows[done : done + _ROWS_AT_ONCE]
-            cosines = left.points[left_offsets[part]] @ centres
+            candidates = may_reach(left.sketches(depth + 1, reach)[part], sketches)
             least = 1 - (reach + left_radii[part] + widest + SLACK) ** 2 / 2
-            at, to = np.divmod(np.flatnonzero(cosines >= least[:, None]), len(columns))
+            at, to, cosines = _close_pairs(
+                left.points[left_offsets[part]], right.points, centres, candidates, least
+            )
             asked = is_open[row_parents[done + at], column_parents[to]]
-            cosine, a, b = cosines[at[asked], to[asked]], part[at[asked]], columns[to[asked]]
+            if not asked.any():
+                continue
+            cosine, a, b = cosines[asked], part[at[asked]], columns[to[asked]]
 
             bounds = np.stack(
                 [left_offsets[a], left_offsets[a + 1], right_offsets[b], right_offsets[b + 1]]
@@ -139,6 +178,29 @@ def linked_ranges(left: CoverTree, right: CoverTree, threshold: float) -> Iterat
     return descend(0, root, root)
 
 
+def _close_pairs(
+    rows: np.ndarray,
+    points: np.ndarray,
+    columns: np.ndarray,
+    candidates: np.ndarray,
+    least: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and cosine of the candidates that reach their row's least cosine.
+
+    ``rows`` are vectors, and ``columns`` are places in ``points``.
+    """
+    if np.count_nonzero(candidates) * _LONE_COSINE_COST > candidates.size:
+        cosines = rows @ points[columns].T
+        at, to = np.divmod(np.flatnonzero(candidates & (cosines >= least[:, None])), len(columns))
+        return at, to, cosines[at, to]
+    busy = np.flatnonzero(candidates.any(axis=1))
+    at, to = np.divmod(np.flatnonzero(candidates[busy]), len(columns))
+    at = busy[at]
+    cosines = np.einsum("ij,ij->i", rows[at], points[columns[to]])
+    is_close = cosines >= least[at]
+    return at[is_close], to[is_close], cosines[is_close]
+
+
 def _greedy_cover(points: np.ndarray, radius: float) -> np.ndarray:
     """The ball of each point, when the first point that is not yet covered centres the next."""
     balls = np.full(len(points), len(points))

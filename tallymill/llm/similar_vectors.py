@@ -10,12 +10,13 @@ into pairs. How much is pruned depends on the data's intrinsic dimension: where
 evenly over many dimensions, no exact bound separates the cells and the work grows quadratically.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import offsets_of, unite
@@ -30,15 +31,18 @@ from tallymill.llm.cover_tree import (
     unit_vectors,
 )
 from tallymill.llm.rows import fingerprint
-from tallymill.operators.joins import broadcast_if_small, join_on, union_by_name
+from tallymill.operators.joins import broadcast_if_small, fits_broadcast, join_on, union_by_name
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.session import task_count
 from tallymill.sources.scratch import Scratch
 
+# A task holds two sides, each with leaves of about this many vector components at most.
+SIDE_VALUES = 2**22
+
 _MAX_CHILDREN = 32
 _CENTRE_CANDIDATES = 256
 _POINTS_PER_GROUP = 2**13
-_LEAVES_PER_SIDE = 4
+_TILES_PER_CORE = 2
 
 
 def similar_vectors(
@@ -52,8 +56,8 @@ def similar_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Repeated rows link with each other. Null
-    ids take part in links, and name a component only if it has no other id. A task holds up to
-    eight leaves of ``leaf_size`` vectors; the size has no effect on the result.
+    ids take part in links, and name a component only if it has no other id. A leaf holds up to
+    ``leaf_size`` vectors; the size has no effect on the result.
     """
     if not (-1 <= threshold <= 1 and leaf_size > 0):
         raise ValueError("the threshold must be a cosine, and the leaf size positive")
@@ -65,8 +69,9 @@ def similar_vectors(
     points = distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
 
     levels, leaves = _split_into_cells(points, leaf_size, scratch)
-    pairs = _leaves_in_reach(levels, threshold, scratch)
-    found = scratch.keep(_traverse(pairs, _grow_trees(leaves, threshold), threshold))
+    sides = _sides(union_by_name(*levels).where(F.col("size") <= leaf_size))
+    tiles = scratch.keep(_tiles(_leaves_in_reach(levels, threshold, scratch), sides))
+    found = scratch.keep(_traverse(tiles, _grow_trees(leaves, threshold), threshold))
     components = connected_components(found.select("key", "linked_key"), scratch)
 
     # Each point has found itself, so all of them are in this table.
@@ -121,8 +126,9 @@ def _split_into_cells(
 def _assign_to_children(points: DataFrame, cells: DataFrame, leaf_size: int) -> DataFrame:
     """Move the points of these cells to the nearest centre of a net that is chosen among them.
 
-    The net starts with the cell's own centre, and is drawn from a bounded sample. That only steers
-    the split: radii are measured on all points. A large cell is shared among many tasks.
+    The net is drawn from a bounded sample. That only steers the split: radii are measured on all
+    points. The cell's own centre is sampled last, because in many dimensions it is the nearest to
+    almost every point, and the cell would hardly shrink. A large cell is shared among many tasks.
     """
 
     def assign(members: pa.Table, sample: pa.Table) -> pa.Table:
@@ -153,7 +159,7 @@ def _assign_to_children(points: DataFrame, cells: DataFrame, leaf_size: int) ->
     sized = points.join(cells, "cell")
     n_groups = F.ceil(F.col("size") / _POINTS_PER_GROUP)
     members = sized.withColumn("group", F.pmod(F.xxhash64("key"), n_groups))
-    order = [F.isnull("centre"), F.xxhash64("cell", "key"), "key"]
+    order = [F.isnotnull("centre"), F.xxhash64("cell", "key"), "key"]
     samples = top_k_per_group(sized, ["cell"], order, _CENTRE_CANDIDATES)
     samples = samples.withColumn("group", F.explode(F.sequence(F.lit(0), n_groups - 1)))
     samples = samples.toDF(*samples.columns)
@@ -171,7 +177,10 @@ def _leaves_in_reach(levels: list[DataFrame], threshold: float, scratch: Scratch
     may_link = (left == right) | ((left < right) & (distance <= reach))
     pairs = levels[0].select(ball.alias("left"), ball.alias("right"))
     for cells in levels[1:]:
+        n_cells, length = cells.agg(F.count("*"), F.max(F.size("centre"))).first()
         children = cells.select(_parent(F.col("cell")).alias("parent"), ball.alias("child"))
+        children = children.hint("broadcast" if fits_broadcast(n_cells, length + 8) else "merge")
+        pairs = pairs.repartition(task_count(pairs.sparkSession))
         for side in ("left", "right"):
             opened = pairs.join(children, F.col(side)["cell"] == F.col("parent"), "left")
             pairs = opened.withColumn(side, F.coalesce("child", side)).select("left", "right")
@@ -179,6 +188,30 @@ def _leaves_in_reach(levels: list[DataFrame], threshold: float, scratch: Scratch
     return pairs.selectExpr("left.cell AS left", "right.cell AS right")
 
 
+def _sides(leaves: DataFrame) -> DataFrame:
+    """``cell, side``: neighbouring leaves in sets of equal weight, numbered from 0.
+
+    A tree is shuffled once for each side in its reach, so sides are as large as a task's memory
+    allows, unless that would leave cores idle.
+    """
+    n_values = F.col("size") * F.col("cell")[0]
+    total = leaves.agg(F.sum(n_values)).first()[0] or 1
+    n_tiles = _TILES_PER_CORE * leaves.sparkSession.sparkContext.defaultParallelism
+    weight = min(SIDE_VALUES, total / math.ceil(math.sqrt(2 * n_tiles)))
+    before = F.sum(n_values).over(Window.orderBy("cell")) - n_values
+    return leaves.select("cell", F.floor(before / weight).alias("side"))
+
+
+def _tiles(pairs: DataFrame, sides: DataFrame) -> DataFrame:
+    """``tile, cell, partners``: the leaves that each pair of sides needs, and whom they meet."""
+    for end in ("left", "right"):
+        pairs = pairs.join(sides.toDF(end, f"{end}_side"), end)
+    low, high = F.least("left_side", "right_side"), F.greatest("left_side", "right_side")
+    tiled = pairs.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+    needs = tiled.selectExpr("tile", "stack(2, left, right, right, NULL) AS (cell, partner)")
+    return needs.groupBy("tile", "cell").agg(F.collect_list("partner").alias("partners"))
+
+
 def _grow_trees(points: DataFrame, threshold: float) -> DataFrame:
     """One row for each leaf, with its points in the order of its cover tree, and its levels."""
 
@@ -197,11 +230,11 @@ def _grow_trees(points: DataFrame, threshold: float) -> DataFrame:
     return _by_group(points, "cell").applyInArrow(grow, ", ".join(columns))
 
 
-def _traverse(pairs: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
+def _traverse(tiles: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
     """``key, n_found, linked_key``: per tile, how many rows a point found, and a spanning link.
 
-    A tile holds the pairs between two small sets of sibling leaves, so that each tree that is
-    shuffled serves several pairs.
+    A tile holds the pairs of leaves between two sides, so that each tree that is shuffled serves
+    many pairs. There are as many tasks as tiles.
     """
 
     def traverse(tile: pa.Table) -> pa.Table:
@@ -225,15 +258,11 @@ def _traverse(pairs: DataFrame, trees: DataFrame, threshold: float) -> DataFrame
         result = pa.table({"key": keys, "n_found": found, "linked_key": keys.take(labels)})
         return result.filter(found > 0)
 
-    def side(cell: Column) -> Column:
-        siblings = F.floor(F.element_at(cell, -1) / _LEAVES_PER_SIDE).cast("int")
-        return F.array_append(_parent(cell), siblings)
-
-    tiled = pairs.withColumn("tile", F.xxhash64(side(F.col("left")), side(F.col("right"))))
-    needs = tiled.selectExpr("tile", "stack(2, left, right, right, NULL) AS (cell, partner)")
-    needs = needs.groupBy("tile", "cell").agg(F.collect_list("partner").alias("partners"))
-    tiles = _by_group(needs.join(trees.hint("merge"), "cell"), "tile")
-    return tiles.applyInArrow(traverse, "key binary, n_found bigint, linked_key binary")
+    n_tasks = max(tiles.select("tile").distinct().count(), 1)
+    task = (F.col("tile") % n_tasks).cast("int")
+    filled = tiles.join(trees.hint("merge"), "cell").withColumn("task", task)
+    grouped = filled.repartitionById(n_tasks, "task").groupBy("task", "tile")
+    return grouped.applyInArrow(traverse, "key binary, n_found bigint, linked_key binary")
 
 
 def _tile_links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, bool]]:

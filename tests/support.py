@@ -57,14 +57,22 @@ def final_plan(df):
 
 def shuffled_rows(df):
     """Run a DataFrame and count the rows that its exchanges wrote."""
+    return _total_metric(df, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(df):
+    """Run a DataFrame and count the bytes that its exchanges wrote."""
+    return _total_metric(df, "shuffleBytesWritten")
+
+
+def _total_metric(df, metric):
     def below(node):
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             return below(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        written, children = node.metrics().get(metric), node.children()
         own = written.get().value() if written.isDefined() else 0
         return own + sum(below(children.apply(at)) for at in range(children.size()))
 
