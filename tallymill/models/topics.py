@@ -2,28 +2,49 @@
 
 The model is latent Dirichlet allocation, fitted by expectation maximization on expected counts; see
 Asuncion et al., "On Smoothing and Inference for Topic Models" (2009). Every word takes part under
-its own name. Files are dealt into blocks, and the model is a table of how often each block's words
-fall to each topic. A pass sums that by word and hands the sums back to the blocks, which fit their
-files anew. So a word that is in every file moves once per block, and only one total per topic
-ever leaves the executors.
+its own name. Files are dealt into blocks and words into shards, once, and both then stay where they
+are. In a pass each shard hands the blocks its words' counts by topic, the blocks fit their files
+anew, and the shards sum what the blocks report. So a word that is in every file moves once per
+block, a word that is in one file does not move, and only one total per topic leaves the executors.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_on
+from tallymill.models import topic_blocks
+from tallymill.operators.joins import broadcast_if_small, join_on
 from tallymill.operators.ordering import top_k_per_group
-from tallymill.session import task_count
 from tallymill.sources.scratch import Scratch
 
-# A task fits about this many pairs of a file and a word at once.
-BLOCK_CELLS = 2**17
+# A task holds about this many pairs of a file and a word. Larger blocks repeat fewer words.
+BLOCK_CELLS = 2**22
+
+_MODEL = "shard int, counts binary, sizes array<double>"
+_REPORTS = f"block int, {_MODEL}"
+_HANDED = "block int, shard int, is_shared binary, counts binary"
+_SHARDS = "shard int, block int, places binary, n_shared bigint, words array<string>"
+
+
+class _Dealt:
+    """Rows in one partition for each number in a column. If cached, they are not moved again."""
+
+    def __init__(self, rows: DataFrame, key: str, n_partitions: int):
+        self.rows = rows.repartitionById(n_partitions, key)
+        self._key, self._n_partitions = key, n_partitions
+
+    def meet(
+        self, other: DataFrame, step: Callable[..., pa.Table], schema: str, **settings
+    ) -> DataFrame:
+        """Apply a step to the rows of each number here and in another table."""
+        other = other.toDF(*other.columns).repartitionById(self._n_partitions, self._key)
+        groups = self.rows.groupBy(self._key).cogroup(other.groupBy(self._key))
+        return groups.applyInArrow(lambda own, others: step(own, others, **settings), schema)
 
 
 @dataclass(frozen=True)
@@ -60,78 +81,97 @@ class TopicModel:
     def fit(self, file_counts: DataFrame) -> Topics:
         """Learn from ``file_id, word, n``."""
         scratch = Scratch(file_counts.sparkSession, "topics")
-        cells = scratch.finish(self._cells(scratch.keep(file_counts)))
-        topic = F.pmod("part", F.lit(self.n_topics))
-        at_random = [
-            F.sum(F.when(topic == number, F.col("n")).otherwise(0.0)).alias(name)
-            for number, name in enumerate(self._columns)
-        ]
-        model = scratch.keep(cells.groupBy("block", "word").agg(*at_random))
-        for _ in range(self.passes):
-            model = scratch.keep(self._refit(cells, model, by="word"))
-            scratch.release_all_but(cells, model)
-        parts = scratch.keep(self._refit(cells, model, by="file_id"))
-        scratch.release(cells)
-        return Topics(self._leading_words(model), self._file_mixes(parts))
+        counts = scratch.keep(file_counts)
+        cores = counts.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(counts.count() / BLOCK_CELLS), cores)
+        packed = scratch.finish(self._pack(counts, n_blocks, scratch))
+        reports = packed.where("shard IS NOT NULL")
+        words = _Dealt(reports.select("shard", "block", "words", "n_cells"), "shard", n_blocks).rows
+        shards = words.groupBy("shard").applyInArrow(topic_blocks.number_shard, _SHARDS)
+        shards = scratch.keep(shards)
+
+        chunks = packed.where("shard IS NULL")
+        chunks = chunks.select("block", "file_ids", "lengths", "numbers", "n")
+        blocks = _Dealt(chunks, "block", n_blocks)
+        routes = _Dealt(shards.where("block IS NOT NULL").drop("words"), "shard", n_blocks)
+
+        def summed(reports: DataFrame, all_words: bool) -> DataFrame:
+            reports = reports.select("block", "shard", "counts", "sizes")
+            sums = routes.meet(reports, topic_blocks.sum_shard, _MODEL, all_words=all_words)
+            return scratch.keep(sums)
+
+        def refit(model: DataFrame, step: Callable, schema: str, **more) -> DataFrame:
+            handed = routes.meet(model, topic_blocks.hand_out, _HANDED)
+            priors = {"mix_prior": self.mix_prior, "word_prior": self.word_prior}
+            sizes = self._topic_sizes(model)
+            return blocks.meet(handed, step, schema, sizes=sizes, steps=self.steps, **priors | more)
+
+        try:
+            for dealt in (blocks, routes):
+                dealt.rows.cache().count()
+            model = summed(reports, all_words=True)
+            for number in range(self.passes):
+                is_last = number == self.passes - 1
+                reports = refit(model, topic_blocks.counts_by_word, _REPORTS, all_words=is_last)
+                model = summed(reports, all_words=is_last)
+                scratch.release_all_but(packed, shards, model)
+            schema = self._schema(counts, "file_id")
+            parts = refit(model, topic_blocks.counts_by_part, schema, topics=self._columns)
+            parts = scratch.keep(parts)
+        finally:
+            for dealt in (blocks, routes):
+                dealt.rows.unpersist()
+        scratch.release(packed)
+
+        vocabulary = shards.where("block IS NULL").select("shard", "words")
+        words = _Dealt(vocabulary, "shard", n_blocks).meet(
+            model, topic_blocks.list_words, self._schema(counts, "word"), topics=self._columns
+        )
+        sizes = self._topic_sizes(model).tolist()
+        return Topics(self._leading_words(words, sizes), self._file_mixes(parts))
 
     @property
     def _columns(self) -> list[str]:
         return [f"topic_{number}" for number in range(self.n_topics)]
 
-    def _cells(self, file_counts: DataFrame) -> DataFrame:
-        """``block, part, file_id, word, n``. A part is known by a hash, and lies in one block."""
-        n_blocks = math.ceil(file_counts.count() / BLOCK_CELLS)
-        n_blocks = max(n_blocks, task_count(file_counts.sparkSession))
+    def _schema(self, file_counts: DataFrame, key: str) -> str:
+        """One column of the input, and a count for each topic."""
+        topics = (f"{name} double" for name in self._columns)
+        return ", ".join([f"{key} {dict(file_counts.dtypes)[key]}", *topics])
+
+    def _pack(self, file_counts: DataFrame, n_blocks: int, scratch: Scratch) -> DataFrame:
+        """The rows of ``pack_block``. A part is known by a hash, and lies in one block."""
         n_parts = F.ceil(F.count("*") / self.max_part_words).alias("n_parts")
-        sized = join_on(file_counts, file_counts.groupBy("file_id").agg(n_parts), ["file_id"])
-        part = F.xxhash64(F.lit(self.seed), "file_id", F.pmod(F.xxhash64("word"), "n_parts"))
-        block = F.pmod(F.hash(part), F.lit(n_blocks))
-        return sized.select(block.alias("block"), part.alias("part"), "file_id", "word", "n")
+        large = scratch.keep(file_counts.groupBy("file_id").agg(n_parts).where("n_parts > 1"))
+        sized = join_on(file_counts, broadcast_if_small(large), ["file_id"], "left")
+        piece = F.pmod(F.xxhash64("word"), F.coalesce("n_parts", F.lit(1)))
+        part = F.xxhash64(F.lit(self.seed), "file_id", "piece")
+        cells = (
+            sized.select("file_id", piece.alias("piece"), "word", "n")
+            .withColumn("block", F.pmod(F.hash(part), F.lit(n_blocks)))
+            .repartitionById(n_blocks, "block")
+            .withColumns({"part": part, "shard": F.pmod(F.hash("word"), F.lit(n_blocks))})
+            .drop("piece")
+        )
+        schema = (
+            f"{_REPORTS}, words array<string>, n_cells binary, lengths binary, numbers binary, "
+            f"n binary, file_ids array<{dict(file_counts.dtypes)['file_id']}>"
+        )
+        n_topics, pack = self.n_topics, topic_blocks.pack_block
+        return cells.groupBy("block").applyInArrow(lambda block: pack(block, n_topics), schema)
 
     def _topic_sizes(self, model: DataFrame) -> np.ndarray:
-        totals = model.agg(*map(F.sum, self._columns)).first()
-        return np.array([total or 0.0 for total in totals]) + self.mix_prior
-
-    def _refit(self, cells: DataFrame, model: DataFrame, by: str) -> DataFrame:
-        """Fit each part's mix to the model, and sum the expected counts by block and ``by``."""
-        columns, sizes = self._columns, self._topic_sizes(model)
-        steps, mix_prior, floor = self.steps, self.mix_prior, self.word_prior / sizes.mean()
-
-        def fit_block(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
-            block = block.sort_by("part")
-            _, starts, lengths = np.unique(block["part"], return_index=True, return_counts=True)
-            rows = pc.index_in(block["word"], vocabulary["word"]).to_numpy()
-            counts = np.stack([vocabulary[name].to_numpy()[rows] for name in columns])
-            n = block["n"].to_numpy().astype(np.float32)
-            # A part's own share of a word is left out, or its rare words would tie it to its topic.
-            elsewhere = counts * np.maximum(1 - n / counts.sum(axis=0), 0)
-            likelihoods = (elsewhere / sizes[:, None] + floor).astype(np.float32)
-            mixes = np.ones((len(columns), len(starts)), np.float32)
-            for _ in range(steps):
-                expected = likelihoods * np.repeat(mixes, lengths, axis=1)
-                expected *= n / expected.sum(axis=0)
-                mixes = np.add.reduceat(expected, starts, axis=1) + mix_prior
-            fitted = pa.table([block["block"], block[by], *expected], ["block", by, *columns])
-            sums = fitted.group_by(["block", by], use_threads=False)
-            return sums.aggregate([(name, "sum") for name in columns]).rename_columns(
-                {f"{name}_sum": name for name in columns}
-            )
-
-        totals = {name: F.sum(name).over(Window.partitionBy("word")) for name in columns}
-        blocks = cells.groupBy("block").cogroup(model.withColumns(totals).groupBy("block"))
-        result = cells.select("block", by, *(F.lit(0.0).alias(name) for name in columns))
-        return blocks.applyInArrow(fit_block, result.schema.toNullable())
-
-    def _by_topic(self, counts: DataFrame, key: str) -> DataFrame:
+        sums = (F.sum(F.col("sizes")[number]) for number in range(self.n_topics))
+        return np.array([total or 0.0 for total in model.agg(*sums).first()]) + self.mix_prior
+
+    def _by_topic(self, sums: DataFrame, key: str) -> DataFrame:
         """``key, topic, n, total``, with the key's total over all topics."""
-        sums = counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in self._columns))
         total = sum(map(F.col, self._columns)).alias("total")
         return sums.select(key, F.posexplode(F.array(self._columns)).alias("topic", "n"), total)
 
-    def _leading_words(self, model: DataFrame) -> DataFrame:
-        sizes = self._topic_sizes(model).tolist()
+    def _leading_words(self, counts: DataFrame, sizes: list[float]) -> DataFrame:
         weight = F.col("n") / F.lit(sizes)[F.col("topic")]
-        words = self._by_topic(model, "word").where("n > 0").withColumn("weight", weight)
+        words = self._by_topic(counts, "word").where("n > 0").withColumn("weight", weight)
         # The word's term in the divergence of the theme from the whole text.
         distinction = F.col("weight") * F.log(F.col("weight") * sum(sizes) / F.col("total"))
         top = top_k_per_group(words, ["topic"], [distinction.desc(), "word"], self.n_leading_words)
@@ -139,4 +179,5 @@ class TopicModel:
 
     def _file_mixes(self, parts: DataFrame) -> DataFrame:
         weight = (F.col("n") + self.mix_prior) / (F.col("total") + self.n_topics * self.mix_prior)
-        return self._by_topic(parts, "file_id").select("file_id", "topic", weight.alias("weight"))
+        sums = parts.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in self._columns))
+        return self._by_topic(sums, "file_id").select("file_id", "topic", weight.alias("weight"))

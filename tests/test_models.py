@@ -12,8 +12,9 @@ from tallymill.models.power_laws import zipf_fit
 from tallymill.models.topics import TopicModel
 from tallymill.operators.words import word_count
 from tallymill.plans import modelling
+from tallymill.sources.scratch import Scratch
 from tests.brute_force import read_rows, words
-from tests.support import assert_rows
+from tests.support import assert_rows, rows, shuffled_bytes
 
 THEMES = ["sea", "farm", "town", "sky", "wood"]
 LINES = "file_id bigint, corpus_id bigint, line_text string"
@@ -89,6 +90,38 @@ def test_a_theme_of_the_rarest_words_of_a_large_vocabulary_is_found(frame):
     assert_themes_recovered(frame(lines, LINES), dict.fromkeys(range(30, 34), "sea"))
 
 
+def test_a_pass_moves_neither_the_counts_nor_the_words_of_a_single_file(spark, monkeypatch):
+    moved, keep = [], Scratch.keep
+
+    def counting_keep(scratch, df):
+        moved[-1] += shuffled_bytes(df)
+        return keep(scratch, df)
+
+    monkeypatch.setattr(Scratch, "keep", counting_keep)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    counts = spark.range(100_000).selectExpr(
+        "id DIV 100 AS file_id",
+        "string(if(id % 100 < 20, id % 100, id)) AS word",
+        "1 + pmod(xxhash64(id), 1000) AS n",
+    )
+    for passes in (1, 2):
+        moved.append(0)
+        TopicModel(passes=passes).fit(counts)
+    assert 0 < moved[1] - moved[0] < counts.count() / 2
+
+
+def test_topics_do_not_depend_on_the_size_of_the_blocks(themed_lines, monkeypatch):
+    counts, fits = word_count(themed_lines, by=["file_id"]), []
+    monkeypatch.setattr(type(counts.sparkSession.sparkContext), "defaultParallelism", 1)
+    for block_cells in (10**6, 700):
+        monkeypatch.setattr("tallymill.models.topics.BLOCK_CELLS", block_cells)
+        topics = TopicModel(passes=2, n_leading_words=1000).fit(counts)
+        found = rows(topics.file_mixes) + rows(topics.leading_words.drop("place"))
+        fits.append({row[:2]: row[2] for row in found})
+    assert fits[0] == pytest.approx(fits[1], abs=1e-4)
+    assert all((0, f"own-{file_id}") in fits[1] for file_id in range(200))
+
+
 def test_every_file_with_a_word_gets_a_whole_mix(spark, data_dir):
     stop_words = {entry["word"] for entry in read_rows(data_dir, "stop_words")}
     lines = read_rows(data_dir, "text_lines")
