@@ -13,7 +13,7 @@ from tallymill.jobs.estimates import REPORT_SCHEMA
 from tallymill.operators.ranges import tally_ranges, valid_ranges
 from tallymill.operators.reports import current_reports
 from tallymill.operators.screening import rejected
-from tallymill.operators.words import distinct_lines, tokenize
+from tallymill.operators.words import distinct_texts, text_task_count, tokenize
 from tallymill.session import materialize, scratch_path
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
@@ -97,7 +97,7 @@ class WordTotals:
     @staticmethod
     def _tokens(monday: date, lines: DataFrame) -> DataFrame:
         week = F.lit(monday)
-        return tokenize(distinct_lines(lines, "line_text")).select(
+        return tokenize(distinct_texts(lines, tasks=text_task_count(lines))).select(
             "word", F.lit(1).alias("n"), week.alias("first_week"), week.alias("last_week")
         )
 

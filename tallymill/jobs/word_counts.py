@@ -13,7 +13,8 @@ from tallymill.operators.files import word_file_index
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.screening import accepted, rejected
 from tallymill.operators.stop_lists import corpus_stop_word_filter
-from tallymill.operators.words import StopWords, most_frequent_word, word_count
+from tallymill.operators.words import StopWords, most_frequent_word, text_task_count, word_count
+from tallymill.session import INITIAL_PARTITIONS, PARTITION_BYTES, default_settings
 from tallymill.sources.folders import latest_version, new_version, publishing
 from tallymill.sources.ordered import kv_text_sink, read_counts
 from tallymill.sources.tables import require_columns
@@ -117,8 +118,11 @@ def build_word_index(lines: DataFrame, output_path: str) -> DataFrame:
     """Store and return the index of words by file. Fails if the output exists.
 
     The files are ordered by word, so a filter on a word reads only the row groups that hold it.
+    The text is measured first, so that more of it makes more tasks and not larger ones.
     """
-    index = word_file_index(lines)
-    with publishing(lines.sparkSession, output_path) as draft:
+    spark, tasks = lines.sparkSession, text_task_count(lines)
+    shuffles = {INITIAL_PARTITIONS: tasks, PARTITION_BYTES: "16m"}
+    with default_settings(spark, shuffles), publishing(spark, output_path) as draft:
+        index = word_file_index(lines, tasks)
         index.write.parquet(draft)
-    return lines.sparkSession.read.schema(index.schema).parquet(output_path)
+    return spark.read.schema(index.schema).parquet(output_path)

@@ -7,7 +7,7 @@ from tallymill.functions.text import first_word, has_word, last_word, words
 from tallymill.operators.joins import join_on
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.scans import previous, scan
-from tallymill.operators.words import distinct_lines, tokenize
+from tallymill.operators.words import distinct_lines, distinct_texts, text_task_count, tokenize
 from tallymill.session import task_count
 
 SCORE_DECIMALS = 9
@@ -20,7 +20,8 @@ def word_pair_counts(lines: DataFrame) -> DataFrame:
     Pairs within a line are found where the line lies. Only the first and last word of each line
     are put in file order, so no task holds a whole file. A repeated line counts once.
     """
-    split = distinct_lines(lines, "line_text").select(words("line_text").alias("words"))
+    texts = distinct_texts(lines, tasks=text_task_count(lines))
+    split = texts.select(words("line_text").alias("words"))
     followers = F.slice("words", 2, F.greatest(F.size("words"), F.lit(0)))
     within_lines = split.select(
         F.inline(F.arrays_zip("words", followers)).alias("first_word", "second_word")
@@ -54,14 +55,16 @@ def file_total(file_counts: DataFrame) -> DataFrame:
     return file_counts.where(F.col("n") > 0).agg(F.count_distinct("file_id"))
 
 
-def word_file_index(lines: DataFrame) -> DataFrame:
+def word_file_index(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """``word, file_id, n, first_offset, n_files`` for the distinct lines, by word and then file.
 
     The shuffle that orders the rows also brings each word's files together to be counted. Only the
     most widespread words are counted beforehand and split by file. That leaves no word with more
-    than a small part of one task's rows.
+    than a small part of one task's rows. The text is dealt to ``tasks`` tasks, by default as many
+    as the session has shuffle partitions.
     """
-    tokens = tokenize(distinct_lines(lines, "file_id", "byte_offset", "line_text"))
+    tasks = tasks or task_count(lines.sparkSession)
+    tokens = tokenize(distinct_texts(lines, "file_id", "byte_offset", tasks=tasks))
     postings = tokens.groupBy("word", "file_id").agg(
         F.count("*").alias("n"), F.min("byte_offset").alias("first_offset")
     )
@@ -69,7 +72,7 @@ def word_file_index(lines: DataFrame) -> DataFrame:
     is_posting = (F.col("n") > 0) & F.isnotnull("first_offset")
     spread = postings.groupBy("word").agg(F.count_if(is_posting).alias("n_files"))
     # Fewer than max_hot words can each have more than one in max_hot of all rows.
-    max_hot = HOT_WORDS_PER_TASK * task_count(lines.sparkSession)
+    max_hot = HOT_WORDS_PER_TASK * tasks
     n_postings = spread.agg(F.sum("n_files")).scalar()
     hot = F.broadcast(spread.where(F.col("n_files") > n_postings / max_hot))
 

@@ -1,5 +1,6 @@
 """Split text into words, drop stop words and count."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import split_setting, words
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.ordering import top_k_per_group
+from tallymill.session import task_count
+
+# A task that counts by word and file needs some twenty times the memory of its text.
+TEXT_BYTES_PER_TASK = 2**23
 
 StopWords = str | Iterable[str] | DataFrame
 """A setting such as ``"a, an,the"``, the words themselves, or a table with a ``word`` column."""
@@ -23,6 +28,20 @@ def distinct_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
     return lines.select("line_id", *columns).distinct()
 
 
+def text_task_count(lines: DataFrame) -> int:
+    """Among how many tasks to share the lines' words. This takes a pass to measure the text."""
+    n_bytes = lines.agg(F.sum(F.octet_length("line_text"))).first()[0] or 0
+    return max(math.ceil(n_bytes / TEXT_BYTES_PER_TASK), task_count(lines.sparkSession))
+
+
+def distinct_texts(lines: DataFrame, *columns: str, tasks: int) -> DataFrame:
+    """The distinct lines with their ``line_text``, dealt evenly to so many tasks.
+
+    Spark would size the tasks by compressed text, which takes far less room than its counted words.
+    """
+    return distinct_lines(lines.repartition(tasks, "line_id"), *columns, "line_text")
+
+
 def tokenize(df: DataFrame, text: str = "line_text", position: str | None = None) -> DataFrame:
     """Replace the text column by ``word``, with one row per occurrence.
 

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators import files, joins
+from tallymill.jobs.word_counts import build_word_index
+from tallymill.operators import files, joins, words
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.words import stop_word_filter
 from tallymill.plans import catalog
@@ -63,6 +64,30 @@ def test_the_word_index_reads_the_text_once(spark, data_root):
     assert text_scans(final_plan(files.word_file_index(lines))) == 1
 
 
+@pytest.fixture
+def text_for_40_tasks(spark, monkeypatch):
+    monkeypatch.setattr(words, "TEXT_BYTES_PER_TASK", 30, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    columns = "id AS line_id", "id % 2 AS file_id", "id AS byte_offset", "'a b' AS line_text"
+    return spark.range(0, 400, numPartitions=2).selectExpr(*columns)
+
+
+def test_more_text_is_indexed_by_more_tasks(spark, text_for_40_tasks, tmp_path):
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    index = build_word_index(text_for_40_tasks, str(tmp_path / "index"))
+    assert_rows(index, [(word, file, 200, file, 2) for word in "ab" for file in range(2)])
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    assert 40 in [stage.numTasks for stage in stages if stage]
+
+
+def test_more_text_is_paired_by_more_tasks(text_for_40_tasks):
+    pairs = files.word_pair_counts(text_for_40_tasks)
+    assert re.search(r"hashpartitioning\(line_id#\d+L, 40\), REPARTITION_BY_NUM", final_plan(pairs))
+    assert_rows(pairs, [("a", "b", 400), ("b", "a", 398)])
+
+
 def test_a_word_count_reads_one_column_and_sums_before_its_only_shuffle(run):
     plan = final_plan(run("word_count"))
     assert "ReadSchema: struct<text:string>" in plan
