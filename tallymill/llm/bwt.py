@@ -7,6 +7,7 @@ may also double them, so that 400 symbols take seven passes.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -116,6 +117,28 @@ def repeated_windows(
     return dealt[owners], starts - offsets[owners], ends - 1 - offsets[owners]
 
 
+def repeated_hash_windows(
+    strings: Sequence[bytes], copies: Sequence[int], window: int, n_shards: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``repeated_windows`` for strings of 64-bit hashes, with the window and the starts in hashes.
+
+    Each hash is spelt as its rank, in as few digits of seven bits as will do. The eighth bit marks
+    a first digit, so a window that starts with a whole hash can only equal another that does.
+    """
+    ranks = np.unique(np.frombuffer(b"".join(strings), np.uint64), return_inverse=True)[1]
+    shifts = np.arange(0, max(int(ranks.max()).bit_length(), 1), 7)
+    digits = (ranks[:, None] >> shifts & 0x7F).astype(np.uint8)
+    digits[:, 0] |= 0x80
+    offsets = offsets_of([len(string) // 8 for string in strings])
+    spelt = [digits[start:end].tobytes() for start, end in pairwise(offsets)]
+
+    width = len(shifts)
+    members, first, last = repeated_windows(spelt, copies, window * width, n_shards)
+    first, last = (first + width - 1) // width, last // width
+    is_whole = first <= last
+    return members[is_whole], first[is_whole], last[is_whole]
+
+
 def _doublings_and_steps(length: int) -> list[bool]:
     """How to get from 1 to ``length``: true for doubling, false for adding one."""
     moves = {"0": [True], "1": [True, False]}

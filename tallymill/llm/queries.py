@@ -111,15 +111,22 @@ FROM docs JOIN components USING (row_id) LEFT JOIN sizes USING (row_id)
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses, and keeps, when all repeated strings of 400 bytes are removed."""
+    """What each document loses, and keeps, when all repeated strings of 400 bytes are removed.
+
+    A repeated passage of over 50 words can have fewer bytes than that, and then stays. The last
+    three columns report all passages of over 50 words, whether they were removed or not.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return find_repeats(docs, min_bytes=400).select(
+    return find_repeats(docs, min_bytes=400, min_words=51).select(
         "doc_id",
         _n_bytes(),
         F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         "spans",
+        (F.size("passages") > 0).alias("has_repeated_passage"),
+        F.expr("aggregate(passages, 0L, (n, run) -> n + run.end - run.start) AS n_passage_words"),
+        "passages",
     )
 
 

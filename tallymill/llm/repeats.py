@@ -12,10 +12,14 @@ would fit no task, so the suffixes are first divided in a way that keeps equal w
 4. An anchor with too many different segments is divided again in the same way by longer grams.
 
 The result is exact, short of a collision of 128-bit hashes.
+
+The same search finds passages of so many words, however few bytes they have. Its symbols are then
+not bytes but the 64-bit hashes of words.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import eight_grams
-from tallymill.llm.bwt import repeated_windows
-from tallymill.llm.rows import fingerprint, map_texts, one_copy_each, pack, unpack, utf8
+from tallymill.llm.bwt import repeated_hash_windows, repeated_windows
+from tallymill.llm.rows import chunks, fingerprint, map_texts, one_copy_each, pack, unpack, utf8
+from tallymill.llm.words import Words, fold_case
 from tallymill.operators.joins import broadcast_if_small, is_small
 from tallymill.session import task_count
 from tallymill.sources.scratch import Scratch
@@ -35,11 +40,34 @@ MAX_ANCHOR_BYTES = 2**20
 _MERGE_BYTES = 2**16
 _SHARDS_PER_MERGE = 4
 _WINDOWS_AT_ONCE = 2**16
+_ENCODED_AT_ONCE = 2**17
 _SEGMENTS = "array<struct<start int, length int, anchor bigint, segment binary, periodic boolean>>"
 
 
+class _Unit(NamedTuple):
+    """What lengths are counted in: symbols of ``width`` bytes, which ``encode`` makes of texts."""
+
+    name: str
+    width: int
+    encode: Callable[[list[bytes]], list[bytes]]
+    repeated_windows: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _word_hashes(texts: list[bytes]) -> list[bytes]:
+    words = Words([fold_case(text) for text in texts])
+    hashes = words.hashes()
+    return [hashes[start:end].tobytes() for start, end in pairwise(words.offsets)]
+
+
+_BYTES = _Unit("byte", 1, list, repeated_windows)
+_WORDS = _Unit("word", 8, _word_hashes, repeated_hash_windows)
+
+
 def find_repeats(
-    docs: DataFrame, min_bytes: int, max_anchor_bytes: int = MAX_ANCHOR_BYTES
+    docs: DataFrame,
+    min_bytes: int,
+    max_anchor_bytes: int = MAX_ANCHOR_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``spans, kept_bytes, kept_text`` to rows with a ``text``.
 
@@ -51,9 +79,19 @@ def find_repeats(
     ``kept_bytes`` is what lies outside the spans. ``kept_text`` is the same without the remains of
     characters that a span cuts through; it is the text itself, even null, if there is no span.
     ``max_anchor_bytes`` bounds a task's memory and has no effect on the result.
+
+    ``min_words`` adds ``passages``, which are reported and not cut: the maximal runs of words, by
+    their number from 0, that are covered in the same way by a repeat of so many words. Words are
+    separated by any ASCII white space, and compared with A to Z in lower case.
     """
     rows = _with_spans(docs, min_bytes, max_anchor_bytes)
-    return unpack(_with_remainders(rows), "spans", "kept_bytes", "kept_text")
+    added = ["spans", "kept_bytes", "kept_text"]
+    if min_words is not None:
+        passages = _spans_by_text(docs, _WORDS, min_words, max_anchor_bytes, "passages")
+        rows = rows.join(passages, "fingerprint", "left")
+        rows = rows.withColumn("passages", F.coalesce("passages", F.array()))
+        added.append("passages")
+    return unpack(_with_remainders(rows), *added)
 
 
 def drop_repeats(docs: DataFrame, min_bytes: int, length_column: str | None = None) -> DataFrame:
@@ -71,32 +109,35 @@ def drop_repeats(docs: DataFrame, min_bytes: int, length_column: str | None = No
     return unpack(remaining.select(F.when(is_whole, F.col("row")).otherwise(shorter).alias("row")))
 
 
-def cut_segments(text: bytes, window: int, gram: int) -> Iterator[tuple]:
+def cut_segments(text: bytes, window: int, gram: int, width: int = 1) -> Iterator[tuple]:
     """``start, length, anchor, hash, periodic`` of segments that hold each window of a text once.
 
     A segment has so few windows that they all contain its middle. Two of them can be equal only if
-    that middle recurs in the segment, which ``periodic`` says.
+    that middle recurs in the segment, which ``periodic`` says. All positions and lengths count
+    symbols of ``width`` bytes.
     """
     most = window - gram + 1
-    for base in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-        part = text[base : base + _WINDOWS_AT_ONCE + window - 1]
-        anchors = _anchors(part, window, gram)
+    for base in range(0, len(text) // width - window + 1, _WINDOWS_AT_ONCE):
+        part = text[base * width : (base + _WINDOWS_AT_ONCE + window - 1) * width]
+        anchors = _anchors(part, window, gram, width)
         changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
         for run_start, run_end in pairwise([0, *changes.tolist(), len(anchors)]):
             for start in range(run_start, run_end, most):
                 n_windows = min(most, run_end - start)
-                segment = part[start : start + n_windows + window - 1]
-                periodic = segment.find(segment[n_windows - 1 : window], n_windows) >= 0
+                length = n_windows + window - 1
+                segment = part[start * width : (start + length) * width]
+                middle = segment[(n_windows - 1) * width : window * width]
+                periodic = segment.find(middle, n_windows * width) >= 0
                 digest = xxhash.xxh3_128_digest(segment)
-                yield base + start, len(segment), anchors.item(start), digest, periodic
+                yield base + start, length, anchors.item(start), digest, periodic
 
 
-def _anchors(text: bytes, window: int, gram: int) -> np.ndarray:
+def _anchors(text: bytes, window: int, gram: int, width: int) -> np.ndarray:
     """The least gram hash of each window. Both hashes and minima double their reach per step."""
-    if gram >= 8:
+    if width == 1 and gram >= 8:
         values, reach = eight_grams(text) * 0x9E3779B97F4A7C15, 8
     else:
-        values, reach = np.frombuffer(text, np.uint8) * np.uint64(0x9E3779B97F4A7C15), 1
+        values, reach = np.frombuffer(text, f"u{width}") * np.uint64(0x9E3779B97F4A7C15), 1
     while reach < gram:
         step = min(reach, gram - reach)
         head = values[:-step]
@@ -109,61 +150,70 @@ def _anchors(text: bytes, window: int, gram: int) -> np.ndarray:
 
 def _with_spans(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
     """Each input ``row`` with its ``spans``, which are null if it has none."""
-    if min_bytes < 1:
-        raise ValueError("a repeat must be at least one byte long")
+    spans = _spans_by_text(docs, _BYTES, min_bytes, max_anchor_bytes, "spans")
+    return pack(docs, fingerprint=fingerprint(utf8())).join(spans, "fingerprint", "left")
+
+
+def _spans_by_text(
+    docs: DataFrame, unit: _Unit, window: int, max_anchor_bytes: int, name: str
+) -> DataFrame:
+    """The ``fingerprint`` of each text that has repeats, and the list of them under ``name``."""
+    if window < 1:
+        raise ValueError(f"a repeat must be at least one {unit.name} long")
     scratch = Scratch(docs.sparkSession, "repeats")
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(
+    texts = docs.where(F.octet_length("text") >= window).select(
         fingerprint(utf8()).alias("fingerprint"), utf8().alias("content"), F.lit(1).alias("copies")
     )
-    runs = _repeated_starts(texts, min_bytes, (min_bytes + 3) // 4, max_anchor_bytes, scratch)
-    spans = scratch.finish(_maximal_spans(runs, min_bytes))
+    runs = _repeated_starts(texts, unit, window, (window + 3) // 4, max_anchor_bytes, scratch)
+    spans = scratch.finish(_maximal_spans(runs, window))
 
     listed = F.sort_array(F.collect_list(F.struct("start", "end")))
-    by_text = spans.groupBy("fingerprint").agg(listed.alias("spans"))
-    return pack(docs, fingerprint=fingerprint(utf8())).join(
-        by_text.hint("broadcast" if is_small(spans) else "merge"), "fingerprint", "left"
-    )
+    by_text = spans.groupBy("fingerprint").agg(listed.alias(name))
+    return by_text.hint("broadcast" if is_small(spans) else "merge")
 
 
 def _repeated_starts(
-    texts: DataFrame, window: int, gram: int, max_anchor_bytes: int, scratch: Scratch
+    texts: DataFrame, unit: _Unit, window: int, gram: int, max_anchor_bytes: int, scratch: Scratch
 ) -> DataFrame:
     """``fingerprint, first, last``: runs of starts of repeated windows, in any order.
 
     ``texts`` has ``fingerprint, content, copies``.
     """
-    places = _shared_places(texts, window, gram, scratch)
+    places = _shared_places(texts, unit, window, gram, scratch)
     segments = places.groupBy("anchor", "segment").agg(
         F.sum("copies").alias("copies"),
         F.min(F.struct("fingerprint", "start", "length")).alias("place"),
     )
     segments = scratch.keep(segments.select("anchor", "segment", "copies", "place.*"))
-    sizes = segments.groupBy("anchor").agg(F.sum("length").alias("n_bytes"))
+    sizes = segments.groupBy("anchor").agg((F.sum("length") * unit.width).alias("n_bytes"))
     crowded = sizes.where(F.col("n_bytes") > max_anchor_bytes).select("anchor")
 
     # Once a gram is a whole window, an anchor has a single segment.
     if gram == window or crowded.count() == 0:
-        runs = _merge_by_anchor(_with_content(segments, texts), window)
+        runs = _merge_by_anchor(_with_content(segments, texts, unit), unit, window)
     else:
         crowded = broadcast_if_small(scratch.keep(crowded))
-        crowds = _with_content(segments.join(crowded, "anchor", "semi"), texts)
+        crowds = _with_content(segments.join(crowded, "anchor", "semi"), texts, unit)
         crowds = scratch.keep(crowds.selectExpr("segment AS fingerprint", "content", "copies"))
         longer = window - (window - gram) // 8
-        divided = _repeated_starts(crowds, window, longer, max_anchor_bytes, scratch)
-        others = _with_content(segments.join(crowded, "anchor", "anti"), texts)
-        runs = _merge_by_anchor(others, window).union(divided)
+        encoded = unit._replace(encode=list)
+        divided = _repeated_starts(crowds, encoded, window, longer, max_anchor_bytes, scratch)
+        others = _with_content(segments.join(crowded, "anchor", "anti"), texts, unit)
+        runs = _merge_by_anchor(others, unit, window).union(divided)
     return places.join(runs.hint("merge"), "segment").selectExpr(
         "fingerprint", "start + first AS first", "start + last AS last"
     )
 
 
-def _shared_places(texts: DataFrame, window: int, gram: int, scratch: Scratch) -> DataFrame:
+def _shared_places(
+    texts: DataFrame, unit: _Unit, window: int, gram: int, scratch: Scratch
+) -> DataFrame:
     """Where the segments are whose anchor occurs more than once."""
-    segments = map_texts(
-        F.col("content"),
-        lambda chunk: [list(cut_segments(text, window, gram)) for text in chunk],
-        _SEGMENTS,
-    )
+
+    def cut_all(chunk: list[bytes]) -> list[list[tuple]]:
+        return [list(cut_segments(text, window, gram, unit.width)) for text in unit.encode(chunk)]
+
+    segments = map_texts(F.col("content"), cut_all, _SEGMENTS, _ENCODED_AT_ONCE)
     cut = scratch.keep(texts.select("fingerprint", "copies", segments.alias("segments")))
     scratch.size_by(cut)
     places = cut.select("fingerprint", "copies", F.inline("segments"))
@@ -174,17 +224,19 @@ def _shared_places(texts: DataFrame, window: int, gram: int, scratch: Scratch) -
     return shared
 
 
-def _with_content(segments: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_content(segments: DataFrame, texts: DataFrame, unit: _Unit) -> DataFrame:
     """``anchor, segment, copies, content``. A text is fetched once for all of its segments."""
 
     @F.arrow_udf("array<binary>")
     def excerpts(contents: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
-        def of(content: bytes, *places: list[int]) -> pa.Array:
-            pieces = [content[start : start + length] for start, length in zip(*places)]
+        def of(content: bytes, *places: pa.Scalar) -> pa.Array:
+            pairs = zip(*(values.as_py() for values in places))
+            pieces = [content[at * unit.width : (at + length) * unit.width] for at, length in pairs]
             return pa.array([pieces], pa.list_(pa.binary()))
 
-        rows = zip(contents, starts, lengths)
-        return pa.concat_arrays([of(*(value.as_py() for value in row)) for row in rows])
+        encoded = (unit.encode(chunk.to_pylist()) for chunk in chunks(contents, _ENCODED_AT_ONCE))
+        rows = zip(chain.from_iterable(encoded), starts, lengths)
+        return pa.concat_arrays([of(*row) for row in rows])
 
     place = F.struct("anchor", "segment", "copies", "start", "length")
     wanted = segments.groupBy("fingerprint").agg(F.collect_list(place).alias("places"))
@@ -195,13 +247,15 @@ def _with_content(segments: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _merge_by_anchor(segments: DataFrame, window: int) -> DataFrame:
+def _merge_by_anchor(segments: DataFrame, unit: _Unit, window: int) -> DataFrame:
     """``segment, first, last``: the runs of repeated windows that the merged transforms show."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_anchors(batches):
             _, names, copies, contents = zip(*rows)
-            members, first, last = repeated_windows(contents, copies, window, _SHARDS_PER_MERGE)
+            members, first, last = unit.repeated_windows(
+                contents, copies, window, _SHARDS_PER_MERGE
+            )
             columns = [pa.array(names).take(members), first.astype("i4"), last.astype("i4")]
             yield pa.record_batch(columns, names=["segment", "first", "last"])
 
@@ -256,7 +310,7 @@ def _with_remainders(rows: DataFrame) -> DataFrame:
     arguments = F.when(is_whole, F.lit(b"")).otherwise(content), "spans"
     text = kept_text.asNondeterministic()(*arguments)
     return rows.select(
-        "row",
+        *rows.drop("spans").columns,
         F.coalesce("spans", F.array()).alias("spans"),
         F.when(is_whole, content).otherwise(kept_bytes(*arguments)).alias("kept_bytes"),
         F.when(is_whole, F.col("row.text")).otherwise(text).alias("kept_text"),

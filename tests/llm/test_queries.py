@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from tallymill.llm import queries
 from tallymill.llm.tables import SCHEMAS, read_corpus_table
-from tests.llm.samples import prose, sql_rows, with_clashing_columns
+from tests.llm.samples import prose, sql_rows, with_clashing_columns, words
 from tests.support import assert_rows
 
 # The leading columns of each result.
@@ -97,6 +97,22 @@ def test_query_has_its_columns_and_matches_its_sql(checks, query):
     checks[query].result()
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    over, fifty = (" ".join(word[:4] for word in words(n, n)) for n in (51, 50))
+    assert len(over) < 398 and len(PASSAGE) >= 400
+    texts = [over, over, fifty, fifty, PASSAGE, PASSAGE, prose(200, "alone"), ""]
+    docs = [(n, f"{n} {text} {n}") for n, text in enumerate(texts)]
+    found = queries.repeated_spans(spark, write_tables(tmp_path, {"documents": [*docs, (8, None)]}))
+    assert_rows(
+        found.select("doc_id", "n_removed", "has_repeated_passage", "n_passage_words"),
+        [
+            *[(n, 0, True, 51) for n in (0, 1)],
+            *[(n, len(PASSAGE) + 2, True, 60) for n in (4, 5)],
+            *[(n, 0, False, 0) for n in (2, 3, 6, 7, 8)],
+        ],
+    )
+
+
 def test_each_stage_takes_out_what_was_planted_for_it(spark, folders):
     docs = with_clashing_columns(read_corpus_table(spark, folders["awkward"], "documents"))
     toxic, left = [*range(0, 60, 3), 66], list(TEXTS)

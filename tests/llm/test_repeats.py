@@ -6,9 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm.bwt import merge_transforms, repeated_windows, shard_symbols, suffix_array
+from tallymill.llm.bwt import (
+    merge_transforms,
+    repeated_hash_windows,
+    repeated_windows,
+    shard_symbols,
+    suffix_array,
+)
 from tallymill.llm.repeats import cut_segments, drop_repeats, find_repeats
-from tests.llm.samples import DOCS, assert_clashing_columns_kept, prose, with_clashing_columns
+from tests.llm.samples import DOCS, assert_clashing_columns_kept, prose, with_clashing_columns, words
 from tests.support import assert_rows
 
 STRINGS = st.lists(st.sampled_from(b"\x00a\xff"), max_size=40).map(bytes)
@@ -36,6 +42,22 @@ def assert_exact(found, docs, size):
     assert sorted(actual, key=repr) == sorted(brute_force(docs, size), key=repr)
 
 
+def brute_force_passages(docs, size):
+    texts = [tuple((text or "").encode().lower().split()) for _, text in docs]
+    counts = Counter(window for text in texts for window in windows_of(text, size))
+    for (doc_id, _), text in zip(docs, texts):
+        covered = bytearray(len(text))
+        for at, window in enumerate(windows_of(text, size)):
+            if counts[window] > 1:
+                covered[at : at + size] = b"\1" * size
+        yield doc_id, [run.span() for run in re.finditer(b"\1+", covered)]
+
+
+def assert_exact_passages(found, docs, size):
+    actual = [(row.doc_id, [tuple(run) for run in row.passages]) for row in found.collect()]
+    assert sorted(actual, key=repr) == sorted(brute_force_passages(docs, size), key=repr)
+
+
 @EXAMPLES
 @given(st.lists(st.lists(STRINGS, min_size=1, max_size=3), min_size=1, max_size=4), st.integers(1, 50))
 def test_the_merge_orders_rows_as_one_sort_of_all_would(shards, depth):
@@ -65,6 +87,25 @@ def test_repeated_windows_match_brute_force(weighted, size):
     ]
 
 
+@EXAMPLES
+@given(
+    st.lists(st.lists(st.sampled_from([0, 1, 128, 129]), min_size=1, max_size=30), min_size=1),
+    st.sampled_from([1, 200, 17_000]),
+    st.integers(1, 6),
+)
+def test_repeated_windows_of_hashes_match_brute_force(strings, n_distinct, size):
+    strings = [*map(tuple, strings), tuple(range(n_distinct))]
+    counts = Counter(window for string in strings for window in windows_of(string, size))
+    hashes = [np.array(string, np.uint64).tobytes() for string in strings]
+    runs = zip(*repeated_hash_windows(hashes, [1] * len(strings), size, n_shards=3))
+    assert sorted((i, at) for i, first, last in runs for at in range(first, last + 1)) == [
+        (i, at)
+        for i, string in enumerate(strings)
+        for at, window in enumerate(windows_of(string, size))
+        if counts[window] > 1
+    ]
+
+
 @EXAMPLES
 @given(STRINGS, st.integers(1, 10), st.integers(0, 12))
 def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor(part, gram, more):
@@ -104,6 +145,30 @@ def test_a_crowded_anchor_is_divided_without_loss(frame, monkeypatch):
     assert_exact(find_repeats(frame(docs, DOCS), 40, max_anchor_bytes=300), docs, 40)
 
 
+def test_passages_of_odd_rows_match_brute_force(frame):
+    short, long, twice = [word[:3] for word in words(51, 1)], words(66_000, 2), prose(51, 3)
+    exact, fifty = " ".join(short), prose(50, 4)
+    docs = [
+        *[(1, None), (2, ""), (3, " " * 500), (4, "a " * 51), (5, "b " * 52), (6, "é" * 3000)],
+        *[(7, f"1 {exact} 2"), (8, " \r\n\t".join(short).upper()), (9, f"3{exact} 4")],
+        *[(10, f"5 {fifty} 6"), (11, f"7 {fifty} 8"), (12, f"< {twice} | {twice} >")],
+        *[(13, f"{exact} {twice}"), (14, prose(90, 5)), (14, prose(90, 5)), (None, exact)],
+        *[(15, " ".join(long)), (16, " ".join(long[65_500:65_600])), (17, "x y z " * 18)],
+    ]
+    found = find_repeats(with_clashing_columns(frame(docs, DOCS)), 400, min_words=51)
+    assert_exact_passages(found, docs, 51)
+    assert_exact(found, docs, 400)
+    assert_clashing_columns_kept(found)
+
+
+def test_a_crowded_anchor_of_words_is_divided_without_loss(frame, monkeypatch):
+    monkeypatch.setattr("tallymill.operators.joins.MAX_BROADCAST_BYTES", 0)
+    passage = prose(7, "everywhere")
+    docs = [(n, f"{prose(5, n % 70)} {passage} {prose(5, n // 2 + 99)}") for n in range(99)]
+    found = find_repeats(frame(docs, DOCS), 400, max_anchor_bytes=300, min_words=9)
+    assert_exact_passages(found, docs, 9)
+
+
 def test_dropping_leaves_valid_text_and_its_length(frame):
     shared = prose(20, 1)
     # The accented letters around the passage share their inner bytes, so the span cuts them.
