word_file_index: count small files within one task

Symptom: Building the index wrote seven times its input to shuffles and read back nearly twice as much again.
Evidence: Lines were dealt out by line id, which scattered every file. On 0.07 GB, 10.1 million partial rows (202 MB) had to be shuffled to be summed, and were read three times.
Fix: Measure the files and deal those of up to 256 KB out whole, 2 MB of text to a task, so their rows are complete without that shuffle. Larger files are still spread by line id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1580 -> 1413 s, shuffle 5.39 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.45 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 152 -> 185 MB; at 6 GB of input CPU 6400 -> 6174 s, shuffle 32.65 -> 17.76 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 14.57 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 340 -> 268 MB; with hot keys, at 1 GB of input CPU 1200 -> 1270 s, shuffle 4.80 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 2.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 118 -> 185 MB.

@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import first_word, has_word, last_word, words
-from tallymill.operators.joins import join_on
+from tallymill.operators.joins import broadcast_if_small, join_on
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.scans import previous, scan
 from tallymill.operators.words import distinct_lines, distinct_texts, text_task_count, tokenize
-from tallymill.session import task_count
+from tallymill.session import materialize, task_count
 
 SCORE_DECIMALS = 9
 HOT_WORDS_PER_TASK = 4
 
+# A small file repeats few of its words, so its text is cheaper to move than its counts.
+SMALL_FILE_BYTES = 2**18
+# A task with whole files holds both steps of their count at once, so it gets less text than others.
+SMALL_FILE_BYTES_PER_TASK = 2**21
+
 
 def word_pair_counts(lines: DataFrame) -> DataFrame:
     """``first_word, second_word, n``: neighbours in each file's running text, across line ends too.
@@ -55,19 +60,47 @@ def file_total(file_counts: DataFrame) -> DataFrame:
     return file_counts.where(F.col("n") > 0).agg(F.count_distinct("file_id"))
 
 
+def file_sizes(lines: DataFrame) -> DataFrame:
+    """``file_id, n_bytes``: each file's size with line ends. This takes a pass over the text."""
+    n_bytes = F.sum(F.coalesce(F.octet_length("line_text"), F.lit(0)) + 1)
+    return materialize(lines.groupBy("file_id").agg(n_bytes.alias("n_bytes")))
+
+
+def split_by_file_size(
+    lines: DataFrame, sizes: DataFrame, tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of the small files, with each file whole in one task, and those of the large ones.
+
+    The former get at least their share of ``tasks``, and need no further shuffle to be grouped by
+    file. The latter stay where they lie, so no task has to gather a large file. Each of the two
+    reads the lines for itself.
+    """
+    is_small = F.col("n_bytes") <= SMALL_FILE_BYTES
+    small_bytes = F.sum(F.when(is_small, F.col("n_bytes")))
+    share = tasks * (small_bytes / F.sum("n_bytes"))
+    needed = F.greatest(small_bytes / SMALL_FILE_BYTES_PER_TASK, share, F.lit(1))
+    small_tasks = sizes.agg(F.ceil(needed)).first()[0]
+    large_files = broadcast_if_small(sizes.where(~is_small).select("file_id"))
+    return (
+        join_on(lines, large_files, ["file_id"], "left_anti").repartition(small_tasks, "file_id"),
+        join_on(lines, large_files, ["file_id"], "left_semi"),
+    )
+
+
 def word_file_index(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """``word, file_id, n, first_offset, n_files`` for the distinct lines, by word and then file.
 
     The shuffle that orders the rows also brings each word's files together to be counted. Only the
     most widespread words are counted beforehand and split by file. That leaves no word with more
-    than a small part of one task's rows. The text is dealt to ``tasks`` tasks, by default as many
-    as the session has shuffle partitions.
+    than a small part of one task's rows. The text is dealt to at least ``tasks`` tasks, by default
+    as many as the session has shuffle partitions. A small file is counted within one task, anew for
+    each use, so its rows go through no shuffle but the one that orders them.
     """
     tasks = tasks or task_count(lines.sparkSession)
-    tokens = tokenize(distinct_texts(lines, "file_id", "byte_offset", tasks=tasks))
-    postings = tokens.groupBy("word", "file_id").agg(
-        F.count("*").alias("n"), F.min("byte_offset").alias("first_offset")
-    )
+    small, large = split_by_file_size(lines, file_sizes(lines), tasks)
+    small_texts = distinct_lines(small, "file_id", "byte_offset", "line_text")
+    large_texts = distinct_texts(large, "file_id", "byte_offset", tasks=tasks)
+    postings = _postings(small_texts).unionByName(_postings(large_texts))
     # This holds for every row. Reading all columns lets both uses of the postings share a shuffle.
     is_posting = (F.col("n") > 0) & F.isnotnull("first_offset")
     spread = postings.groupBy("word").agg(F.count_if(is_posting).alias("n_files"))
@@ -101,3 +134,9 @@ def file_keywords(file_counts: DataFrame, k: int) -> DataFrame:
     best_first = [F.round("score", SCORE_DECIMALS).desc(), "word"]
     top = top_k_per_group(scored, ["file_id"], best_first, k)
     return top.select("file_id", "place", "word", "n", "score")
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    """``word, file_id, n, first_offset`` for lines that each come once."""
+    by_word_and_file = tokenize(texts).groupBy("word", "file_id")
+    return by_word_and_file.agg(F.count("*").alias("n"), F.min("byte_offset").alias("first_offset"))
