file_keywords: rank a small file's common words where they are counted

Symptom: Picking five words per file wrote five times the input to shuffles and read back nine times.
Evidence: On 0.07 GB, all 7.6 million counts by file and word were shuffled to be summed (126 MB, read three times) and again to meet their weights (121 MB), to keep 205,508 of them.
Fix: Count small files whole in one task, score their common words there from a broadcast bounded at 8 MB, and shuffle only the best five of those and the rare words. Large files keep the plain join, and the text is split by file size only if both kinds matter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1161 -> 927 s, shuffle 3.56 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.32 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 789 -> 386 MB; at 6 GB of input CPU 5760 -> 4329 s, shuffle 25.23 -> 11.62 GB, spill 6.23 -> 0.00 GB, read 2.64 -> 7.93 GB, longest task 57 -> 17 s, peak JVM execution memory of a task 1242 -> 487 MB; with hot keys, at 1 GB of input CPU 1046 -> 946 s, shuffle 3.19 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.32 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 721 -> 386 MB.

@@ -1,13 +1,21 @@
 """Words within the files that lines belong to: neighbours, an inverted index and keywords."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import first_word, has_word, last_word, words
 from tallymill.operators.joins import broadcast_if_small, join_on
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.scans import previous, scan
-from tallymill.operators.words import distinct_lines, distinct_texts, text_task_count, tokenize
+from tallymill.operators.words import (
+    distinct_lines,
+    distinct_texts,
+    text_task_count,
+    tokenize,
+    word_count,
+)
 from tallymill.session import materialize, task_count
 
 SCORE_DECIMALS = 9
@@ -17,6 +25,12 @@ HOT_WORDS_PER_TASK = 4
 SMALL_FILE_BYTES = 2**18
 # A task with whole files holds both steps of their count at once, so it gets less text than others.
 SMALL_FILE_BYTES_PER_TASK = 2**21
+# With less of the text than this, the small files are not worth a scan of their own.
+MIN_SMALL_SHARE = 0.1
+
+# The most that the broadcast weights of common words take, and what one takes besides its word.
+COMMON_WORDS_BYTES = 2**23
+WEIGHT_BYTES = 24
 
 
 def word_pair_counts(lines: DataFrame) -> DataFrame:
@@ -61,9 +75,13 @@ def file_total(file_counts: DataFrame) -> DataFrame:
 
 
 def file_sizes(lines: DataFrame) -> DataFrame:
-    """``file_id, n_bytes``: each file's size with line ends. This takes a pass over the text."""
-    n_bytes = F.sum(F.coalesce(F.octet_length("line_text"), F.lit(0)) + 1)
-    return materialize(lines.groupBy("file_id").agg(n_bytes.alias("n_bytes")))
+    """``file_id, n_bytes, n``: each file's size with line ends, and how many lines have a word.
+
+    This takes a pass over the text.
+    """
+    n_bytes = F.sum(_n_bytes("line_text") + 1).alias("n_bytes")
+    with_words = F.count_if(has_word("line_text")).alias("n")
+    return materialize(lines.groupBy("file_id").agg(n_bytes, with_words))
 
 
 def split_by_file_size(
@@ -72,14 +90,18 @@ def split_by_file_size(
     """The lines of the small files, with each file whole in one task, and those of the large ones.
 
     The former get at least their share of ``tasks``, and need no further shuffle to be grouped by
-    file. The latter stay where they lie, so no task has to gather a large file. Each of the two
-    reads the lines for itself.
+    file. The latter stay where they lie, so no task has to gather a large file. Each part that has
+    lines takes a scan, so small files that hold little of the text are left with the large ones.
     """
     is_small = F.col("n_bytes") <= SMALL_FILE_BYTES
-    small_bytes = F.sum(F.when(is_small, F.col("n_bytes")))
-    share = tasks * (small_bytes / F.sum("n_bytes"))
-    needed = F.greatest(small_bytes / SMALL_FILE_BYTES_PER_TASK, share, F.lit(1))
-    small_tasks = sizes.agg(F.ceil(needed)).first()[0]
+    totals = sizes.agg(F.sum(F.when(is_small, F.col("n_bytes"))), F.sum("n_bytes"))
+    small_bytes, all_bytes = totals.first()
+    share = small_bytes / all_bytes if small_bytes else 0
+    if share < MIN_SMALL_SHARE:
+        return lines.limit(0), lines
+    small_tasks = math.ceil(max(small_bytes / SMALL_FILE_BYTES_PER_TASK, share * tasks))
+    if small_bytes == all_bytes:
+        return lines.repartition(small_tasks, "file_id"), lines.limit(0)
     large_files = broadcast_if_small(sizes.where(~is_small).select("file_id"))
     return (
         join_on(lines, large_files, ["file_id"], "left_anti").repartition(small_tasks, "file_id"),
@@ -120,23 +142,67 @@ def word_file_index(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     )
 
 
-def file_keywords(file_counts: DataFrame, k: int) -> DataFrame:
+def word_weights(file_counts: DataFrame, total: DataFrame) -> DataFrame:
+    """``word, n_files, rarity``: ``ln(files / files with the word)``, given the ``file_total``."""
+    rarity = F.log(total.scalar() / F.col("n_files"))
+    return word_spread(file_counts).select("word", "n_files", rarity.alias("rarity"))
+
+
+def common_words(weights: DataFrame) -> DataFrame:
+    """The weights of the most widespread words: under ``COMMON_WORDS_BYTES`` for any vocabulary.
+
+    A word is taken if its share of all pairs of word and file exceeds its share of that room.
+    """
+    share_of_pairs = F.col("n_files") / weights.agg(F.sum("n_files")).scalar()
+    # From a length that may be null, Spark would infer a filter and count the words again for it.
+    share_of_room = (_n_bytes("word") + WEIGHT_BYTES) / COMMON_WORDS_BYTES
+    return weights.where(share_of_pairs > share_of_room)
+
+
+def file_keywords(file_counts: DataFrame, k: int, weights: DataFrame | None = None) -> DataFrame:
     """``file_id, place, word, n, score``: each file's ``k`` words with the highest tf-idf.
 
     The score is ``n * ln(files / files with the word)``. Scores are compared to nine decimals,
     so that those which are equal but for floating-point error tie, and the smaller word wins.
+    If the counts are only a selection, give the ``word_weights`` of all of them.
     """
-    rarity = F.log(file_total(file_counts).scalar() / F.col("n_files"))
-    weights = word_spread(file_counts).select("word", rarity.alias("_rarity"))
-    scored = join_on(file_counts, weights, ["word"]).withColumn(
-        "score", F.col("n") * F.col("_rarity")
-    )
-    best_first = [F.round("score", SCORE_DECIMALS).desc(), "word"]
-    top = top_k_per_group(scored, ["file_id"], best_first, k)
-    return top.select("file_id", "place", "word", "n", "score")
+    if weights is None:
+        weights = word_weights(file_counts, file_total(file_counts))
+    weighted = join_on(file_counts, weights.select("word", "rarity"), ["word"])
+    return _best_words(weighted, ["file_id"], k).select("file_id", "place", "word", "n", "score")
+
+
+def text_keywords(lines: DataFrame, k: int) -> DataFrame:
+    """The ``file_keywords`` of lines of text, without shuffling most of their counts.
+
+    A small file is counted within one task. Its common words are scored there, and all but the best
+    ``k`` of them are dropped. Only the remaining words are joined to the whole vocabulary.
+    """
+    sizes = file_sizes(lines)
+    small, large = split_by_file_size(lines, sizes, task_count(lines.sparkSession))
+    small_counts = word_count(small, by=["file_id"])
+    large_counts = word_count(large, by=["file_id"])
+    weights = word_weights(small_counts.unionByName(large_counts), file_total(sizes))
+
+    weighted = join_on(small_counts, F.broadcast(common_words(weights)), ["word"], "left")
+    # A word that has no weight yet forms a group of its own, and so is always kept.
+    grouped = weighted.withColumn("_rare_word", F.when(F.isnull("rarity"), F.col("word")))
+    shortlist = _best_words(grouped, ["file_id", "_rare_word"], k).select(large_counts.columns)
+    return file_keywords(shortlist.unionByName(large_counts), k, weights)
+
+
+def _best_words(weighted: DataFrame, by: list[str], k: int) -> DataFrame:
+    """The ``k`` best rows of each group of ``word, n, rarity``, with their score and place."""
+    scored = weighted.withColumn("score", F.col("n") * F.col("rarity"))
+    return top_k_per_group(scored, by, [F.round("score", SCORE_DECIMALS).desc(), "word"], k)
 
 
 def _postings(texts: DataFrame) -> DataFrame:
     """``word, file_id, n, first_offset`` for lines that each come once."""
     by_word_and_file = tokenize(texts).groupBy("word", "file_id")
     return by_word_and_file.agg(F.count("*").alias("n"), F.min("byte_offset").alias("first_offset"))
+
+
+def _n_bytes(text: str) -> Column:
+    """A text's length in bytes; 0 for null."""
+    return F.coalesce(F.octet_length(text), F.lit(0))

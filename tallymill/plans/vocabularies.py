@@ -59,8 +59,7 @@ LEFT JOIN vocabularies ON ids.corpus_id IS NOT DISTINCT FROM vocabularies.corpus
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that best set each file apart: frequent in it and rare in other files."""
-    counts = word_count(read_spread(spark, data_dir, "text_lines"), by=["file_id"])
-    return files.file_keywords(counts, 5)
+    return files.text_keywords(read_spread(spark, data_dir, "text_lines"), 5)
 
 
 FILE_KEYWORDS_SQL = f"""

@@ -1,10 +1,14 @@
 """Small files are counted whole and large ones in parts, with the same results."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import files, joins
-from tests.support import assert_rows, shuffled_rows
+from tallymill.operators.words import word_count
+from tallymill.plans import catalog
+from tests.support import assert_rows, final_plan, shuffled_rows
 
 LINES = "line_id bigint, file_id bigint, byte_offset bigint, line_text string"
 
@@ -74,3 +78,46 @@ def test_only_small_files_are_gathered_and_more_of_them_get_more_tasks(spark, mo
     assert (small.count(), tasks_per_file(small)) == (1600, {1})
     assert (large.count(), tasks_per_file(large)) == (400, {4})
     assert small.rdd.getNumPartitions() >= 16
+
+
+@pytest.mark.parametrize("room", [1, 200, 2**20], ids=["none common", "one common", "all common"])
+def test_the_keywords_of_odd_lines_do_not_depend_on_sizes(frame, any_file_sizes, monkeypatch, room):
+    monkeypatch.setattr(files, "COMMON_WORDS_BYTES", room)
+    # Lines without a file add to a word's files but not to the total, which is two.
+    own, shared = math.log(2), math.log(2 / 3)
+    expected = [
+        (1, 1, "b", 3, 3 * own),
+        (1, 2, "c", 1, own),
+        (2, 1, "e", 2, 2 * own),
+        (2, 2, "a", 1, shared),
+        (None, 1, "f", 3, 3 * own),
+        (None, 2, "g", 1, own),
+    ]
+    lines = frame(ODD_LINES, LINES)
+    assert_rows(files.text_keywords(lines, 2), expected)
+    assert_rows(files.file_keywords(word_count(lines, by=["file_id"]), 2), expected)
+
+
+def test_common_words_of_small_files_are_ranked_without_a_shuffle(spark, small_files, tmp_path):
+    small_files.write.parquet(str(tmp_path / "text_lines.parquet"))
+    keywords = catalog()["file_keywords"](spark, str(tmp_path))
+    assert shuffled_rows(keywords) < 0.5 * 500 * 41
+    assert final_plan(keywords).count("Generate explode") == 2
+    tied = [(7, place, f"w{place + 8}", 1, 0.0) for place in range(2, 6)]
+    assert_rows(keywords.where("file_id = 7"), [(7, 1, "own7", 2, 2 * math.log(500)), *tied])
+
+
+def test_the_common_words_fit_their_room_however_many_or_long_they_are(frame, monkeypatch):
+    monkeypatch.setattr(files, "COMMON_WORDS_BYTES", 1000)
+    spread = [("the", 5000), ("x" * 1000, 5000), *((f"w{number}", 50) for number in range(1000))]
+    common = files.common_words(frame(spread, "word string, n_files bigint"))
+    assert_rows(common, [("the", 5000)])
+
+
+@pytest.mark.parametrize(("limit", "scans"), [(0, 1), (1, 1), (10, 2), (1000, 1)])
+def test_only_a_real_mix_of_sizes_adds_a_scan(frame, tmp_path, monkeypatch, limit, scans):
+    monkeypatch.setattr(files, "SMALL_FILE_BYTES", limit)
+    lines, path = frame(ODD_LINES, LINES), str(tmp_path / "lines")
+    lines.write.parquet(path)
+    keywords = files.text_keywords(lines.sparkSession.read.parquet(path), 2)
+    assert final_plan(keywords).count("FileScan parquet") == scans
