@@ -54,12 +54,21 @@ def tokenize(df: DataFrame, text: str = "line_text", position: str | None = None
     return tokens.withColumn(position, F.col(position) + 1)
 
 
-def stop_word_filter(df: DataFrame, stop_words: StopWords) -> DataFrame:
-    """Drop the rows whose ``word`` equals a stop word exactly. Null matches nothing."""
+def measure_stop_words(stop_words: StopWords) -> StopWords:
+    """Mark a table of stop words for the join that suits its size. Other forms stay as they are."""
     if isinstance(stop_words, DataFrame):
-        return df.join(broadcast_if_small(stop_words.select("word")), "word", "left_anti").select(
-            df.columns
-        )
+        return broadcast_if_small(stop_words.select("word"))
+    return stop_words
+
+
+def stop_word_filter(df: DataFrame, stop_words: StopWords, measured: bool = False) -> DataFrame:
+    """Drop the rows whose ``word`` equals a stop word exactly. Null matches nothing.
+
+    ``measured`` tells that the stop words come from ``measure_stop_words``, which saves a pass.
+    """
+    if isinstance(stop_words, DataFrame):
+        listed = stop_words if measured else measure_stop_words(stop_words)
+        return df.join(listed, "word", "left_anti").select(df.columns)
     entries = split_setting(stop_words) if isinstance(stop_words, str) else list(stop_words)
     return df.where(~F.col("word").isin(entries).eqNullSafe(True)) if entries else df
 

@@ -1,6 +1,6 @@
 """Word totals, hourly leaders and first sightings over arriving text."""
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import with_keys_of
 from tallymill.operators.screening import accepted, rejected
 from tallymill.operators.tallies import sum_by_key
-from tallymill.operators.words import StopWords, stop_word_filter, tokenize
+from tallymill.operators.words import StopWords, measure_stop_words, stop_word_filter, tokenize
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.text import (
@@ -42,8 +42,14 @@ class WordStream(StreamJob):
 
     def occurrences(self, lines: DataFrame, *columns: Column | str) -> DataFrame:
         """``columns, word, n``: a count of 1 for each occurrence of a word that is not stopped."""
-        tokens = stop_word_filter(tokenize(lines.select(*columns, "line_text")), self.stop_words)
-        return tokens.withColumn("n", F.lit(1))
+        tokens = tokenize(lines.select(*columns, "line_text"))
+        kept = stop_word_filter(tokens, self._measured_stop_words, measured=True)
+        return kept.withColumn("n", F.lit(1))
+
+    @cached_property
+    def _measured_stop_words(self) -> StopWords:
+        """The stop words are fixed, so the first batch measures them for all."""
+        return measure_stop_words(self.stop_words)
 
 
 class FolderWordTotals(WordStream):

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.operators import joins
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming.estimates import JobEstimates, RunEstimates, SlidingInsideShare
@@ -76,6 +77,18 @@ def test_a_line_counts_once_even_if_its_batch_is_run_again(spark, folders, deliv
     assert_rows(job.result.read(), [(None, "a", 2), (None, "b", 1)])
 
 
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_the_stop_list_is_measured_only_once(spark, folders, frame, deliver, monkeypatch, limit):
+    measured, is_small = [], joins.is_small
+    monkeypatch.setattr(joins, "is_small", lambda df: measured.append(df) or is_small(df))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    job = CorpusWordTotals(spark, *folders, frame([("b",), ("b",), ("",), (None,)], "word string"))
+    deliver(job, [line(1, "a b"), line(1, "a b"), line(2, None)])
+    deliver(job, [line(1, "a b"), line(3, "b B a"), line(4, "")])
+    assert_rows(job.result.read(), [(None, "a", 2), (None, "B", 1)])
+    assert len(measured) == 1
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, folders, frame):
     job = CorpusWordTotals(spark, *folders)
     job.land(frame([line(1, "stuck")] * 50_000 + [line(2, "fine")], SCHEMAS["text_lines"]))
